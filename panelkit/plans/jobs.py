@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelkit.operators import compare, panel, ranking, trends
+from panelkit.operators import compare, panel, ranking, reports, requests, trends
 from panelkit.sources.tables import load_tables
 
 
@@ -181,3 +181,76 @@ def approx_rank_percentile(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_reporting_counts(spark: SparkSession, root: str) -> DataFrame:
     return ranking.approx_reporting_counts(_panel(load_tables(spark, root)))
+
+
+# --- dashboard requests ------------------------------------------------------
+
+def _scope(spark: SparkSession, root: str) -> requests.RequestScope:
+    t = load_tables(spark, root)
+    return requests.RequestScope(t.report_requests, _panel(t), t.geo_units,
+                                 t.indicator_specs)
+
+
+def focus_vs_peers(spark: SparkSession, root: str) -> DataFrame:
+    return requests.focus_vs_peers(_scope(spark, root))
+
+
+def focus_vs_peers_blank_as_zero(spark: SparkSession, root: str) -> DataFrame:
+    return requests.focus_vs_peers(_scope(spark, root), blank_as_zero=True)
+
+
+def pinned_values(spark: SparkSession, root: str) -> DataFrame:
+    return requests.pinned_values(_scope(spark, root))
+
+
+def endpoint_change(spark: SparkSession, root: str) -> DataFrame:
+    return requests.endpoint_change(_scope(spark, root))
+
+
+def request_units(spark: SparkSession, root: str) -> DataFrame:
+    return requests.request_units(_scope(spark, root))
+
+
+def distance_to_focus(spark: SparkSession, root: str) -> DataFrame:
+    return requests.distance_to_focus(_scope(spark, root))
+
+
+def focus_rank(spark: SparkSession, root: str) -> DataFrame:
+    return requests.focus_rank(_scope(spark, root))
+
+
+def nearest_peers(spark: SparkSession, root: str) -> DataFrame:
+    return requests.nearest_peers(_scope(spark, root))
+
+
+def request_ranking_chart(spark: SparkSession, root: str) -> DataFrame:
+    return requests.request_ranking_chart(_scope(spark, root))
+
+
+def request_trend_series(spark: SparkSession, root: str) -> DataFrame:
+    return requests.request_trend_series(_scope(spark, root))
+
+
+def kpi_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.kpi_summary(_scope(spark, root))
+
+
+def rank_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.rank_summary(_scope(spark, root))
+
+
+def gap_labels(spark: SparkSession, root: str) -> DataFrame:
+    return reports.gap_labels(_scope(spark, root))
+
+
+def indicator_captions(spark: SparkSession, root: str) -> DataFrame:
+    return reports.indicator_captions(_scope(spark, root),
+                                      load_tables(spark, root).caption_rules)
+
+
+def ranking_insights(spark: SparkSession, root: str) -> DataFrame:
+    return reports.ranking_insights(_scope(spark, root))
+
+
+def trend_insights(spark: SparkSession, root: str) -> DataFrame:
+    return reports.trend_insights(_scope(spark, root))
