@@ -3,8 +3,8 @@
 Ranks inside a peer group (one area) use window functions partitioned by the
 area, the period or series and the indicator, so a window partition never
 holds more than one area's members. Rankings across areas, whose groups grow
-with the number of areas, use ``competition_rank``: a range-partitioned
-prefix count that never puts a whole group in one task.
+with the number of areas, use ``prefix.competition_rank``: a
+range-partitioned prefix count that never puts a whole group in one task.
 """
 
 from __future__ import annotations
@@ -17,42 +17,12 @@ from panelkit.functions.columns import (
 )
 from panelkit.operators.compare import aggregate_rows
 from panelkit.operators.panel import member_rows, members, with_direction
+from panelkit.operators.prefix import competition_rank
 from panelkit.operators.trends import cagr, entity_mean_exact
 
 XS = ["area", "period", "indicator"]
 
 
-def competition_rank(df: DataFrame, group: list[str], key: str,
-                     partitions: int | None = None) -> DataFrame:
-    """Add ``rank`` = 1 + number of rows of the group with a strictly smaller key.
-
-    Rows with a NULL key get a NULL rank and are not counted. Distinct keys
-    are counted first (partial aggregation absorbs repeated keys), then
-    range-partitioned on (group, key) so every task receives a balanced slice
-    of the ordered keys. Each slice computes local prefix counts and adds the
-    total of the slices before it, taken from a table of one row per slice
-    and group.
-    """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = df.where(F.col(key).isNotNull())
-    counts = keyed.groupBy(*group, key).agg(F.count(F.lit(1)).alias("_n"))
-    sliced = counts.repartitionByRange(n, *[F.col(c) for c in group], F.col(key)) \
-        .withColumn("_slice", F.spark_partition_id())
-    local = Window.partitionBy("_slice", *group).orderBy(key).rowsBetween(
-        Window.unboundedPreceding, -1)
-    with_local = sliced.withColumn("_local", F.coalesce(F.sum("_n").over(local), F.lit(0)))
-    totals = sliced.groupBy("_slice", *group).agg(F.sum("_n").alias("_slice_n"))
-    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_slice_n").over(earlier),
-                                                      F.lit(0)))
-    ranked_keys = with_local.join(offsets.select("_slice", *group, "_offset"),
-                                  ["_slice", *group]).select(
-        *group, key, (F.col("_offset") + F.col("_local") + 1).cast("int").alias("rank"))
-    return df.join(ranked_keys, [*group, key], "left")
-
-
 def directional_rank(pnl: DataFrame, entities: DataFrame, indicators: DataFrame,
                      observed: bool = False) -> DataFrame:
     """Competition rank (1, 2, 2, 4) of members per cross-section, best first.

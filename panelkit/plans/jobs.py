@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.operators import compare, panel, ranking, reports, requests, trends
+from panelkit.session import output_path
+from panelkit.sources import sinks, wide_files
 from panelkit.sources.tables import load_tables
 
 
@@ -254,3 +256,69 @@ def ranking_insights(spark: SparkSession, root: str) -> DataFrame:
 
 def trend_insights(spark: SparkSession, root: str) -> DataFrame:
     return reports.trend_insights(_scope(spark, root))
+
+
+# --- wide-file ingestion and stored tables -------------------------------------
+
+def unpivot_wide_lines(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return wide_files.unpivot_wide_lines(t.stat_files, t.stat_lines)
+
+
+def quarantine_wide_lines(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return wide_files.quarantine_wide_lines(t.stat_files, t.stat_lines)
+
+
+def loaded_facts(spark: SparkSession, root: str) -> DataFrame:
+    """The facts the delivered files give, as a lazy frame (nothing written)."""
+    t = load_tables(spark, root)
+    return wide_files.load_wide_files(t.stat_files, t.stat_lines, t.geo_units,
+                                      t.indicator_specs)
+
+
+def load_wide_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load every delivered file, store the facts and the quarantine, return the facts."""
+    t = load_tables(spark, root)
+    sinks.write_table(wide_files.quarantine_wide_lines(t.stat_files, t.stat_lines),
+                      output_path(spark, "quarantine", out), partition_by=None,
+                      check_key=None)
+    return sinks.write_facts(loaded_facts(spark, root), output_path(spark, "loaded_facts", out))
+
+
+def flag_summary(spark: SparkSession, root: str) -> DataFrame:
+    return wide_files.flag_summary(loaded_facts(spark, root))
+
+
+def release_revisions(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return wide_files.release_revisions(t.stat_files, t.stat_lines, t.geo_units,
+                                        t.indicator_specs)
+
+
+def late_files(spark: SparkSession, root: str) -> DataFrame:
+    return wide_files.late_files(load_tables(spark, root).stat_files)
+
+
+def clean_facts(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return sinks.clean_facts(t.indicator_values, t.geo_units, t.indicator_specs)
+
+
+def write_facts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the clean keyed fact table partitioned by indicator and return it."""
+    return sinks.write_facts(clean_facts(spark, root), output_path(spark, "facts", out))
+
+
+def merge_loaded_facts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Upsert the facts loaded from the files into the stored facts and store the result."""
+    merged = sinks.merge_facts(clean_facts(spark, root), loaded_facts(spark, root))
+    return sinks.write_facts(merged, output_path(spark, "merged_facts", out))
+
+
+def export_wide_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the clean panel as one wide file per dataset; return the lines written."""
+    t = load_tables(spark, root)
+    lines = sinks.wide_lines(clean_facts(spark, root), t.indicator_specs, wide_files.PERIODS)
+    sinks.write_wide_files(lines, output_path(spark, "wide_export", out), wide_files.PERIODS)
+    return lines
