@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelkit.operators import compare, panel, ranking, reports, requests, trends
+from panelkit.operators import compare, neighbours, panel, ranking, reports, requests, trends
 from panelkit.session import output_path
 from panelkit.sources import sinks, wide_files
 from panelkit.sources.tables import load_tables
@@ -322,3 +322,20 @@ def export_wide_files(spark: SparkSession, root: str, out: str | None = None) ->
     lines = sinks.wide_lines(clean_facts(spark, root), t.indicator_specs, wide_files.PERIODS)
     sinks.write_wide_files(lines, output_path(spark, "wide_export", out), wide_files.PERIODS)
     return lines
+
+
+# --- nearest peers and peer groups ----------------------------------------------
+
+def nearest_peers_all(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return neighbours.nearest_peers_all(_panel(t), t.geo_units)
+
+
+def peer_components(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return neighbours.peer_components(_panel(t), t.geo_units)
+
+
+def peer_clusters(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return neighbours.peer_clusters(_panel(t), t.geo_units, t.indicator_specs)
