@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelkit.operators import compare, neighbours, panel, ranking, reports, requests, trends
+from panelkit.operators import (
+    compare, neighbours, panel, ranking, reports, requests, scorecard, trends,
+)
 from panelkit.session import output_path
 from panelkit.sources import sinks, wide_files
 from panelkit.sources.tables import load_tables
@@ -339,3 +341,8 @@ def peer_components(spark: SparkSession, root: str) -> DataFrame:
 def peer_clusters(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     return neighbours.peer_clusters(_panel(t), t.geo_units, t.indicator_specs)
+
+
+def every_member_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return scorecard.every_member_scorecard(_panel(t), t.geo_units, t.indicator_specs)
