@@ -33,9 +33,11 @@ def mean_of(total: Column, count: Column) -> Column:
     """Exact decimal mean ``total / count``; NULL when ``count`` is 0.
 
     Sums of decimals are exact, so equal means compare equal however the
-    values were grouped or ordered.
+    values were grouped or ordered. The total is first brought to
+    decimal(22,3) (room for 10^10 values of the largest magnitude), so the
+    quotient keeps 19 decimals whatever the nesting of sums before it.
     """
-    return F.try_divide(total, count.cast("decimal(20,0)"))
+    return F.try_divide(total.cast("decimal(22,3)"), count.cast("decimal(20,0)"))
 
 
 def as_double(c: Column) -> Column:
