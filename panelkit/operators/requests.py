@@ -22,6 +22,7 @@ from panelkit.functions.columns import (
     VALUE_TYPE, as_double, better_key, mean_of, round_ratio, unscaled,
 )
 from panelkit.operators.panel import members
+from panelkit.sources.sinks import materialize
 
 REQ = ["request_id", "focus", "area", "start_period", "end_period", "top_k",
        "focus_is_member"]
@@ -53,23 +54,30 @@ def valid_requests(requests: DataFrame, entities: DataFrame, start: int = 2013,
     )
 
 
-def _in_window(reqs: DataFrame, rows: DataFrame, req_key: str, row_key: str) -> DataFrame:
-    """Rows of each request's window, matched on ``req_key`` = ``row_key``.
+def _in_window(reqs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Panel rows of each request's area and window, tagged as peer or focus rows.
 
-    Requests naming an indicator also join on it; the others take every
-    indicator. The window bounds are a filter on the equi-join.
+    ``rows`` are panel rows with the entity's ``area`` and ``is_peer``
+    (membership). Requests join them on area, and on indicator when the
+    request names one; the window bounds are a filter on that equi-join. The
+    focus belongs to its own area, so one join yields both the peers' rows
+    and the focus's; rows of other entities of the area are dropped.
     """
     r = reqs.alias("r")
     x = rows.alias("x")
     in_window = F.col("x.period").between(F.col("r.start_period"), F.col("r.end_period"))
-    same_key = F.col(f"r.{req_key}") == F.col(f"x.{row_key}")
+    same_area = F.col("r.area") == F.col("x.area")
     one = r.where(F.col("r.req_indicator").isNotNull()).join(
-        x, same_key & (F.col("r.req_indicator") == F.col("x.indicator")) & in_window)
-    every = r.where(F.col("r.req_indicator").isNull()).join(x, same_key & in_window)
+        x, same_area & (F.col("r.req_indicator") == F.col("x.indicator")) & in_window)
+    every = r.where(F.col("r.req_indicator").isNull()).join(x, same_area & in_window)
     cols = [F.col(f"r.{c}") for c in REQ] + [
         F.col("x.entity").alias("entity"), F.col("x.indicator").alias("indicator"),
-        F.col("x.period").alias("period"), F.col("x.value").alias("value")]
-    return one.select(*cols).unionByName(every.select(*cols))
+        F.col("x.period").alias("period"), F.col("x.value").alias("value"),
+        F.col("x.is_peer").alias("is_peer")]
+    both = one.select(*cols).unionByName(every.select(*cols))
+    is_focus = F.col("entity") == F.col("focus")
+    return both.where(F.col("is_peer") | is_focus).select(
+        "*", is_focus.alias("is_focus_row"))
 
 
 @dataclass
@@ -83,28 +91,60 @@ class RequestScope:
 
     def __post_init__(self):
         self.valid = valid_requests(self.requests, self.entities)
-        self.member_rows = self.pnl.join(members(self.entities), "entity")
+        member_flag = members(self.entities).select(
+            "entity", F.lit(True).alias("is_peer"))
+        located = self.entities.where(F.col("area").isNotNull()).select("entity", "area")
+        self.area_rows = self.pnl.join(located, "entity").join(
+            member_flag, "entity", "left").withColumn(
+            "is_peer", F.coalesce(F.col("is_peer"), F.lit(False)))
+        self._memo: dict[str, DataFrame] = {}
+
+    def _once(self, name: str, build) -> DataFrame:
+        """Build a shared frame once, so every card derived from it reuses one plan."""
+        if name not in self._memo:
+            self._memo[name] = build()
+        return self._memo[name]
+
+    def scoped_rows(self) -> DataFrame:
+        """Peer and focus rows of every request's window, computed once.
+
+        This is the one large intermediate every card derives from (requests
+        x peers x indicators x periods). It is checkpointed, so the panel,
+        the dimensions and the window joins run once however many cards
+        are built from it.
+        """
+        return self._once("scoped_rows", lambda: materialize(
+            _in_window(self.valid, self.area_rows)))
 
     def peer_rows(self) -> DataFrame:
-        return _in_window(self.valid, self.member_rows, "area", "area")
+        return self.scoped_rows().where(F.col("is_peer")).drop("is_peer", "is_focus_row")
 
     def focus_rows(self) -> DataFrame:
-        return _in_window(self.valid, self.pnl, "focus", "entity")
+        return self.scoped_rows().where(F.col("is_focus_row")).drop("is_peer", "is_focus_row")
 
     def cells(self) -> DataFrame:
+        return self._once("cells", self._cells)
+
+    def summary(self) -> DataFrame:
+        return self._once("summary", lambda: materialize(self._summary()))
+
+    def entity_grid(self) -> DataFrame:
+        return self._once("entity_grid", lambda: materialize(self._entity_grid()))
+
+    def _cells(self) -> DataFrame:
         """Per request, indicator and period with a focus or peer row.
 
         Columns: request columns, indicator, period, focus_has_row,
         focus_value, peer_total, peer_n (non-NULL peer values), peer_rows,
         peer_max, peer_min.
         """
-        tagged = self.peer_rows().withColumn("_peer", F.lit(True)).unionByName(
-            self.focus_rows().withColumn("_peer", F.lit(False)))
-        peer = F.col("_peer")
+        tagged = self.scoped_rows()
+        peer = F.col("is_peer")
+        focus = F.col("is_focus_row")
         v = F.col("value")
         return tagged.groupBy(*REQ, "indicator", "period").agg(
-            F.max(F.when(~peer, F.lit(True))).alias("focus_has_row"),
-            F.max(F.when(~peer, v)).alias("focus_value"),
+            F.max(F.when(focus, F.lit(True))).alias("focus_has_row"),
+            F.max(F.when(focus, v)).alias("focus_value"),
             F.sum(F.when(peer, v)).alias("peer_total"),
             F.count(F.when(peer, v)).alias("peer_n"),
             F.count(F.when(peer, F.lit(1))).alias("peer_rows"),
@@ -112,7 +152,7 @@ class RequestScope:
             F.min(F.when(peer, v)).alias("peer_min"),
         )
 
-    def summary(self) -> DataFrame:
+    def _summary(self) -> DataFrame:
         """One row per valid request and selected indicator, with exact totals.
 
         Window totals of the focus and the pooled peers, and their values at
@@ -142,7 +182,7 @@ class RequestScope:
             mean_of(F.col("peer_total"), F.col("peer_n")).alias("peer_mean_exact"),
         )
 
-    def entity_grid(self) -> DataFrame:
+    def _entity_grid(self) -> DataFrame:
         """Per selected (request, indicator): every peer and the focus with its window mean.
 
         Peers without rows in the window have a NULL mean. Columns: request
@@ -156,9 +196,7 @@ class RequestScope:
         focus = sel.where(~F.col("focus_is_member")).select(
             *sel.columns, F.col("focus").alias("entity"), F.lit(False).alias("is_peer"))
         grid = peers.unionByName(focus)
-        own_rows = self.peer_rows().unionByName(
-            self.focus_rows().where(~F.col("focus_is_member")))
-        means = own_rows.groupBy("request_id", "indicator", "entity").agg(
+        means = self.scoped_rows().groupBy("request_id", "indicator", "entity").agg(
             F.sum("value").alias("total"), F.count("value").alias("n"))
         return grid.join(means, ["request_id", "indicator", "entity"], "left").select(
             "*", (F.col("entity") == F.col("focus")).alias("is_focus"),

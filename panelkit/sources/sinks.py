@@ -7,6 +7,7 @@ partitions and a rerun over the same input leaves the same table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,13 +38,24 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = "indicator",
                 check_key: list[str] | None = KEY) -> DataFrame:
-    """Write ``df`` to ``path`` (dynamic partition overwrite) and return it read back."""
+    """Write ``df`` to ``path`` (dynamic partition overwrite) and return it read back.
+
+    With ``check_key``, the rows are persisted (memory, spilling to disk),
+    checked for a repeated key, and only then written, so the check and the
+    write share one computation.
+    """
     if check_key:
-        check_unique_key(df, check_key)
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if check_key:
+            check_unique_key(df, check_key)
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
+    finally:
+        if check_key:
+            df.unpersist()
     return df.sparkSession.read.parquet(path)
 
 
