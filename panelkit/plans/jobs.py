@@ -285,7 +285,8 @@ def load_wide_files(spark: SparkSession, root: str, out: str | None = None) -> D
     sinks.write_table(wide_files.quarantine_wide_lines(t.stat_files, t.stat_lines),
                       output_path(spark, "quarantine", out), partition_by=None,
                       check_key=None)
-    return sinks.write_facts(loaded_facts(spark, root), output_path(spark, "loaded_facts", out))
+    return sinks.write_facts(loaded_facts(spark, root), output_path(spark, "loaded_facts", out),
+                             replace_all=True)
 
 
 def flag_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -309,13 +310,14 @@ def clean_facts(spark: SparkSession, root: str) -> DataFrame:
 
 def write_facts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Store the clean keyed fact table partitioned by indicator and return it."""
-    return sinks.write_facts(clean_facts(spark, root), output_path(spark, "facts", out))
+    return sinks.write_facts(clean_facts(spark, root), output_path(spark, "facts", out),
+                             replace_all=True)
 
 
 def merge_loaded_facts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Upsert the facts loaded from the files into the stored facts and store the result."""
     merged = sinks.merge_facts(clean_facts(spark, root), loaded_facts(spark, root))
-    return sinks.write_facts(merged, output_path(spark, "merged_facts", out))
+    return sinks.write_facts(merged, output_path(spark, "merged_facts", out), replace_all=True)
 
 
 def export_wide_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -73,7 +73,7 @@ def refresh_report_tables(spark: SparkSession, root: str, out: str | None = None
                                         t.indicator_specs)
     old = sinks.clean_facts(t.indicator_values, t.geo_units, t.indicator_specs)
     facts = sinks.write_facts(sinks.merge_facts(old, loaded),
-                              output_path(spark, "refresh/facts", out))
+                              output_path(spark, "refresh/facts", out), replace_all=True)
     entities = sinks.write_table(panel.entity_dimension(t.geo_units),
                                  output_path(spark, "refresh/entities", out),
                                  partition_by=None, check_key=None)

@@ -37,10 +37,12 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = "indicator",
-                check_key: list[str] | None = KEY) -> DataFrame:
-    """Write ``df`` to ``path`` (dynamic partition overwrite) and return it read back.
+                check_key: list[str] | None = KEY, replace_all: bool = False) -> DataFrame:
+    """Write ``df`` to ``path`` and return it read back.
 
-    With ``check_key``, the rows are persisted (memory, spilling to disk),
+    By default only the partitions present in ``df`` are replaced (dynamic
+    partition overwrite); with ``replace_all`` the whole table is. With
+    ``check_key``, the rows are persisted (memory, spilling to disk),
     checked for a repeated key, and only then written, so the check and the
     write share one computation.
     """
@@ -49,7 +51,8 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = "indicator"
     try:
         if check_key:
             check_unique_key(df, check_key)
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        mode = "static" if replace_all else "dynamic"
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", mode)
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)
@@ -65,13 +68,14 @@ def clean_facts(values: DataFrame, entities: DataFrame, indicators: DataFrame) -
         *FACT_COLUMNS[:-1], F.col("value").cast(VALUE_TYPE).alias("value"))
 
 
-def write_facts(facts: DataFrame, path: str) -> DataFrame:
+def write_facts(facts: DataFrame, path: str, replace_all: bool = False) -> DataFrame:
     """Store facts partitioned by indicator after checking the key is unique.
 
-    Only the indicators present in ``facts`` are replaced.
+    Only the indicators present in ``facts`` are replaced, unless
+    ``replace_all`` rebuilds the whole table.
     """
     ordered = facts.select(*FACT_COLUMNS, *[c for c in facts.columns if c not in FACT_COLUMNS])
-    stored = write_table(ordered, path)
+    stored = write_table(ordered, path, replace_all=replace_all)
     return stored.select(*ordered.columns)
 
 
