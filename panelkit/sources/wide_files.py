@@ -240,7 +240,7 @@ def read_wide_files(spark, paths, dataset_from_folder: bool = True) -> tuple[Dat
     file's own order, so each file is read whole by one task and split into
     numbered lines; files are read in parallel.
     """
-    raw = spark.read.option("wholetext", "true").text(paths).select(
+    raw = spark.read.text(paths, wholetext=True).select(
         F.col("value"), F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("mtime"))
     folder = F.regexp_extract(F.col("path"), r"dataset=([^/]+)/", 1)
