@@ -192,7 +192,19 @@ def approx_rank_percentile(pnl: DataFrame, entities: DataFrame, indicators: Data
                          F.least(pct, F.lit(100.0)).alias("percentile"))
 
 
-def approx_reporting_counts(pnl: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Approximate number of distinct entities with a value per indicator and year."""
-    return pnl.where(F.col("value").isNotNull()).groupBy("indicator", "period").agg(
-        F.approx_count_distinct("entity", rsd).cast("double").alias("n_entities"))
+def approx_reporting_counts(pnl: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Number of distinct entities with a value per indicator and year.
+
+    The panel holds one row per (entity, period, indicator), so within an
+    (indicator, period) every entity appears at most once and the distinct
+    count is a plain row count: exact, fully map-side aggregated, and no
+    costlier than a sketch. A HyperLogLog sketch with relative standard
+    deviation ``rsd`` is used instead when ``rsd`` is given, for rows that
+    are not keyed that way.
+    """
+    rows = pnl.where(F.col("value").isNotNull())
+    if rsd is None:
+        n = F.count(F.lit(1))
+    else:
+        n = F.approx_count_distinct("entity", rsd)
+    return rows.groupBy("indicator", "period").agg(n.cast("double").alias("n_entities"))
