@@ -44,8 +44,12 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = "indicator"
     partition overwrite); with ``replace_all`` the whole table is. With
     ``check_key``, the rows are persisted (memory, spilling to disk),
     checked for a repeated key, and only then written, so the check and the
-    write share one computation.
+    write share one computation. Rows are rebalanced on the partition column
+    before writing: adaptive execution gathers each partition value into few
+    tasks (few files per partition) and splits a hot value across several.
     """
+    if partition_by:
+        df = df.hint("rebalance", partition_by)
     if check_key:
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
