@@ -11,7 +11,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     """Job name -> SQL text, for every statement shipped with the package."""
     folder = resources.files("panelkit.plans").joinpath("sql")
     return {

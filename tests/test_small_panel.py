@@ -65,7 +65,7 @@ def test_period_change_crosses_gaps_and_propagates_null(tables):
                 "yoy_change") == {2013: None, 2014: 2.0, 2024: 4.0}
 
 
-def test_directional_rank_reference_null_placement(tables):
+def test_directional_rank_places_missing_values_as_a_sort_does(tables):
     pnl, e, i = tables
     r = ranking.directional_rank(pnl, e, i)
     def at(ind, period):

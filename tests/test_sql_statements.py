@@ -5,7 +5,7 @@ import os
 import pytest
 
 from panelkit.plans import jobs, views
-from panelkit.plans.reference_sql import reference_sql
+from panelkit.plans.sql_statements import sql_statements
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
@@ -18,11 +18,11 @@ def _job(name):
 
 
 @pytest.mark.parametrize("scale", SCALES)
-@pytest.mark.parametrize("name", sorted(reference_sql()))
+@pytest.mark.parametrize("name", sorted(sql_statements()))
 def test_job_matches_sql(spark, name, scale):
     folder = data_dir(scale)
     if not os.path.isdir(folder):
         pytest.skip(f"no tables at {folder}")
     actual = _job(name)(spark, folder).toPandas()
-    expected = duck(folder).sql(reference_sql()[name]).df()
+    expected = duck(folder).sql(sql_statements()[name]).df()
     assert_same(actual, expected, ordered=name in ORDERED)
