@@ -83,6 +83,14 @@ def write_facts(facts: DataFrame, path: str, replace_all: bool = False) -> DataF
     return stored.select(*ordered.columns)
 
 
+def combine_indicators(*facts: DataFrame) -> DataFrame:
+    """Bag union of per-indicator fact frames into one long table, matched by column name."""
+    out = facts[0]
+    for more in facts[1:]:
+        out = out.unionByName(more)
+    return out
+
+
 def merge_facts(old: DataFrame, new: DataFrame) -> DataFrame:
     """Upsert ``new`` into ``old`` key by key.
 

@@ -98,16 +98,15 @@ class WideFileUpserter:
             F.max_by(F.struct("released_at", "file_id", "line_no", "cells"), order).alias("w")
         ).select(*SERIES, "w.released_at", "w.file_id", "w.line_no", "w.cells")
         merged = materialize(merged)
-        if merged.limit(1).count() > 0:
-            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-                .partitionBy("indicator").parquet(self.path("series_lines"))
-            facts = _explode_cells(merged, self.periods).select(
-                "entity", "period", "indicator", F.col("parsed.value").alias("value"),
-                F.col("parsed.flag").alias("flag"), F.col("file_id").cast("bigint"))
-            facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-                .partitionBy("indicator").parquet(self.path("facts"))
-            if self.peer_means:
-                self._refresh_peer_means(spark, touched)
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("indicator").parquet(self.path("series_lines"))
+        facts = _explode_cells(merged, self.periods).select(
+            "entity", "period", "indicator", F.col("parsed.value").alias("value"),
+            F.col("parsed.flag").alias("flag"), F.col("file_id").cast("bigint"))
+        facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("indicator").parquet(self.path("facts"))
+        if self.peer_means:
+            self._refresh_peer_means(spark, touched)
         files.select("file_id", F.lit(batch_id).alias("batch_id")).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id") \
             .parquet(applied_path)
@@ -127,7 +126,7 @@ class WideFileUpserter:
 def start_wide_file_stream(spark: SparkSession, landing: str, lines: DataFrame,
                            entities: DataFrame, indicators: DataFrame, store: str,
                            checkpoint: str, peer_means: bool = False,
-                           available_now: bool = True, files_per_batch: int = 8):
+                           available_now: bool = True, files_per_batch: int = 16):
     """Start the stream over the landing folder; returns the streaming query.
 
     Landing files are taken oldest first, ``files_per_batch`` per
