@@ -220,14 +220,16 @@ def _endpoint_ranks(scope: RequestScope) -> DataFrame:
     focus = scope.focus_rows().where(
         F.col("period").isin(F.col("start_period"), F.col("end_period"))
         & F.col("value").isNotNull()).select(
-        *RI, "period", F.col("value").alias("focus_value"))
+        *RI, "period", "start_period", "end_period", F.col("value").alias("focus_value"))
     ind = scope.indicators.select("indicator", "higher_is_better").where(
         F.col("higher_is_better").isNotNull())
-    joined = peers.join(ind, "indicator").join(focus, [*RI, "period"])
+    focus = focus.join(ind, "indicator")
+    peer_values = peers.select(*RI, "period", F.col("value").alias("peer_value"))
+    joined = focus.join(peer_values, [*RI, "period"], "left")
     hib = F.col("higher_is_better")
-    better = signed(F.col("value"), hib) < signed(F.col("focus_value"), hib)
+    better = signed(F.col("peer_value"), hib) < signed(F.col("focus_value"), hib)
     per_period = joined.groupBy(*RI, "period", "start_period", "end_period").agg(
-        F.count(F.when(better, 1)).alias("_better"), F.count(F.lit(1)).alias("_n"))
+        F.count(F.when(better, 1)).alias("_better"), F.count("peer_value").alias("_n"))
     at_start = F.col("period") == F.col("start_period")
     at_end = F.col("period") == F.col("end_period")
     return per_period.groupBy(*RI).agg(
