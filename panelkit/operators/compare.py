@@ -174,3 +174,29 @@ def gap_closing_by_area(pnl: DataFrame, entities: DataFrame,
         F.count(F.when(F.col("g1") > F.col("g0"), 1)).cast("bigint").alias("n_widening"),
     ).withColumn("share_closing",
                  (F.col("n_closing") / F.col("n_compared")).cast("double"))
+
+
+def gap_trend(pnl: DataFrame, entities: DataFrame, indicators: DataFrame,
+              flat: float = 1e-9) -> DataFrame:
+    """Per member series, the least-squares slope of its yearly gap to the peer mean.
+
+    Uses the years with a non-NULL gap; series with fewer than two such years
+    give no row. ``improving`` tells whether the member moves the right way
+    relative to its peers: a rising gap when higher is better, a falling gap
+    when lower is better. It is NULL for indicators without a direction and
+    for slopes within ``flat`` of zero, the rounding noise of a floating-point
+    regression over a flat series.
+    """
+    gaps = member_gaps(pnl, entities).where(F.col("gap_exact").isNotNull())
+    per_series = gaps.groupBy("entity", "area", "indicator").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_years"),
+        F.regr_slope(as_double(F.col("gap_exact")), F.col("period").cast("double"))
+        .alias("gap_slope"),
+    ).where(F.col("n_years") >= 2)
+    with_dir = per_series.join(indicators.select("indicator", "higher_is_better"),
+                               "indicator", "left")
+    slope, hib = F.col("gap_slope"), F.col("higher_is_better")
+    improving = F.when(hib.isNull() | (F.abs(slope) <= flat), F.lit(None).cast("boolean")).otherwise(
+        (slope > 0) == hib)
+    return with_dir.select("entity", "area", "indicator", "n_years", "gap_slope",
+                           improving.alias("improving"))

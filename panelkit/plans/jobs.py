@@ -348,3 +348,8 @@ def peer_clusters(spark: SparkSession, root: str) -> DataFrame:
 def every_member_scorecard(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     return scorecard.every_member_scorecard(_panel(t), t.geo_units, t.indicator_specs)
+
+
+def gap_trend(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return compare.gap_trend(_panel(t), t.geo_units, t.indicator_specs)
