@@ -37,15 +37,6 @@ def build_session(master: str | None = None, app_name: str = "panelkit",
     return builder.getOrCreate()
 
 
-def apply_job_settings(spark: SparkSession) -> None:
-    """Set the runtime SQL settings jobs need on an existing session."""
-    for key, value in RECOMMENDED_CONF.items():
-        try:
-            spark.conf.set(key, value)
-        except Exception:
-            pass
-
-
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster.
 
