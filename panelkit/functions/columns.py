@@ -132,3 +132,14 @@ def arrow(x: Column, up_when_positive_only: bool = True) -> Column:
     if up_when_positive_only:
         return F.when(x.isNull(), F.lit(None)).when(x > 0, F.lit("↑")).otherwise(F.lit("↓"))
     return F.when(x.isNull(), F.lit(None)).when(x < 0, F.lit("↓")).otherwise(F.lit("↑"))
+
+
+def selected_value(c: Column, default=None) -> Column:
+    """Aggregate: the column's value when the group holds exactly one, else ``default``.
+
+    NULL counts as a value, so a group holding NULL and one other value has
+    two.
+    """
+    n = F.count_distinct(c) + F.max(F.when(c.isNull(), 1).otherwise(0))
+    fallback = F.lit(default) if not isinstance(default, Column) else default
+    return F.when(n == 1, F.max(c)).otherwise(fallback)

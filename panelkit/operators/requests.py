@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.columns import (
-    VALUE_TYPE, as_double, better_key, mean_of, round_ratio, unscaled,
+    VALUE_TYPE, as_double, better_key, mean_of, round_ratio, selected_value, unscaled,
 )
 from panelkit.operators.panel import members
 from panelkit.sources.sinks import materialize
@@ -342,11 +342,9 @@ def request_units(scope: RequestScope) -> DataFrame:
     """The single unit of a request's selected indicators, or NULL when they differ."""
     sel = scope.summary().select("request_id", "indicator").join(
         scope.indicators.select("indicator", "short_unit"), "indicator")
-    u = F.col("short_unit")
-    n_units = F.count_distinct(u) + F.max(F.when(u.isNull(), 1).otherwise(0))
     return sel.groupBy("request_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_indicators"),
-        F.when(n_units == 1, F.max(u)).alias("unit"),
+        selected_value(F.col("short_unit")).cast("string").alias("unit"),
     )
 
 
