@@ -121,10 +121,11 @@ def top_improvers(pnl: DataFrame, entities: DataFrame, indicators: DataFrame,
     scored = with_direction(ends.withColumn("change", change), indicators, require=True)
     key = better_key(F.col("change"), F.col("higher_is_better"))
     w = Window.partitionBy("area", "indicator").orderBy(key.desc(), F.col("entity"))
-    return scored.select(
-        "area", "indicator", F.row_number().over(w).cast("int").alias("position"),
+    ranked = scored.select(
+        "area", "indicator", F.row_number().over(w).alias("position"),
         "entity", as_double(F.col("change")).alias("change_percent"),
     ).where(F.col("position") <= k)
+    return ranked.withColumn("position", F.col("position").cast("int"))
 
 
 def gap_to_leader(pnl: DataFrame, entities: DataFrame, indicators: DataFrame) -> DataFrame:

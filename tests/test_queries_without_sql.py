@@ -163,3 +163,10 @@ def test_parquet_scans_prune_columns(spark):
     assert "ReadSchema: struct<entity:string,is_member:boolean,is_aggregate:boolean,area:string>" \
         in plan
     assert "entity_name" not in plan
+
+
+@pytest.mark.parametrize("name", ["leaderboard", "top_improvers"])
+def test_top_k_is_limited_before_the_shuffle(spark, name):
+    root = _folder("sf0.001")
+    plan = getattr(jobs, name)(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
