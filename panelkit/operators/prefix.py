@@ -20,15 +20,15 @@ def _slices(df: DataFrame, group: list[str], key: str, partitions: int | None) -
 
 
 def competition_rank(df: DataFrame, group: list[str], key: str,
-                     partitions: int | None = None) -> DataFrame:
+                     partitions: int | None = None, dense: bool = False) -> DataFrame:
     """Add ``rank`` = 1 + number of rows of the group with a strictly smaller key.
 
-    Rows with a NULL key get a NULL rank and are not counted. Distinct keys
-    are counted first, so partial aggregation absorbs repeated keys before
-    the shuffle.
+    With ``dense``, 1 + number of distinct smaller keys instead. Rows with a
+    NULL key get a NULL rank and are not counted. Distinct keys are counted
+    first, so partial aggregation absorbs repeated keys before the shuffle.
     """
     counts = df.where(F.col(key).isNotNull()).groupBy(*group, key).agg(
-        F.count(F.lit(1)).alias("_n"))
+        (F.lit(1) if dense else F.count(F.lit(1))).cast("bigint").alias("_n"))
     sliced = _slices(counts, group, key, partitions)
     local = Window.partitionBy("_slice", *group).orderBy(key).rowsBetween(
         Window.unboundedPreceding, -1)
@@ -65,3 +65,25 @@ def max_before(df: DataFrame, group: list[str], key: str, value: str, out: str,
         F.col("_carried").isNull(), F.col("_local")).otherwise(
         F.greatest(F.col("_local"), F.col("_carried")))
     return joined.withColumn(out, best).drop("_slice", "_local", "_carried")
+
+
+def rank_in_groups(df: DataFrame, group: list[str], key: str, dense: bool = False,
+                   hot_rows: int = 1_000_000) -> DataFrame:
+    """Add ``rank`` (competition, or dense) by ascending ``key`` within ``group``.
+
+    Groups are counted first (a partial aggregate). Groups of up to
+    ``hot_rows`` rows are ranked with a window, one group per task; larger
+    groups are ranked with the range-partitioned prefix count, which spreads
+    a group over many tasks. The list of large groups is broadcast: it holds
+    at most (rows / ``hot_rows``) keys. NULL keys get a NULL rank.
+    """
+    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_size"))
+    hot = F.broadcast(sizes.where(F.col("_size") > hot_rows).select(*group))
+    cold = df.join(hot, group, "left_anti")
+    warm = df.join(hot, group, "left_semi")
+    order = Window.partitionBy(*group).orderBy(F.col(key).asc_nulls_last())
+    ranker = F.dense_rank() if dense else F.rank()
+    by_window = cold.withColumn(
+        "rank", F.when(F.col(key).isNotNull(), ranker.over(order)).cast("int"))
+    by_range = competition_rank(warm, group, key, dense=dense)
+    return by_window.unionByName(by_range)

@@ -1,10 +1,11 @@
 """Direction-aware rankings, leaderboards and percentile standings.
 
-Ranks inside a peer group (one area) use window functions partitioned by the
-area, the period or series and the indicator, so a window partition never
-holds more than one area's members. Rankings across areas, whose groups grow
-with the number of areas, use ``prefix.competition_rank``: a
-range-partitioned prefix count that never puts a whole group in one task.
+Ranks inside a peer group (one area) use ``prefix.rank_in_groups``: groups
+of ordinary size are ranked by a window, one group per task, and oversized
+groups by a range-partitioned prefix count that spreads them over many
+tasks. Rankings across areas, whose groups grow with the number of areas,
+always use the prefix count (``prefix.competition_rank``). Top-k lists use
+a row-number filter that Spark limits per partition before the shuffle.
 """
 
 from __future__ import annotations
@@ -17,35 +18,35 @@ from panelkit.functions.columns import (
 )
 from panelkit.operators.compare import aggregate_rows
 from panelkit.operators.panel import member_rows, members, with_direction
-from panelkit.operators.prefix import competition_rank
+from panelkit.operators.prefix import competition_rank, rank_in_groups
 from panelkit.operators.trends import cagr, entity_mean_exact
 
 XS = ["area", "period", "indicator"]
 
 
 def directional_rank(pnl: DataFrame, entities: DataFrame, indicators: DataFrame,
-                     observed: bool = False) -> DataFrame:
+                     observed: bool = False, hot_rows: int = 1_000_000) -> DataFrame:
     """Competition rank (1, 2, 2, 4) of members per cross-section, best first.
 
     By default missing values are placed as a plain sort puts them: first
     when lower is better, last when higher is better, tied with each other.
     With ``observed`` they get a NULL rank and are not counted. Indicators
-    without a direction get NULL ranks.
+    without a direction get NULL ranks. Cross-sections above ``hot_rows``
+    rows are ranked without sending them whole to one task.
     """
     rows = with_direction(member_rows(pnl, entities), indicators)
     hib = F.col("higher_is_better")
     v = F.col("value")
     if observed:
-        null_key = v.isNull().cast("int")
+        key = F.when(v.isNotNull(), signed(v, hib))
     else:
         null_key = F.when(hib, v.isNull()).otherwise(v.isNotNull()).cast("int")
-    w = Window.partitionBy(*XS).orderBy(null_key, signed(v, hib))
-    r = F.rank().over(w)
-    keep = hib.isNotNull() & (v.isNotNull() if observed else F.lit(True))
-    return rows.select(
-        "entity", "area", "period", "indicator", "value",
-        F.when(keep, r).cast("int").alias("rank"),
-    )
+        key = F.struct(null_key.alias("k0"),
+                       F.coalesce(signed(v, hib), F.lit(0).cast("decimal(13,3)")).alias("k1"))
+    keyed = rows.withColumn("_key", F.when(hib.isNotNull(), key))
+    ranked = rank_in_groups(keyed, XS, "_key", hot_rows=hot_rows)
+    return ranked.select("entity", "area", "period", "indicator", "value",
+                         F.col("rank").cast("int").alias("rank"))
 
 
 def ordered_rank_report(pnl: DataFrame, entities: DataFrame,
@@ -63,7 +64,7 @@ def member_means(pnl: DataFrame, entities: DataFrame) -> DataFrame:
 
 
 def dense_rank_entities(pnl: DataFrame, entities: DataFrame,
-                        blank_as_zero: bool = False) -> DataFrame:
+                        blank_as_zero: bool = False, hot_rows: int = 1_000_000) -> DataFrame:
     """Dense ascending rank of every area member by its all-period mean.
 
     Every member of an area is listed for each indicator the area's members
@@ -78,10 +79,12 @@ def dense_rank_entities(pnl: DataFrame, entities: DataFrame,
     m = F.col("mean_exact")
     if blank_as_zero:
         m = F.coalesce(m, F.lit(0).cast("decimal(38,19)"))
-    w = Window.partitionBy("area", "indicator").orderBy(m.asc_nulls_last())
-    return rows.select(
-        "area", "indicator", "entity", as_double(m).alias("mean_value"),
-        F.when(m.isNotNull(), F.dense_rank().over(w)).cast("int").alias("dense_rank"),
+    keyed = rows.withColumn("_key", m)
+    ranked = rank_in_groups(keyed, ["area", "indicator"], "_key", dense=True,
+                            hot_rows=hot_rows)
+    return ranked.select(
+        "area", "indicator", "entity", as_double(F.col("_key")).alias("mean_value"),
+        F.col("rank").cast("int").alias("dense_rank"),
     )
 
 
@@ -98,15 +101,16 @@ def leaderboard(pnl: DataFrame, entities: DataFrame, indicators: DataFrame,
     ).where(F.col("position") <= k).withColumn("position", F.col("position").cast("int"))
 
 
-def cagr_rank(pnl: DataFrame, entities: DataFrame, indicators: DataFrame) -> DataFrame:
+def cagr_rank(pnl: DataFrame, entities: DataFrame, indicators: DataFrame,
+              hot_rows: int = 1_000_000) -> DataFrame:
     """Members ranked within their area by growth rate, best first by direction."""
     rates = with_direction(
         cagr(pnl).join(members(entities), "entity"), indicators, require=True
     ).where(F.col("cagr_percent").isNotNull())
-    key = better_key(F.col("cagr_percent"), F.col("higher_is_better"))
-    w = Window.partitionBy("area", "indicator").orderBy(key.desc())
-    return rates.select("area", "indicator", "entity", "cagr_percent",
-                        F.rank().over(w).cast("int").alias("rank"))
+    keyed = rates.withColumn("_key", signed(F.col("cagr_percent"), F.col("higher_is_better")))
+    ranked = rank_in_groups(keyed, ["area", "indicator"], "_key", hot_rows=hot_rows)
+    return ranked.select("area", "indicator", "entity", "cagr_percent",
+                         F.col("rank").cast("int").alias("rank"))
 
 
 def top_improvers(pnl: DataFrame, entities: DataFrame, indicators: DataFrame,

@@ -170,3 +170,23 @@ def test_top_k_is_limited_before_the_shuffle(spark, name):
     root = _folder("sf0.001")
     plan = getattr(jobs, name)(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_oversized_groups_rank_the_same_without_a_window(spark):
+    root = _folder("sf0.001")
+    t = jobs.load_tables(spark, root)
+    pnl = jobs._panel(t)
+    cases = [
+        (lambda h: ranking.directional_rank(pnl, t.geo_units, t.indicator_specs, hot_rows=h)),
+        (lambda h: ranking.directional_rank(pnl, t.geo_units, t.indicator_specs, observed=True,
+                                            hot_rows=h)),
+        (lambda h: ranking.dense_rank_entities(pnl, t.geo_units, hot_rows=h)),
+        (lambda h: ranking.dense_rank_entities(pnl, t.geo_units, blank_as_zero=True,
+                                               hot_rows=h)),
+        (lambda h: ranking.cagr_rank(pnl, t.geo_units, t.indicator_specs, hot_rows=h)),
+    ]
+    for build in cases:
+        by_window, by_range = build(1_000_000), build(0)
+        assert by_range.count() == by_window.count() > 0
+        assert by_range.exceptAll(by_window).count() == 0
+        assert by_window.exceptAll(by_range).count() == 0
