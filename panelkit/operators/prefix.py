@@ -71,19 +71,24 @@ def rank_in_groups(df: DataFrame, group: list[str], key: str, dense: bool = Fals
                    hot_rows: int = 1_000_000) -> DataFrame:
     """Add ``rank`` (competition, or dense) by ascending ``key`` within ``group``.
 
-    Groups are counted first (a partial aggregate). Groups of up to
-    ``hot_rows`` rows are ranked with a window, one group per task; larger
-    groups are ranked with the range-partitioned prefix count, which spreads
-    a group over many tasks. The list of large groups is broadcast: it holds
-    at most (rows / ``hot_rows``) keys. NULL keys get a NULL rank.
+    Groups are counted first (a partial aggregate, checked with one small
+    job). Groups of up to ``hot_rows`` rows are ranked with a window, one
+    group per task; larger groups are ranked with the range-partitioned
+    prefix count, which spreads a group over many tasks. The list of large
+    groups is broadcast: it holds at most (rows / ``hot_rows``) keys. NULL
+    keys get a NULL rank.
     """
     sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_size"))
-    hot = F.broadcast(sizes.where(F.col("_size") > hot_rows).select(*group))
-    cold = df.join(hot, group, "left_anti")
-    warm = df.join(hot, group, "left_semi")
+    hot = sizes.where(F.col("_size") > hot_rows).select(*group)
     order = Window.partitionBy(*group).orderBy(F.col(key).asc_nulls_last())
     ranker = F.dense_rank() if dense else F.rank()
-    by_window = cold.withColumn(
-        "rank", F.when(F.col(key).isNotNull(), ranker.over(order)).cast("int"))
-    by_range = competition_rank(warm, group, key, dense=dense)
-    return by_window.unionByName(by_range)
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(
+            "rank", F.when(F.col(key).isNotNull(), ranker.over(order)).cast("int"))
+
+    if hot.limit(1).count() == 0:
+        return by_window(df)
+    hot = F.broadcast(hot)
+    by_range = competition_rank(df.join(hot, group, "left_semi"), group, key, dense=dense)
+    return by_window(df.join(hot, group, "left_anti")).unionByName(by_range)
