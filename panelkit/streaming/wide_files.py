@@ -79,7 +79,6 @@ class WideFileUpserter:
         if _exists(spark, applied_path):
             done = spark.read.parquet(applied_path).where(F.col("batch_id") != batch_id)
             files = files.join(done.select("file_id"), "file_id", "left_anti")
-        files = materialize(files)
         if files.limit(1).count() == 0:
             return
         file_lines = self.lines.join(files.select("file_id"), "file_id", "left_semi")
@@ -107,9 +106,11 @@ class WideFileUpserter:
             .partitionBy("indicator").parquet(self.path("facts"))
         if self.peer_means:
             self._refresh_peer_means(spark, touched)
-        files.select("file_id", F.lit(batch_id).alias("batch_id")).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id") \
-            .parquet(applied_path)
+        # The log is written from the micro-batch itself, not from ``files``
+        # (which reads the log), so the write never replaces what it reads.
+        batch.select("file_id").distinct().withColumn("batch_id", F.lit(batch_id)) \
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("batch_id").parquet(applied_path)
 
     def _refresh_peer_means(self, spark: SparkSession, touched: DataFrame) -> None:
         """Recompute the peer means of the touched indicators from the current facts.
