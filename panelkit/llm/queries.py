@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import bpe, grading, leaks, licenses, quality_rules, warc
+from panelkit.llm import (
+    bpe, grading, leaks, licenses, passages, quality_rules, repeated_lines, similar, warc,
+)
 from panelkit.llm.scratch import Scratch
 
 
@@ -64,3 +66,18 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return records.where("record_type is not null").select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         number("refers_to").alias("refers_to"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Component of every document under links of 85 % shared four-word shingles."""
+    return similar.similar_documents(table(spark, folder, "documents"), Scratch(spark))
+
+
+def shared_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage that several documents share."""
+    return passages.shared_passages(table(spark, folder, "documents"), Scratch(spark))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat across the corpus."""
+    return repeated_lines.drop_repeated_lines(table(spark, folder, "documents"), Scratch(spark))
