@@ -27,7 +27,7 @@ from panelkit.llm.text import slices
 NEVER = np.iinfo(np.int64).max
 NO_MERGE = (NEVER, -1)
 #: Words, and pieces between spaces, that a worker remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 120_000
 #: Words of up to this many letters are merged by scanning, longer ones with a heap.
 SHORT = 40
 
