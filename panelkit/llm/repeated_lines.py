@@ -3,8 +3,8 @@
 A segment-partition edit join. A line is split into one segment more than the
 edits allowed, so a line within that distance contains one of the segments
 unchanged, near its old place. Lines look each other up by such segments,
-together with length and segment number, and an edit distance limited to a
-band decides. Everything runs on Spark's own functions.
+together with length and segment number; letter counts rule out most of what
+they find, and an edit distance limited to a band decides. Everything runs on Spark's own functions.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from panelkit.llm.components import connected_components
 from panelkit.llm.scratch import Scratch
 
+#: Letters whose counts rule out most lines that share a segment but differ elsewhere.
+LETTERS = "etaonirs"
+
 
 def segment(length: Column, number: int, parts: int) -> tuple[Column, Column]:
     """Start (from 0) and size of one of ``parts`` nearly equal segments; longer ones come last."""
@@ -48,6 +51,20 @@ def lookup_keys(line: Column, max_edits: int) -> list[Column]:
     return keys
 
 
+def letter_counts(line: Column) -> Column:
+    """How often each of eight frequent letters occurs, modulo 256, a byte each."""
+    counts = [F.length(line) - F.length(F.replace(line, F.lit(x), F.lit(""))) for x in LETTERS]
+    return sum((F.shiftleft(F.pmod(n, F.lit(256)).cast("long"), 8 * i) for i, n in enumerate(counts)), F.lit(0))
+
+
+def within_reach(x: Column, y: Column, max_edits: int) -> Column:
+    """Whether lines with these letter counts can be that close: an edit adds one letter and takes one at most."""
+    byte = lambda c, i: F.shiftrightunsigned(c, 8 * i).bitwiseAND(F.lit(255))
+    apart = [(byte(x, i) - byte(y, i) + 128).bitwiseAND(F.lit(255)) - 128 for i in range(len(LETTERS))]
+    more, fewer = (sum((F.greatest(s * d, F.lit(0)) for d in apart), F.lit(0)) for s in (1, -1))
+    return (more <= max_edits) & (fewer <= max_edits)
+
+
 def lines_of(docs: DataFrame) -> DataFrame:
     """Every line with a character other than white space: doc_id, line_no, line (trimmed) and its hash."""
     cut = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -60,9 +77,10 @@ def near_lines(docs: DataFrame, classes: DataFrame, max_edits: int, least_chars:
     long = classes.where(F.col("size") >= least_chars)
     own = [c for c in classes.columns if c.startswith("own_")]
     lookup = [c for c in classes.columns if c.startswith("lookup_")]
-    found = long.select(F.col("key").alias("a"), F.explode(F.array(*own)).alias("segment"))
-    looking = long.select(F.col("key").alias("b"), F.explode(F.array(*lookup)).alias("segment"))
-    pairs = scratch.store(found.join(looking, "segment").where("a != b").select(
+    found = long.select(F.col("key").alias("a"), F.col("letters").alias("x"), F.explode(F.array(*own)).alias("segment"))
+    looking = long.select(F.col("key").alias("b"), F.col("letters").alias("y"), F.explode(F.array(*lookup)).alias("segment"))
+    close = (F.col("a") != F.col("b")) & within_reach(F.col("x"), F.col("y"), max_edits)
+    pairs = scratch.store(found.join(looking, "segment").where(close).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     # Fetch the lines in question from the documents where they stand first.
     wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct() \
@@ -99,10 +117,12 @@ def drop_repeated_lines(docs: DataFrame, scratch: Scratch, max_edits: int = 1, l
     lines = lines_of(docs)
     keys = {f"own_{i}": c for i, c in enumerate(own_keys(F.col("line"), max_edits))} \
         | {f"lookup_{i}": c for i, c in enumerate(lookup_keys(F.col("line"), max_edits))}
-    lines = lines.select("doc_id", "line_no", "key", F.length("line").alias("size"), *[c.alias(k) for k, c in keys.items()])
+    lines = lines.select("doc_id", "line_no", "key", F.length("line").alias("size"),
+                         letter_counts(F.col("line")).alias("letters"), *[c.alias(k) for k, c in keys.items()])
     place = F.struct("doc_id", "line_no")
     classes = scratch.store(lines.groupBy("key").agg(
         F.min(place).alias("first"), F.count(F.lit(1)).alias("n"), F.first("size").alias("size"),
+        F.first("letters").alias("letters"),
         *[F.first(k).alias(k) for k in keys]))
     joined = connected_components(near_lines(docs, classes, max_edits, least_chars, scratch), scratch)
     placed = classes.select("key", "first", "n").join(joined.withColumnRenamed("node", "key"), "key", "left") \
