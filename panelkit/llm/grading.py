@@ -65,15 +65,18 @@ def fit_grades(row: np.ndarray, word: np.ndarray, grades: np.ndarray, n_grades:
     """Fit weights and thresholds to graded texts by penalised maximum likelihood.
 
     Only words that tell grades apart get a weight: those of ``least_texts``
-    texts or more whose mean grade lies ``least_z`` standard errors or more
-    from that of all texts. Thresholds are
+    texts or more that exceed some grade ``least_z`` standard errors more or
+    less often than all texts do. Thresholds are
     kept in order by fitting the distances between them. Adaptive gradient
     steps over all rows; the same rows give the same model.
     """
     count = np.bincount(word, minlength=1 << BITS)
-    surplus = np.bincount(word, grades[row], 1 << BITS) - count * grades.mean()
-    telling = (count >= least_texts) & (np.abs(surplus) >= least_z * grades.std() * np.sqrt(count))
-    used = telling[word]
+    telling = np.zeros(1 << BITS, bool)
+    for grade in range(n_grades - 1):
+        over = grades > grade
+        surplus = np.bincount(word, over[row], 1 << BITS) - count * over.mean()
+        telling |= np.abs(surplus) > least_z * over.std() * np.sqrt(count)
+    used = (telling & (count >= least_texts))[word]
     names, column = np.unique(word[used], return_inverse=True)
     row, n = row[used], len(grades)
     share = np.cumsum(np.bincount(grades, minlength=n_grades))[:-1] / n
