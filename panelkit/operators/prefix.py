@@ -1,35 +1,35 @@
 """Ordered prefix computations that never put a whole group in one task.
 
-Both helpers range-partition the rows on (group, order key), so each task
-receives a balanced slice of the ordered keys. A slice computes its local
-prefix, and a table with one row per slice and group carries what the
-earlier slices contribute. Equal keys always fall in the same slice, so
-"strictly before" is decided exactly.
+Both helpers cut the rows of a group into slices of the ordered keys. A slice
+computes its local prefix, and a table with one row per slice and group
+carries what the earlier slices contribute. The slice follows from the key's
+value alone, so every branch of the plan agrees on it, and equal keys share
+one, so "strictly before" is decided exactly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _slices(df: DataFrame, group: list[str], key: str, partitions: int | None) -> DataFrame:
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *[F.col(c) for c in group], F.col(key)) \
-        .withColumn("_slice", F.spark_partition_id())
+def _by_size(key: Column) -> Column:
+    """Slice number of a numeric key: eight slices each time its size doubles, in order."""
+    x = key.cast("double")
+    return F.signum(x) * F.floor(8 * F.log2(1 + F.abs(x)))
 
 
 def competition_rank(df: DataFrame, group: list[str], key: str,
-                     partitions: int | None = None, dense: bool = False) -> DataFrame:
+                     dense: bool = False) -> DataFrame:
     """Add ``rank`` = 1 + number of rows of the group with a strictly smaller key.
 
     With ``dense``, 1 + number of distinct smaller keys instead. Rows with a
-    NULL key get a NULL rank and are not counted. Distinct keys are counted
+    NULL key get a NULL rank and are not counted. ``key`` must be numeric. Distinct keys are counted
     first, so partial aggregation absorbs repeated keys before the shuffle.
     """
     counts = df.where(F.col(key).isNotNull()).groupBy(*group, key).agg(
         (F.lit(1) if dense else F.count(F.lit(1))).cast("bigint").alias("_n"))
-    sliced = _slices(counts, group, key, partitions)
+    sliced = counts.withColumn("_slice", _by_size(F.col(key)))
     local = Window.partitionBy("_slice", *group).orderBy(key).rowsBetween(
         Window.unboundedPreceding, -1)
     with_local = sliced.withColumn("_local", F.coalesce(F.sum("_n").over(local), F.lit(0)))
@@ -45,13 +45,13 @@ def competition_rank(df: DataFrame, group: list[str], key: str,
 
 
 def max_before(df: DataFrame, group: list[str], key: str, value: str, out: str,
-               partitions: int | None = None) -> DataFrame:
+               slice_width: int) -> DataFrame:
     """Add ``out``: the largest ``value`` among rows of the group with a strictly smaller key.
 
-    ``key`` must be numeric; ``value`` may be any orderable type, such as a
+    ``key`` must be an integer and is cut into slices of ``slice_width``; ``value`` may be any orderable type, such as a
     struct compared field by field.
     """
-    sliced = _slices(df, group, key, partitions)
+    sliced = df.withColumn("_slice", F.floor(F.col(key) / slice_width))
     local = Window.partitionBy("_slice", *group).orderBy(key).rangeBetween(
         Window.unboundedPreceding, -1)
     with_local = sliced.withColumn("_local", F.max(value).over(local))
@@ -67,28 +67,12 @@ def max_before(df: DataFrame, group: list[str], key: str, value: str, out: str,
     return joined.withColumn(out, best).drop("_slice", "_local", "_carried")
 
 
-def rank_in_groups(df: DataFrame, group: list[str], key: str, dense: bool = False,
-                   hot_rows: int = 1_000_000) -> DataFrame:
+def rank_in_groups(df: DataFrame, group: list[str], key: str, dense: bool = False) -> DataFrame:
     """Add ``rank`` (competition, or dense) by ascending ``key`` within ``group``.
 
-    Groups are counted first (a partial aggregate, checked with one small
-    job). Groups of up to ``hot_rows`` rows are ranked with a window, one
-    group per task; larger groups are ranked with the range-partitioned
-    prefix count, which spreads a group over many tasks. The list of large
-    groups is broadcast: it holds at most (rows / ``hot_rows``) keys. NULL
-    keys get a NULL rank.
+    For groups that stay small as the data grows, such as the members of an
+    area. NULL keys get a NULL rank.
     """
-    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_size"))
-    hot = sizes.where(F.col("_size") > hot_rows).select(*group)
     order = Window.partitionBy(*group).orderBy(F.col(key).asc_nulls_last())
     ranker = F.dense_rank() if dense else F.rank()
-
-    def by_window(rows: DataFrame) -> DataFrame:
-        return rows.withColumn(
-            "rank", F.when(F.col(key).isNotNull(), ranker.over(order)).cast("int"))
-
-    if hot.limit(1).count() == 0:
-        return by_window(df)
-    hot = F.broadcast(hot)
-    by_range = competition_rank(df.join(hot, group, "left_semi"), group, key, dense=dense)
-    return by_window(df.join(hot, group, "left_anti")).unionByName(by_range)
+    return df.withColumn("rank", F.when(F.col(key).isNotNull(), ranker.over(order)).cast("int"))

@@ -1,11 +1,10 @@
 """Direction-aware rankings, leaderboards and percentile standings.
 
-Ranks inside a peer group (one area) use ``prefix.rank_in_groups``: groups
-of ordinary size are ranked by a window, one group per task, and oversized
-groups by a range-partitioned prefix count that spreads them over many
-tasks. Rankings across areas, whose groups grow with the number of areas,
-always use the prefix count (``prefix.competition_rank``). Top-k lists use
-a row-number filter that Spark limits per partition before the shuffle.
+Ranks inside a peer group (one area) use a window: an area has some hundred
+members however many areas there are. Rankings across areas, whose groups grow
+with the number of areas, use ``prefix.competition_rank``.
+Top-k lists use a row-number filter that Spark limits per partition before the
+shuffle.
 """
 
 from __future__ import annotations
@@ -25,14 +24,13 @@ XS = ["area", "period", "indicator"]
 
 
 def directional_rank(pnl: DataFrame, entities: DataFrame, indicators: DataFrame,
-                     observed: bool = False, hot_rows: int = 1_000_000) -> DataFrame:
+                     observed: bool = False) -> DataFrame:
     """Competition rank (1, 2, 2, 4) of members per cross-section, best first.
 
     By default missing values are placed as a plain sort puts them: first
     when lower is better, last when higher is better, tied with each other.
     With ``observed`` they get a NULL rank and are not counted. Indicators
-    without a direction get NULL ranks. Cross-sections above ``hot_rows``
-    rows are ranked without sending them whole to one task.
+    without a direction get NULL ranks.
     """
     rows = with_direction(member_rows(pnl, entities), indicators)
     hib = F.col("higher_is_better")
@@ -44,7 +42,7 @@ def directional_rank(pnl: DataFrame, entities: DataFrame, indicators: DataFrame,
         key = F.struct(null_key.alias("k0"),
                        F.coalesce(signed(v, hib), F.lit(0).cast("decimal(13,3)")).alias("k1"))
     keyed = rows.withColumn("_key", F.when(hib.isNotNull(), key))
-    ranked = rank_in_groups(keyed, XS, "_key", hot_rows=hot_rows)
+    ranked = rank_in_groups(keyed, XS, "_key")
     return ranked.select("entity", "area", "period", "indicator", "value",
                          F.col("rank").cast("int").alias("rank"))
 
@@ -64,7 +62,7 @@ def member_means(pnl: DataFrame, entities: DataFrame) -> DataFrame:
 
 
 def dense_rank_entities(pnl: DataFrame, entities: DataFrame,
-                        blank_as_zero: bool = False, hot_rows: int = 1_000_000) -> DataFrame:
+                        blank_as_zero: bool = False) -> DataFrame:
     """Dense ascending rank of every area member by its all-period mean.
 
     Every member of an area is listed for each indicator the area's members
@@ -80,8 +78,7 @@ def dense_rank_entities(pnl: DataFrame, entities: DataFrame,
     if blank_as_zero:
         m = F.coalesce(m, F.lit(0).cast("decimal(38,19)"))
     keyed = rows.withColumn("_key", m)
-    ranked = rank_in_groups(keyed, ["area", "indicator"], "_key", dense=True,
-                            hot_rows=hot_rows)
+    ranked = rank_in_groups(keyed, ["area", "indicator"], "_key", dense=True)
     return ranked.select(
         "area", "indicator", "entity", as_double(F.col("_key")).alias("mean_value"),
         F.col("rank").cast("int").alias("dense_rank"),
@@ -101,14 +98,13 @@ def leaderboard(pnl: DataFrame, entities: DataFrame, indicators: DataFrame,
     ).where(F.col("position") <= k).withColumn("position", F.col("position").cast("int"))
 
 
-def cagr_rank(pnl: DataFrame, entities: DataFrame, indicators: DataFrame,
-              hot_rows: int = 1_000_000) -> DataFrame:
+def cagr_rank(pnl: DataFrame, entities: DataFrame, indicators: DataFrame) -> DataFrame:
     """Members ranked within their area by growth rate, best first by direction."""
     rates = with_direction(
         cagr(pnl).join(members(entities), "entity"), indicators, require=True
     ).where(F.col("cagr_percent").isNotNull())
     keyed = rates.withColumn("_key", signed(F.col("cagr_percent"), F.col("higher_is_better")))
-    ranked = rank_in_groups(keyed, ["area", "indicator"], "_key", hot_rows=hot_rows)
+    ranked = rank_in_groups(keyed, ["area", "indicator"], "_key")
     return ranked.select("area", "indicator", "entity", "cagr_percent",
                          F.col("rank").cast("int").alias("rank"))
 

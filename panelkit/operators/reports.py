@@ -155,8 +155,9 @@ def trend_insights(scope: RequestScope) -> DataFrame:
     """Commentary data: position against peers over the window and how it moved.
 
     Per request and indicator: whether the focus stayed above or below the
-    yearly peer mean in every observed year; its change against the peers'
-    change (faster or slower progress, by direction); the gap at the window's
+    yearly peer mean in every observed year; its change from the first to the
+    last year of the window against the peers' change (faster or slower
+    progress, by direction; NULL unless both have both years); the gap at the window's
     ends and whether it narrowed or widened; its observed directional rank
     among the peers at both ends; and its distance to the best peer value at
     both ends.
@@ -173,18 +174,19 @@ def trend_insights(scope: RequestScope) -> DataFrame:
         F.count(gap).alias("n_years_compared"),
         F.coalesce(F.bool_and(F.when(gap.isNotNull(), gap > 0)), F.lit(False)).alias("_above"),
         F.coalesce(F.bool_and(F.when(gap.isNotNull(), gap < 0)), F.lit(False)).alias("_below"),
+        (F.max(F.when(at_end, F.col("focus_value"))) - F.max(F.when(at_start, F.col("focus_value"))))
+        .alias("focus_change"),
+        (F.max(F.when(at_end, pm)) - F.max(F.when(at_start, pm))).alias("peer_change"),
         F.max(F.when(at_start, gap)).alias("gap_start"),
         F.max(F.when(at_end, gap)).alias("gap_end"),
         F.max(F.when(at_start, F.abs(F.col("focus_value") - best))).alias("leader_distance_start"),
         F.max(F.when(at_end, F.abs(F.col("focus_value") - best))).alias("leader_distance_end"),
     )
     ranks = _endpoint_ranks(scope)
-    focus_change, peer_change = _change_columns()
-    changes = scope.summary().join(
+    rows = scope.summary().join(
         scope.indicators.select("indicator", "higher_is_better"), "indicator", "left").select(
-        *RI, "higher_is_better", focus_change.alias("focus_change"),
-        peer_change.alias("peer_change"))
-    out = changes.join(per, RI, "left").join(ranks, RI, "left")
+        *RI, "higher_is_better")
+    out = rows.join(per, RI, "left").join(ranks, RI, "left")
     fc, pc = F.col("focus_change"), F.col("peer_change")
     faster = F.when(fc.isNull() | pc.isNull() | hib.isNull(), F.lit(None).cast("string")) \
         .when(fc == pc, F.lit("same")) \
@@ -202,7 +204,9 @@ def trend_insights(scope: RequestScope) -> DataFrame:
         .when(F.col("_below"), F.lit("always_below")).otherwise(F.lit("mixed"))
     return out.select(
         "request_id", "indicator", position.alias("position_vs_peers"),
-        F.col("n_years_compared").cast("bigint"), "focus_change", "peer_change",
+        F.col("n_years_compared").cast("bigint"),
+        as_double(F.col("focus_change")).alias("focus_change"),
+        as_double(F.col("peer_change")).alias("peer_change"),
         faster.alias("progress"),
         as_double(F.col("gap_start")).alias("gap_start"),
         as_double(F.col("gap_end")).alias("gap_end"), gap_trend.alias("gap_trend"),

@@ -284,7 +284,8 @@ def focus_rank(scope: RequestScope) -> DataFrame:
 def nearest_peers(scope: RequestScope) -> DataFrame:
     """The ``top_k`` peers whose window mean is closest to the focus's."""
     g = scope.entity_grid().where(F.col("is_peer") & ~F.col("is_focus"))
-    d = F.abs(F.col("mean_exact") - F.col("focus_mean_exact"))
+    # Means carry a rounding error in their last digits; without them, equal distances tie.
+    d = F.round(F.abs(F.col("mean_exact") - F.col("focus_mean_exact")), 12)
     cand = g.withColumn("_d", d).where(F.col("_d").isNotNull())
     w = Window.partitionBy("request_id", "indicator").orderBy(F.col("_d"), F.col("entity"))
     return cand.select(

@@ -63,7 +63,7 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = "indicator"
     finally:
         if check_key:
             df.unpersist()
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def clean_facts(values: DataFrame, entities: DataFrame, indicators: DataFrame) -> DataFrame:

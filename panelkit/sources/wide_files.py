@@ -214,18 +214,21 @@ def release_revisions(files: DataFrame, lines: DataFrame, entities: DataFrame,
         F.col("c.value").alias("value"))
 
 
+DAY_MICROS = 24 * 60 * 60 * 1_000_000
+
+
 def late_files(files: DataFrame) -> DataFrame:
     """Files that arrived after a newer release of the same dataset had arrived.
 
     Newer means a later ``released_at``, or the same one and a larger file_id.
     ``newer_file_id`` is the newest file received strictly earlier; a file is
     late exactly when that file is newer than itself. The running maximum is
-    computed over arrival order with a range-partitioned prefix, so no
-    dataset's files meet in one task and no pairs of files are formed.
+    computed day by day and carried over, so no dataset's files meet in one
+    task and no pairs of files are formed.
     """
     f = delivered_files(files).withColumn("_arrival", F.unix_micros(F.col("received_at"))) \
         .withColumn("_rank", F.struct("released_at", "file_id"))
-    newest = max_before(f, ["dataset"], "_arrival", "_rank", "_newest")
+    newest = max_before(f, ["dataset"], "_arrival", "_rank", "_newest", DAY_MICROS)
     return newest.where(F.col("_newest") > F.col("_rank")).select(
         "file_id", "dataset", "released_at", "received_at",
         F.col("_newest.file_id").alias("newer_file_id"))

@@ -46,7 +46,7 @@ class KpiAnswerer:
         spark = batch.sparkSession
         reqs = batch.dropDuplicates(["request_id"])
         if _exists(spark, self.answers):
-            done = spark.read.parquet(self.answers).where(F.col("batch_id") != batch_id)
+            done = spark.read.schema("request_id bigint, batch_id bigint").parquet(self.answers).where(F.col("batch_id") != batch_id)
             reqs = reqs.join(done.select("request_id").distinct(), "request_id", "left_anti")
         reqs = materialize(reqs)
         if reqs.limit(1).count() == 0:

@@ -45,7 +45,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if _exists(spark, path):
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
 

@@ -4,10 +4,12 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from panelkit.operators import neighbours, panel, ranking
+from panelkit.operators import neighbours, panel, prefix, ranking
 from panelkit.plans import jobs, views
+from panelkit.sources import wide_files
 from tests.conftest import data_dir
 
 
@@ -172,21 +174,26 @@ def test_top_k_is_limited_before_the_shuffle(spark, name):
     assert "WindowGroupLimit" in plan
 
 
-def test_oversized_groups_rank_the_same_without_a_window(spark):
-    root = _folder("sf0.001")
-    t = jobs.load_tables(spark, root)
-    pnl = jobs._panel(t)
-    cases = [
-        (lambda h: ranking.directional_rank(pnl, t.geo_units, t.indicator_specs, hot_rows=h)),
-        (lambda h: ranking.directional_rank(pnl, t.geo_units, t.indicator_specs, observed=True,
-                                            hot_rows=h)),
-        (lambda h: ranking.dense_rank_entities(pnl, t.geo_units, hot_rows=h)),
-        (lambda h: ranking.dense_rank_entities(pnl, t.geo_units, blank_as_zero=True,
-                                               hot_rows=h)),
-        (lambda h: ranking.cagr_rank(pnl, t.geo_units, t.indicator_specs, hot_rows=h)),
-    ]
-    for build in cases:
-        by_window, by_range = build(1_000_000), build(0)
-        assert by_range.count() == by_window.count() > 0
-        assert by_range.exceptAll(by_window).count() == 0
-        assert by_window.exceptAll(by_range).count() == 0
+def test_late_files_match_a_plain_window(spark):
+    files = spark.range(200_000).select(
+        F.col("id").alias("file_id"), F.concat(F.lit("f"), "id").alias("file_name"),
+        F.concat(F.lit("d"), F.col("id") % 3).alias("dataset"),
+        F.timestamp_seconds(1_700_000_000 + F.pmod(F.xxhash64("id"), F.lit(9_000_000))).alias("released_at"),
+        F.timestamp_seconds(1_700_000_000 + F.pmod(F.xxhash64("id", F.lit(1)), F.lit(9_000_000))).alias("received_at"))
+    before = Window.partitionBy("dataset").orderBy(F.unix_micros("received_at")).rangeBetween(
+        Window.unboundedPreceding, -1)
+    rank = F.struct("released_at", "file_id")
+    expected = files.withColumn("newest", F.max(rank).over(before)).where(F.col("newest") > rank) \
+        .select("file_id", F.col("newest.file_id").alias("newer_file_id"))
+    got = wide_files.late_files(files).select("file_id", "newer_file_id")
+    assert got.count() == expected.count() > 0
+    assert got.exceptAll(expected).isEmpty()
+
+
+def test_range_ranks_match_a_plain_window(spark):
+    rows = spark.range(20_000).select(
+        (F.col("id") % 2).alias("g"), ((F.pmod(F.xxhash64("id"), F.lit(9_000)) - 4_000) / 8).cast("decimal(12,3)").alias("k"))
+    for dense in (False, True):
+        window = prefix.rank_in_groups(rows, ["g"], "k", dense=dense)
+        by_range = prefix.competition_rank(rows, ["g"], "k", dense=dense).select(*window.columns)
+        assert by_range.exceptAll(window).isEmpty() and by_range.count() == 20_000

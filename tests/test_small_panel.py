@@ -6,8 +6,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from panelkit.operators import compare, panel, ranking, reports, requests, trends
+from panelkit.operators import compare, neighbours, panel, ranking, reports, requests, trends
 from panelkit.operators.panel import DuplicateKeyError
+from panelkit.sources import sinks
 from tests.small_panel import frames, requests as request_frame
 
 
@@ -238,3 +239,37 @@ def test_exact_half_away_rounding(spark):
                                    .cast("double")).collect()]
     assert got[:5] == [12.5, -12.5, 100.5, 66.67, -66.67] and got[5] is None
     assert not any(isinstance(x, float) and math.isnan(x) for x in got if x is not None)
+
+
+def test_progress_against_peers_needs_both_ends_and_takes_negative_starts(spark):
+    v, e, i = frames(spark)
+    rows = [(1, "PL", 2013, 2024, None, None, None), (2, "MT", 2013, 2024, "GHG_PC", None, None),
+            (3, "SE", 2013, 2024, "REN_SHARE", None, None)]
+    scope = requests.RequestScope(request_frame(spark, rows), panel.panel(v, i), e, i)
+    got = {(r.request_id, r.indicator): r.progress for r in reports.trend_insights(scope).collect()}
+    assert got == {(1, "GHG_PC"): "slower", (1, "REN_SHARE"): "faster", (2, "GHG_PC"): None, (3, "REN_SHARE"): None}
+    below_zero = [("PL", 2013, "REN_SHARE", Decimal(-10)), ("PL", 2024, "REN_SHARE", Decimal(-4)),
+                  ("DE", 2013, "REN_SHARE", Decimal(10)), ("DE", 2024, "REN_SHARE", Decimal(11))]
+    v, e, i = frames(spark, values=below_zero)
+    scope = requests.RequestScope(request_frame(spark, [rows[0]]), panel.panel(v, i), e, i)
+    got = {r.indicator: r.progress for r in reports.trend_insights(scope).collect()}
+    assert got["REN_SHARE"] == "faster"
+
+
+@pytest.mark.parametrize("above, below", [("CZ", "DE"), ("DE", "CZ")])
+def test_equal_distances_go_to_the_smaller_code(spark, above, below):
+    # Means of 5 4/9 over nine years, 5 1/7 over seven and their exact middle.
+    cells = {above: [5] * 8 + [9], below: [5] * 6 + [6], "PL": [Decimal(x) for x in (5,) * 62 + (Decimal("23.5"),)]}
+    values = [(entity, 1900 + k, "GHG_PC", Decimal(x)) for entity, row in cells.items() for k, x in enumerate(row)]
+    v, e, i = frames(spark, values=values)
+    pnl = panel.panel(v, i)
+    near = neighbours.nearest_peers_all(pnl, e).where("entity = 'PL'").orderBy("position").collect()
+    assert [r.peer for r in near] == ["CZ", "DE"]
+    scope = requests.RequestScope(request_frame(spark, [(1, "PL", 1900, 2000, "GHG_PC", 2, None)]), pnl, e, i)
+    near = requests.nearest_peers(scope).orderBy("position").collect()
+    assert [r.entity for r in near] == ["CZ", "DE"]
+
+
+def test_an_empty_fact_table_can_be_stored(spark, tmp_path):
+    v, _, _ = frames(spark, values=[])
+    assert sinks.write_facts(v, str(tmp_path / "facts")).count() == 0
