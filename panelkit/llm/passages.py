@@ -27,6 +27,8 @@ from panelkit.llm.text import mix, shingles, slices, word_hashes
 #: Words in a shingle and in a paragraph. A passage of ``LENGTH`` + ``WINDOW`` words or more holds a paragraph.
 WIDTH, LENGTH, WINDOW = 5, 24, 26
 ROWS = 2
+#: A table of so many rows of a few numbers takes some 50 MB; larger ones are joined by a shuffle.
+SENT_ROWS = 500_000
 
 
 def bands_for(similarity: float, rows: int, recall: float) -> int:
@@ -94,6 +96,11 @@ def paragraph_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.join(per, "doc_id").select("text", "chosen").mapInArrow(run, "whole long, values array<long>")
 
 
+def join_small(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Join with a stored table that is sent to all tasks while it has up to ``SENT_ROWS`` short rows."""
+    return rows.join(F.broadcast(stored) if stored.count() <= SENT_ROWS else stored, key)
+
+
 def shared_passages(docs: DataFrame, scratch: Scratch, similarity: float = 0.8, recall: float = 0.95) -> DataFrame:
     """Passages that occur in more than one document, and which of them to remove.
 
@@ -109,29 +116,32 @@ def shared_passages(docs: DataFrame, scratch: Scratch, similarity: float = 0.8,
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     paragraphs = scratch.store(cut_paragraphs(docs, bands_for(similarity, ROWS, recall)))
-    # Equal paragraphs count once in the search for nearly equal ones.
-    place = F.struct("doc_id", "start")
-    classes = scratch.store(paragraphs.groupBy("whole").agg(
-        F.min(place).alias("first"), F.max("doc_id").alias("last"), F.first("bands").alias("bands")))
-    banded = classes.select("whole", F.explode("bands").alias("band"))
-    groups = banded.groupBy("band").agg(F.min("whole").alias("lead"), F.max("whole").alias("other")) \
-        .where("lead != other").select("band", "lead")
-    pairs = scratch.store(banded.join(groups, "band").where("whole != lead").select("whole", "lead").distinct())
-    wanted = pairs.select("whole").union(pairs.select("lead")).distinct()
-    sets = scratch.store(paragraph_sets(docs.dropDuplicates(["doc_id"]), wanted.join(classes, "whole").select(
+    banded = paragraphs.select("doc_id", "whole", F.explode("bands").alias("band"))
+    # Paragraphs that overlap within one document meet as well, but don't count.
+    groups = scratch.store(banded.groupBy("band").agg(
+        F.min("whole").alias("lead"), F.max("whole").alias("other"), F.min("doc_id").alias("x"),
+        F.max("doc_id").alias("y")).where("lead != other and x != y").select("band", "lead"))
+    pairs = scratch.store(join_small(banded.select("whole", "band"), groups, "band").where("whole != lead")
+                          .select("whole", "lead").distinct())
+    wanted = scratch.store(pairs.select("whole").union(pairs.select("lead")).distinct())
+    places = [F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last")]
+    places_of = lambda rows: rows.groupBy("whole").agg(*places)
+    compared = scratch.store(places_of(join_small(paragraphs.drop("bands"), wanted, "whole")))
+    classes = scratch.store(places_of(paragraphs).where("first.doc_id != last").unionByName(compared).distinct())
+    sets = scratch.store(paragraph_sets(docs.dropDuplicates(["doc_id"]), compared.select(
         "whole", "first.doc_id", "first.start")))
     both = pairs.join(sets.withColumnRenamed("values", "x"), "whole") \
         .join(sets.select(F.col("whole").alias("lead"), F.col("values").alias("y")), "lead")
     near = both.where(F.size(F.array_intersect("x", "y")) >= similarity * F.size(F.array_union("x", "y")))
     joined = connected_components(near.select(F.col("whole").alias("a"), F.col("lead").alias("b")), scratch)
 
-    placed = classes.drop("bands").join(joined.withColumnRenamed("node", "whole"), "whole", "left") \
+    placed = classes.join(joined.withColumnRenamed("node", "whole"), "whole", "left") \
         .withColumn("component", F.coalesce("component", "whole"))
     clusters = placed.groupBy("component").agg(F.min("first").alias("stays"), F.max("last").alias("last")) \
         .where("stays.doc_id != last").drop("last")
     repeated = scratch.store(placed.join(clusters, "component").select("whole", "component", "stays"))
-    marked = paragraphs.select("doc_id", "start", "whole").distinct().join(repeated, "whole").select(
-        "doc_id", "start", "component", (F.col("stays.doc_id") != F.col("doc_id")).alias("removed"))
+    marked = join_small(paragraphs.drop("bands"), repeated, "whole").select(
+        "doc_id", "start", "component", (F.col("stays.doc_id") != F.col("doc_id")).alias("removed")).distinct()
     # Paragraphs that touch or overlap form one passage.
     order = Window.partitionBy("doc_id", "removed").orderBy("start")
     fresh = F.coalesce(F.col("start") > F.lag("start").over(order) + LENGTH, F.lit(True))
