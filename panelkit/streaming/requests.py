@@ -1,8 +1,8 @@
 """Dashboard requests answered as they arrive.
 
 Request rows (shaped like ``report_requests``) land as Parquet files; each
-micro-batch is answered with the KPI card data from the current fact table
-and written to the answers table under its batch id. A replayed batch
+micro-batch opens the fact table anew, is answered with the KPI card data from
+it and written to the answers table under its batch id. A replayed batch
 overwrites its own output, the stream's checkpoint records committed
 batches, and request ids already answered are skipped, so each request id
 is answered exactly once across restarts.
@@ -11,6 +11,7 @@ is answered exactly once across restarts.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,11 +34,14 @@ REQUEST_SCHEMA = T.StructType([
 
 
 class KpiAnswerer:
-    """Answers one micro-batch of requests from a panel and its dimensions."""
+    """Answers one micro-batch of requests from the current panel and its dimensions.
 
-    def __init__(self, pnl: DataFrame, entities: DataFrame, indicators: DataFrame,
+    ``open_panel`` returns the panel as it is now; it is called in every batch.
+    """
+
+    def __init__(self, open_panel: Callable[[], DataFrame], entities: DataFrame, indicators: DataFrame,
                  answers: str):
-        self.pnl = pnl
+        self.open_panel = open_panel
         self.entities = entities
         self.indicators = indicators
         self.answers = answers
@@ -46,25 +50,25 @@ class KpiAnswerer:
         spark = batch.sparkSession
         reqs = batch.dropDuplicates(["request_id"])
         if _exists(spark, self.answers):
-            done = spark.read.schema("request_id bigint, batch_id bigint").parquet(self.answers).where(F.col("batch_id") != batch_id)
+            done = spark.read.schema("request_id bigint, batch_id bigint").parquet(self.answers) \
+                .where(F.col("batch_id") != batch_id)
             reqs = reqs.join(done.select("request_id").distinct(), "request_id", "left_anti")
         reqs = materialize(reqs)
         if reqs.limit(1).count() == 0:
             return
-        cards = kpi_summary(RequestScope(reqs, self.pnl, self.entities, self.indicators))
-        cards.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id") \
-            .parquet(self.answers)
+        cards = kpi_summary(RequestScope(reqs, self.open_panel(), self.entities, self.indicators))
+        # Written to the batch's own folder, which holds the columns even when no request was valid.
+        cards.write.mode("overwrite").parquet(os.path.join(self.answers, f"batch_id={batch_id}"))
 
 
-def start_request_stream(spark: SparkSession, landing: str, pnl: DataFrame,
+def start_request_stream(spark: SparkSession, landing: str, open_panel: Callable[[], DataFrame],
                          entities: DataFrame, indicators: DataFrame, answers: str,
                          checkpoint: str, available_now: bool = True,
                          files_per_batch: int = 1):
     """Start answering the requests landing in ``landing``; returns the query."""
     reqs = (spark.readStream.schema(REQUEST_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
-    writer = reqs.writeStream.foreachBatch(KpiAnswerer(pnl, entities, indicators, answers)) \
+    writer = reqs.writeStream.foreachBatch(KpiAnswerer(open_panel, entities, indicators, answers)) \
         .option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="10 seconds")

@@ -15,8 +15,10 @@ Why this survives restarts and late files:
   order, so an older release arriving late changes nothing it covers yet
   still fills series the newer file lacks, and a resent copy or a replayed
   batch changes nothing;
-- every batch also records its file ids, and files already applied are
-  skipped, so each file is applied once.
+- every notification is kept, and a file counts as applied only once its
+  lines were found. The lines are listed anew in each batch, so a file whose
+  lines land later than its notification is taken up by a later batch, and
+  files already applied are skipped.
 """
 
 from __future__ import annotations
@@ -29,11 +31,16 @@ from pyspark.sql import functions as F
 from panelkit.operators.compare import peer_mean
 from panelkit.sources.sinks import materialize
 from panelkit.sources.wide_files import (
-    FILE_SCHEMA, PERIODS, _explode_cells, delivered_files, quarantine_wide_lines,
+    FILE_SCHEMA, LINE_SCHEMA, PERIODS, _explode_cells, delivered_files, quarantine_wide_lines,
     serving_lines,
 )
 
 SERIES = ["indicator", "entity"]
+NOTICE_STATE = ("file_id bigint, file_name string, dataset string, released_at timestamp, "
+                "received_at timestamp, batch_id bigint")
+FACT_STATE = ("entity string, period int, indicator string, value decimal(12,3), flag string, "
+              "file_id bigint")
+MEAN_STATE = "area string, period int, indicator string, peer_mean double, n_observed bigint"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -44,23 +51,27 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The stored table with the columns of ``schema``; empty before anything is stored."""
     if _exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
+        stored = spark.read.schema(schema).parquet(path)
+        return stored.select(*spark.createDataFrame([], schema).columns)
     return spark.createDataFrame([], schema)
 
 
 class WideFileUpserter:
     """Applies micro-batches of file notifications to a state and a fact table.
 
-    ``store`` is a folder holding ``series_lines`` (the winning line per
-    series), ``facts`` (partitioned by indicator), ``applied_files`` and
-    ``quarantine``. With ``peer_means`` set, area peer means are kept too.
+    ``lines`` is the folder of the files' raw lines; the lines of one file must
+    appear there together. ``store`` is a folder holding ``series_lines`` (the
+    winning line per series), ``facts`` (partitioned by indicator),
+    ``noticed_files``, ``applied_files`` and ``quarantine``. With
+    ``peer_means`` set, area peer means are kept too.
     """
 
     LINE_STATE = ("indicator string, entity string, released_at timestamp, file_id bigint, "
                   "line_no int, cells array<string>")
 
-    def __init__(self, lines: DataFrame, entities: DataFrame, indicators: DataFrame,
+    def __init__(self, lines: str, entities: DataFrame, indicators: DataFrame,
                  store: str, periods: list[int] = PERIODS, peer_means: bool = False):
         self.lines = lines
         self.entities = entities
@@ -74,14 +85,17 @@ class WideFileUpserter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        files = delivered_files(batch)
-        applied_path = self.path("applied_files")
-        if _exists(spark, applied_path):
-            done = spark.read.parquet(applied_path).where(F.col("batch_id") != batch_id)
-            files = files.join(done.select("file_id"), "file_id", "left_anti")
-        if files.limit(1).count() == 0:
+        self._log(batch, batch_id, "noticed_files")
+        noticed = _read_or_empty(spark, self.path("noticed_files"), NOTICE_STATE)
+        applied = _read_or_empty(spark, self.path("applied_files"), "file_id bigint, batch_id bigint") \
+            .where(F.col("batch_id") != batch_id)
+        lines = spark.read.schema(LINE_SCHEMA).parquet(self.lines)
+        files = materialize(
+            delivered_files(noticed).join(applied.select("file_id"), "file_id", "left_anti")
+            .join(lines.select("file_id"), "file_id", "left_semi"))
+        if files.isEmpty():
             return
-        file_lines = self.lines.join(files.select("file_id"), "file_id", "left_semi")
+        file_lines = lines.join(files.select("file_id"), "file_id", "left_semi")
         quarantine_wide_lines(files, file_lines, self.periods).withColumn(
             "batch_id", F.lit(batch_id)).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id") \
@@ -106,25 +120,31 @@ class WideFileUpserter:
             .partitionBy("indicator").parquet(self.path("facts"))
         if self.peer_means:
             self._refresh_peer_means(spark, touched)
-        # The log is written from the micro-batch itself, not from ``files``
-        # (which reads the log), so the write never replaces what it reads.
-        batch.select("file_id").distinct().withColumn("batch_id", F.lit(batch_id)) \
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("batch_id").parquet(applied_path)
+        self._log(files.select("file_id"), batch_id, "applied_files")
+
+    def _log(self, rows: DataFrame, batch_id: int, name: str) -> None:
+        """Store ``rows`` as this batch's part of a log; a replayed batch replaces its own part."""
+        rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.path(name))
 
     def _refresh_peer_means(self, spark: SparkSession, touched: DataFrame) -> None:
         """Recompute the peer means of the touched indicators from the current facts.
 
-        A revised member value therefore replaces its old contribution.
+        A revised member value therefore replaces its old contribution. Each
+        touched indicator also gets a row without values, so that its stored
+        means are replaced even when no value is left.
         """
-        facts = spark.read.parquet(self.path("facts")).join(touched, "indicator", "left_semi")
+        facts = _read_or_empty(spark, self.path("facts"), FACT_STATE).join(touched, "indicator", "left_semi")
         means = peer_mean(facts.select("entity", "period", "indicator", "value"),
                           self.entities)
-        materialize(means).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        blank = touched.select(
+            F.lit(None).cast("string").alias("area"), F.lit(None).cast("int").alias("period"), "indicator",
+            F.lit(None).cast("double").alias("peer_mean"), F.lit(0).cast("bigint").alias("n_observed"))
+        materialize(means.unionByName(blank)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("indicator").parquet(self.path("peer_means"))
 
 
-def start_wide_file_stream(spark: SparkSession, landing: str, lines: DataFrame,
+def start_wide_file_stream(spark: SparkSession, landing: str, lines: str,
                            entities: DataFrame, indicators: DataFrame, store: str,
                            checkpoint: str, peer_means: bool = False,
                            available_now: bool = True, files_per_batch: int = 16):
@@ -132,7 +152,9 @@ def start_wide_file_stream(spark: SparkSession, landing: str, lines: DataFrame,
 
     Landing files are taken oldest first, ``files_per_batch`` per
     micro-batch; the upsert does not depend on the order of files inside or
-    across batches. With ``available_now`` the query processes every landed
+    across batches. ``lines`` is the folder where the files' raw lines land;
+    a file whose lines are not there yet waits for the next micro-batch that
+    finds them. With ``available_now`` the query processes every landed
     file and stops; otherwise it keeps watching the folder.
     """
     notes = (spark.readStream.schema(FILE_SCHEMA)
@@ -146,11 +168,10 @@ def start_wide_file_stream(spark: SparkSession, landing: str, lines: DataFrame,
 
 def stream_facts(spark: SparkSession, store: str) -> DataFrame:
     """The fact table the stream maintains."""
-    return spark.read.parquet(os.path.join(store, "facts")).select(
-        "entity", "period", "indicator", "value", "flag", "file_id")
+    return _read_or_empty(spark, os.path.join(store, "facts"), FACT_STATE)
 
 
 def stream_peer_means(spark: SparkSession, store: str) -> DataFrame:
     """The area peer means the stream maintains."""
-    return spark.read.parquet(os.path.join(store, "peer_means")).select(
-        "area", "period", "indicator", "peer_mean", "n_observed")
+    return _read_or_empty(spark, os.path.join(store, "peer_means"), MEAN_STATE).where("n_observed > 0") \
+        .select("area", "period", "indicator", "peer_mean", "n_observed")
