@@ -41,7 +41,10 @@ def register_views(spark: SparkSession, values: DataFrame, entities: DataFrame,
                    indicators: DataFrame) -> DataFrame:
     """Publish the seven analyses as session views; re-registering replaces them.
 
-    Returns one row per view: view_name, query_name.
+    Returns one row per view: view_name, query_name. A view keeps the list of
+    files its tables had; after files were added or replaced,
+    ``refresh_views`` (or ``REFRESH TABLE`` with the view's name) brings it up
+    to date.
     """
     analyses = standard_analyses(values, entities, indicators)
     for view, query in STANDARD_VIEWS:
@@ -49,6 +52,15 @@ def register_views(spark: SparkSession, values: DataFrame, entities: DataFrame,
     return spark.createDataFrame(STANDARD_VIEWS, "view_name string, query_name string")
 
 
+def refresh_views(spark: SparkSession) -> None:
+    """Let the registered views see the files their tables have now.
+
+    Only lists the files again; nothing is computed or registered anew.
+    """
+    for view, _ in STANDARD_VIEWS:
+        spark.catalog.refreshTable(view)
+
+
 def register_views_job(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     return register_views(spark, t.indicator_values, t.geo_units, t.indicator_specs)

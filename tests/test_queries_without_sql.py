@@ -143,6 +143,18 @@ def test_register_views_replaces_and_serves_rows(spark):
         assert via_sql.exceptAll(direct).count() == 0 and direct.exceptAll(via_sql).count() == 0
 
 
+def test_refreshed_views_serve_appended_facts(spark, tmp_path):
+    from tests.small_panel import VALUE_SCHEMA, frames
+    values, entities, indicators = frames(spark)
+    stored = str(tmp_path / "facts")
+    values.write.parquet(stored)
+    views.register_views(spark, spark.read.parquet(stored), entities, indicators)
+    before = {v: spark.table(v).count() for v in ("v_flat", "v_rankings", "v_yoy_change")}
+    spark.createDataFrame([("PL", 2020, "GHG_PC", None)], VALUE_SCHEMA).write.mode("append").parquet(stored)
+    views.refresh_views(spark)
+    assert {v: spark.table(v).count() for v in before} == {v: n + 1 for v, n in before.items()}
+
+
 BATCH_JOBS = ["gap_to_peer_mean", "directional_rank", "dense_rank_entities", "cagr",
               "rebase_index", "kpi_summary", "nearest_peers_all", "area_rankings",
               "load_wide_files", "late_files", "approx_rank_percentile"]
