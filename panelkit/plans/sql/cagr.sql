@@ -7,17 +7,12 @@ WITH panel AS (
     AND indicator IN (SELECT indicator FROM indicator_specs)
   GROUP BY entity, period, indicator
 ),
-obs AS (SELECT * FROM panel WHERE value IS NOT NULL),
-ends AS (
-  SELECT entity, indicator, min(period) AS first_period, max(period) AS last_period
-  FROM obs GROUP BY entity, indicator
-),
 e AS (
-  SELECT e.*, s.value AS start_value, l.value AS end_value,
-         CAST(e.last_period - e.first_period AS INTEGER) AS periods
-  FROM ends e
-  JOIN obs s ON s.entity = e.entity AND s.indicator = e.indicator AND s.period = e.first_period
-  JOIN obs l ON l.entity = e.entity AND l.indicator = e.indicator AND l.period = e.last_period
+  SELECT entity, indicator, min(period) AS first_period, max(period) AS last_period,
+         arg_min(value, period) AS start_value, arg_max(value, period) AS end_value,
+         CAST(max(period) - min(period) AS INTEGER) AS periods
+  FROM panel WHERE value IS NOT NULL
+  GROUP BY entity, indicator
 )
 SELECT entity, indicator, first_period, last_period, start_value, end_value, periods,
   CASE WHEN end_value >= 0 THEN round((pow(end_value::DOUBLE / start_value::DOUBLE,
