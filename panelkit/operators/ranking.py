@@ -98,6 +98,24 @@ def leaderboard(pnl: DataFrame, entities: DataFrame, indicators: DataFrame,
     ).where(F.col("position") <= k).withColumn("position", F.col("position").cast("int"))
 
 
+def yearly_rankings(pnl: DataFrame, entities: DataFrame, indicators: DataFrame,
+                    k: int = 3) -> DataFrame:
+    """Every member's value, dense rank and sort key of each year, and the year's ``k`` leaders.
+
+    The dense rank ascends whatever the direction; the sort key is larger for
+    better values. Missing values have neither and don't count.
+    """
+    rows = with_direction(member_rows(pnl, entities), indicators)
+    hib = F.col("higher_is_better")
+    key = F.when(hib.isNotNull(), better_key(F.col("value"), hib)).cast("decimal(12,3)")
+    ranked = rank_in_groups(rows.withColumn("sort_key", key), XS, "value", dense=True)
+    place = F.row_number().over(Window.partitionBy(*XS).orderBy(F.col("sort_key").desc_nulls_last(), "entity"))
+    leads = F.col("sort_key").isNotNull() & (F.col("_place") <= k)
+    return ranked.withColumn("_place", place).select(
+        "area", "indicator", "period", "entity", "value", F.col("rank").alias("dense_rank"), "sort_key",
+        F.when(leads, F.col("_place")).cast("int").alias("leader_position"))
+
+
 def cagr_rank(pnl: DataFrame, entities: DataFrame, indicators: DataFrame) -> DataFrame:
     """Members ranked within their area by growth rate, best first by direction."""
     rates = with_direction(

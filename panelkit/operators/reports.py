@@ -6,29 +6,26 @@ columns; rendering them as HTML is left to the report tool.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.columns import (
-    arrow, as_double, direction_status, ordinal, round_ratio, signed, signed_fixed_text,
+    arrow, as_double, direction_status, mean_of, ordinal, round_ratio, signed, signed_fixed_text,
     unscaled,
 )
-from panelkit.operators.panel import clean_label, direction_text
+from panelkit.operators.panel import clean_label, direction_text, member_rows
 from panelkit.operators.requests import (
     RI, RequestScope, _change_columns, _joined_names, focus_rank, leaders, nearest_peers,
 )
 
 
-def kpi_summary(scope: RequestScope) -> DataFrame:
-    """Values, gap, changes, good/bad status by direction and arrows."""
-    s = scope.summary().join(scope.indicators.select("indicator", "higher_is_better"),
-                             "indicator", "left")
+def kpi_columns() -> list[Column]:
+    """Values, gap, changes, status by direction and arrows, from a row of exact totals."""
     f, p = F.col("focus_mean_exact"), F.col("peer_mean_exact")
     gap = f - p
     focus_change, peer_change = _change_columns()
     hib = F.col("higher_is_better")
-    return s.select(
-        "request_id", "indicator",
+    return [
         as_double(f).alias("focus_value"), as_double(p).alias("peer_value"),
         as_double(gap).alias("gap"),
         focus_change.alias("focus_change"), peer_change.alias("peer_change"),
@@ -37,19 +34,23 @@ def kpi_summary(scope: RequestScope) -> DataFrame:
         arrow(focus_change, up_when_positive_only=False).alias("focus_arrow"),
         arrow(peer_change, up_when_positive_only=False).alias("peer_arrow"),
         arrow(gap).alias("gap_arrow"),
-    )
+    ]
+
+
+def kpi_summary(scope: RequestScope) -> DataFrame:
+    """Values, gap, changes, good/bad status by direction and arrows."""
+    s = scope.summary().join(scope.indicators.select("indicator", "higher_is_better"),
+                             "indicator", "left")
+    return s.select(*RI, *kpi_columns())
 
 
-def rank_summary(scope: RequestScope, good: int = 10, middle: int = 20) -> DataFrame:
-    """The focus's rank, peers ranked, ordinal text and colour band.
+def rank_columns(good: int = 10, middle: int = 20) -> list[Column]:
+    """Ordinal text and colour band of a ``rank`` among ``n_ranked``.
 
     When lower is better a rank up to ``good`` is good and up to ``middle``
     middle; when higher is better the outer bands swap.
     """
-    r = focus_rank(scope).join(scope.indicators.select("indicator", "higher_is_better"),
-                               "indicator", "left")
-    rank = F.col("rank")
-    hib = F.col("higher_is_better")
+    rank, hib = F.col("rank"), F.col("higher_is_better")
     low, high = F.lit("good"), F.lit("bad")
     band = (
         F.when(rank.isNull() | hib.isNull(), F.lit(None).cast("string"))
@@ -59,23 +60,63 @@ def rank_summary(scope: RequestScope, good: int = 10, middle: int = 20) -> DataF
     )
     text = F.when(rank.isNotNull(), F.concat(ordinal(rank), F.lit(" of "),
                                              F.col("n_ranked").cast("string")))
-    return r.select("request_id", "indicator", "rank", "n_ranked",
-                    text.alias("rank_text"), band.alias("band"))
+    return [text.alias("rank_text"), band.alias("band")]
 
 
-def gap_labels(scope: RequestScope) -> DataFrame:
-    """Signed, unit-labelled gap text and an above / below / level class."""
-    s = scope.summary().join(scope.indicators.select("indicator", "gap_unit"),
-                             "indicator", "left")
+def rank_summary(scope: RequestScope) -> DataFrame:
+    """The focus's rank, peers ranked, ordinal text and colour band."""
+    r = focus_rank(scope).join(scope.indicators.select("indicator", "higher_is_better"),
+                               "indicator", "left")
+    return r.select(*RI, "rank", "n_ranked", *rank_columns())
+
+
+def gap_columns() -> list[Column]:
+    """Signed gap text with its unit, and whether the focus is above or below its peers."""
     gap = F.col("focus_mean_exact") - F.col("peer_mean_exact")
-    number = signed_fixed_text(gap, 2)
     unit = F.when(F.col("gap_unit").isNotNull(), F.concat(F.lit(" "), F.col("gap_unit"))) \
         .otherwise(F.lit(""))
     cls = F.when(gap > 0, F.lit("above")).when(gap < 0, F.lit("below")).when(
         gap == 0, F.lit("level"))
-    return s.select("request_id", "indicator", as_double(gap).alias("gap"),
-                    F.when(gap.isNotNull(), F.concat(number, unit)).alias("gap_text"),
-                    cls.alias("gap_class"))
+    return [F.when(gap.isNotNull(), F.concat(signed_fixed_text(gap, 2), unit)).alias("gap_text"),
+            cls.alias("gap_class")]
+
+
+def gap_labels(scope: RequestScope) -> DataFrame:
+    """Signed, unit-labelled gap text and an above / below / level class."""
+    s = scope.summary().join(scope.indicators.select("indicator", "gap_unit"),
+                             "indicator", "left")
+    gap = F.col("focus_mean_exact") - F.col("peer_mean_exact")
+    return s.select(*RI, as_double(gap).alias("gap"), *gap_columns())
+
+
+def every_member_report_cards(pnl: DataFrame, entities: DataFrame, indicators: DataFrame,
+                              start: int = 2013, end: int = 2024) -> DataFrame:
+    """The KPI, gap and rank cards of every member and indicator, without requests.
+
+    A row holds what a request for that member, indicator and window would
+    get. Members are summed up first, so an area's window holds one row for
+    each of its members.
+    """
+    rows = member_rows(pnl, entities).where(F.col("period").between(start, end))
+    at = lambda period: F.max(F.when(F.col("period") == period, F.col("value")))
+    own = rows.groupBy("entity", "area", "indicator").agg(
+        F.sum("value").alias("focus_total"), F.count("value").alias("focus_n"),
+        at(start).alias("focus_start"), at(end).alias("focus_end"),
+    ).withColumn("focus_mean_exact", mean_of(F.col("focus_total"), F.col("focus_n")))
+    area = Window.partitionBy("area", "indicator")
+    rank = F.dense_rank().over(area.orderBy(F.col("focus_mean_exact").asc_nulls_last()))
+    known = own.select(
+        "*", F.when(F.col("focus_mean_exact").isNotNull(), rank).alias("rank"),
+        F.count("focus_mean_exact").over(area).alias("n_ranked"),
+        mean_of(F.sum("focus_total").over(area), F.sum("focus_n").over(area)).alias("peer_mean_exact"),
+        *[f("focus_" + e).over(area).alias(f"peer_{e}_{name}")
+          for e in ("start", "end") for f, name in ((F.sum, "total"), (F.count, "n"))],
+    ).join(indicators.select("indicator", "higher_is_better", "gap_unit"), "indicator", "left")
+    return known.select("entity", "area", "indicator", *kpi_columns(), *gap_columns(), "rank", "n_ranked",
+                        *rank_columns()).select(
+        "entity", "area", "indicator", "focus_value", "peer_value", "gap", "gap_text", "gap_class",
+        "gap_status", "gap_arrow", "focus_change", "peer_change", "change_status", "focus_arrow",
+        "peer_arrow", "rank", "n_ranked", "rank_text", "band")
 
 
 def caption_rule_per_indicator(indicators: DataFrame, rules: DataFrame) -> DataFrame:
@@ -218,18 +259,14 @@ def trend_insights(scope: RequestScope) -> DataFrame:
 
 def _endpoint_ranks(scope: RequestScope) -> DataFrame:
     """The focus's observed directional rank among its peers at the window's ends."""
-    peers = scope.peer_rows().where(
-        F.col("period").isin(F.col("start_period"), F.col("end_period"))
-        & F.col("value").isNotNull() & (F.col("entity") != F.col("focus")))
-    focus = scope.focus_rows().where(
+    focus = scope.cells().where(
         F.col("period").isin(F.col("start_period"), F.col("end_period"))
-        & F.col("value").isNotNull()).select(
-        *RI, "period", "start_period", "end_period", F.col("value").alias("focus_value"))
+        & F.col("focus_value").isNotNull())
     ind = scope.indicators.select("indicator", "higher_is_better").where(
         F.col("higher_is_better").isNotNull())
-    focus = focus.join(ind, "indicator")
-    peer_values = peers.select(*RI, "period", F.col("value").alias("peer_value"))
-    joined = focus.join(peer_values, [*RI, "period"], "left")
+    peers = scope.peer_rows().where(F.col("value").isNotNull())
+    joined = focus.join(ind, "indicator").join(peers, ["area", "indicator", "period"], "left") \
+        .withColumn("peer_value", F.when(F.col("entity") != F.col("focus"), F.col("value")))
     hib = F.col("higher_is_better")
     better = signed(F.col("peer_value"), hib) < signed(F.col("focus_value"), hib)
     per_period = joined.groupBy(*RI, "period", "start_period", "end_period").agg(

@@ -3,7 +3,7 @@
 A request names a focus entity, a period window, one indicator or all of
 them, and a number of peers or leaders to list. Its peers are the members of
 the focus's area. Every request is answered in bulk: requests are joined to
-their area's member rows (equi-join on area, and on indicator when the
+their area's yearly totals (equi-join on area, and on indicator when the
 request names one, with the window as a join filter), so the work grows with
 the requests and their peer groups, never with all pairs of entities.
 
@@ -19,10 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.columns import (
-    VALUE_TYPE, as_double, better_key, mean_of, round_ratio, selected_value, unscaled,
+    DIFF_TYPE, VALUE_TYPE, as_double, better_key, mean_of, round_ratio, selected_value, unscaled,
 )
 from panelkit.operators.panel import members
-from panelkit.sources.sinks import materialize
 
 REQ = ["request_id", "focus", "area", "start_period", "end_period", "top_k",
        "focus_is_member"]
@@ -54,35 +53,31 @@ def valid_requests(requests: DataFrame, entities: DataFrame, start: int = 2013,
     )
 
 
-def _in_window(reqs: DataFrame, rows: DataFrame) -> DataFrame:
-    """Panel rows of each request's area and window, tagged as peer or focus rows.
+def _in_window(reqs: DataFrame, totals: DataFrame) -> DataFrame:
+    """Yearly totals of each request's area, indicators and window.
 
-    ``rows`` are panel rows with the entity's ``area`` and ``is_peer``
-    (membership). Requests join them on area, and on indicator when the
-    request names one; the window bounds are a filter on that equi-join. The
-    focus belongs to its own area, so one join yields both the peers' rows
-    and the focus's; rows of other entities of the area are dropped.
+    Requests join on area, and on indicator when the request names one; the
+    window bounds are a filter on that equi-join.
     """
-    r = reqs.alias("r")
-    x = rows.alias("x")
+    r, x = reqs.alias("r"), totals.alias("x")
     in_window = F.col("x.period").between(F.col("r.start_period"), F.col("r.end_period"))
     same_area = F.col("r.area") == F.col("x.area")
     one = r.where(F.col("r.req_indicator").isNotNull()).join(
         x, same_area & (F.col("r.req_indicator") == F.col("x.indicator")) & in_window)
     every = r.where(F.col("r.req_indicator").isNull()).join(x, same_area & in_window)
     cols = [F.col(f"r.{c}") for c in REQ] + [
-        F.col("x.entity").alias("entity"), F.col("x.indicator").alias("indicator"),
-        F.col("x.period").alias("period"), F.col("x.value").alias("value"),
-        F.col("x.is_peer").alias("is_peer")]
-    both = one.select(*cols).unionByName(every.select(*cols))
-    is_focus = F.col("entity") == F.col("focus")
-    return both.where(F.col("is_peer") | is_focus).select(
-        "*", is_focus.alias("is_focus_row"))
+        F.col(f"x.{c}") for c in totals.columns if c != "area"]
+    return one.select(*cols).unionByName(every.select(*cols))
 
 
 @dataclass
 class RequestScope:
-    """The rows every request sees: its peers' and its focus's panel rows in its window."""
+    """What the requests' cards derive from.
+
+    Peers are summed up per area, indicator and year before requests join
+    them, so pooled figures never see single peers. Figures per peer are
+    summed once for all requests with the same area, indicator and window.
+    """
 
     requests: DataFrame
     pnl: DataFrame
@@ -91,79 +86,48 @@ class RequestScope:
 
     def __post_init__(self):
         self.valid = valid_requests(self.requests, self.entities)
-        member_flag = members(self.entities).select(
-            "entity", F.lit(True).alias("is_peer"))
-        located = self.entities.where(F.col("area").isNotNull()).select("entity", "area")
-        self.area_rows = self.pnl.join(located, "entity").join(
-            member_flag, "entity", "left").withColumn(
-            "is_peer", F.coalesce(F.col("is_peer"), F.lit(False)))
-        self._memo: dict[str, DataFrame] = {}
-
-    def _once(self, name: str, build) -> DataFrame:
-        """Build a shared frame once, so every card derived from it reuses one plan."""
-        if name not in self._memo:
-            self._memo[name] = build()
-        return self._memo[name]
-
-    def scoped_rows(self) -> DataFrame:
-        """Peer and focus rows of every request's window, computed once.
-
-        This is the one large intermediate every card derives from (requests
-        x peers x indicators x periods). It is checkpointed, so the panel,
-        the dimensions and the window joins run once however many cards
-        are built from it.
-        """
-        return self._once("scoped_rows", lambda: materialize(
-            _in_window(self.valid, self.area_rows)))
 
     def peer_rows(self) -> DataFrame:
-        return self.scoped_rows().where(F.col("is_peer")).drop("is_peer", "is_focus_row")
+        """Panel rows of the members of every area."""
+        return self.pnl.join(members(self.entities), "entity").select(
+            "area", "entity", "indicator", "period", "value")
 
     def focus_rows(self) -> DataFrame:
-        return self.scoped_rows().where(F.col("is_focus_row")).drop("is_peer", "is_focus_row")
+        """The panel rows of every request's focus in its window."""
+        r, x = self.valid.alias("r"), self.pnl.alias("x")
+        wanted = F.col("r.req_indicator").isNull() | (F.col("r.req_indicator") == F.col("x.indicator"))
+        in_window = F.col("x.period").between(F.col("r.start_period"), F.col("r.end_period"))
+        return r.join(x, (F.col("r.focus") == F.col("x.entity")) & wanted & in_window).select(
+            *[F.col(f"r.{c}") for c in REQ], "x.indicator", "x.period",
+            F.col("x.value").alias("focus_value"))
 
     def cells(self) -> DataFrame:
-        return self._once("cells", self._cells)
-
-    def summary(self) -> DataFrame:
-        return self._once("summary", lambda: materialize(self._summary()))
-
-    def entity_grid(self) -> DataFrame:
-        return self._once("entity_grid", lambda: materialize(self._entity_grid()))
-
-    def _cells(self) -> DataFrame:
         """Per request, indicator and period with a focus or peer row.
 
-        Columns: request columns, indicator, period, focus_has_row,
-        focus_value, peer_total, peer_n (non-NULL peer values), peer_rows,
-        peer_max, peer_min.
+        Columns: request columns, indicator, period, focus_value, peer_total,
+        peer_n (non-NULL peer values), peer_max, peer_min.
         """
-        tagged = self.scoped_rows()
-        peer = F.col("is_peer")
-        focus = F.col("is_focus_row")
         v = F.col("value")
-        return tagged.groupBy(*REQ, "indicator", "period").agg(
-            F.max(F.when(focus, F.lit(True))).alias("focus_has_row"),
-            F.max(F.when(focus, v)).alias("focus_value"),
-            F.sum(F.when(peer, v)).alias("peer_total"),
-            F.count(F.when(peer, v)).alias("peer_n"),
-            F.count(F.when(peer, F.lit(1))).alias("peer_rows"),
-            F.max(F.when(peer, v)).alias("peer_max"),
-            F.min(F.when(peer, v)).alias("peer_min"),
-        )
+        totals = self.peer_rows().groupBy("area", "indicator", "period").agg(
+            F.sum(v).alias("peer_total"), F.count(v).alias("peer_n"),
+            F.max(v).alias("peer_max"), F.min(v).alias("peer_min"))
+        both = _in_window(self.valid, totals).unionByName(self.focus_rows(), allowMissingColumns=True)
+        figures = ["focus_value", "peer_total", "peer_max", "peer_min"]
+        return both.groupBy(*REQ, "indicator", "period").agg(
+            *[F.max(c).alias(c) for c in figures],
+            F.coalesce(F.max("peer_n"), F.lit(0)).alias("peer_n"))
 
-    def _summary(self) -> DataFrame:
+    def summary(self) -> DataFrame:
         """One row per valid request and selected indicator, with exact totals.
 
         Window totals of the focus and the pooled peers, and their values at
         the window's start and end periods.
         """
-        c = self.cells()
         p = F.col("period")
         at_start = p == F.col("start_period")
         at_end = p == F.col("end_period")
         fv = F.col("focus_value")
-        return c.groupBy(*REQ, "indicator").agg(
+        return self.cells().groupBy(*REQ, "indicator").agg(
             F.sum(fv).alias("focus_total"),
             F.count(fv).alias("focus_n"),
             F.sum("peer_total").alias("peer_total"),
@@ -182,23 +146,27 @@ class RequestScope:
             mean_of(F.col("peer_total"), F.col("peer_n")).alias("peer_mean_exact"),
         )
 
-    def _entity_grid(self) -> DataFrame:
+    def entity_grid(self) -> DataFrame:
         """Per selected (request, indicator): every peer and the focus with its window mean.
 
         Peers without rows in the window have a NULL mean. Columns: request
         columns, indicator, entity, is_focus, is_peer, total, n, mean_exact,
         focus_total, focus_n, focus_mean_exact.
         """
+        window = ["area", "indicator", "start_period", "end_period"]
         sel = self.summary().select(*REQ, "indicator", "focus_total", "focus_n",
                                     "focus_mean_exact")
-        peers = sel.join(members(self.entities), "area").select(
-            *sel.columns, "entity", F.lit(True).alias("is_peer"))
+        windows = sel.select(*window).distinct()
+        means = windows.join(self.peer_rows(), ["area", "indicator"]).where(
+            F.col("period").between(F.col("start_period"), F.col("end_period"))
+        ).groupBy(*window, "entity").agg(F.sum("value").alias("total"), F.count("value").alias("n"))
+        listed = windows.join(members(self.entities), "area").join(means, [*window, "entity"], "left")
+        peers = sel.join(listed, window).select(
+            *sel.columns, "entity", F.lit(True).alias("is_peer"), "total", "n")
         focus = sel.where(~F.col("focus_is_member")).select(
-            *sel.columns, F.col("focus").alias("entity"), F.lit(False).alias("is_peer"))
-        grid = peers.unionByName(focus)
-        means = self.scoped_rows().groupBy("request_id", "indicator", "entity").agg(
-            F.sum("value").alias("total"), F.count("value").alias("n"))
-        return grid.join(means, ["request_id", "indicator", "entity"], "left").select(
+            *sel.columns, F.col("focus").alias("entity"), F.lit(False).alias("is_peer"),
+            F.col("focus_total").alias("total"), F.col("focus_n").alias("n"))
+        return peers.unionByName(focus).select(
             "*", (F.col("entity") == F.col("focus")).alias("is_focus"),
             mean_of(F.col("total"), F.coalesce(F.col("n"), F.lit(0))).alias("mean_exact"),
         )
@@ -339,6 +307,46 @@ def request_trend_series(scope: RequestScope) -> DataFrame:
     )
 
 
+def request_leader_gap_series(scope: RequestScope) -> DataFrame:
+    """Yearly distance between the focus and the best peer value, by the indicator's direction."""
+    c = scope.cells().join(scope.indicators.select("indicator", "higher_is_better")
+                           .where(F.col("higher_is_better").isNotNull()), "indicator")
+    leader = F.when(F.col("higher_is_better"), F.col("peer_max")).otherwise(F.col("peer_min"))
+    return c.select(
+        "request_id", "indicator", "period", F.col("focus_value").cast(VALUE_TYPE),
+        leader.cast(VALUE_TYPE).alias("leader_value"),
+        F.abs(F.col("focus_value") - leader).cast(DIFF_TYPE).alias("distance_to_leader"))
+
+
+def dashboard_parity_figures(scope: RequestScope) -> DataFrame:
+    """Changes, focus rank and peer distances with missing figures read as zero.
+
+    The dashboard's own measures do so; these rows reconcile it with the other
+    queries, which keep missing figures apart. One row per request, indicator,
+    measure and entity. A distance is NULL when neither side has values.
+    """
+    zero = lambda c: F.coalesce(F.col(c), F.lit(0))
+    percent = lambda num, den: as_double(
+        F.when(den == 0, F.lit(0).cast("decimal(38,1)")).otherwise(round_ratio(num, den, 100, 1)))
+    fs, fe = (unscaled(zero(c).cast(VALUE_TYPE)) for c in ("focus_start", "focus_end"))
+    ts, te = (unscaled(zero(c).cast("decimal(22,3)")) for c in ("peer_start_total", "peer_end_total"))
+    ns, ne = (F.greatest(zero(c), F.lit(1)).cast("decimal(20,0)") for c in ("peer_start_n", "peer_end_n"))
+    measure = lambda name, entity, value: F.struct(
+        F.lit(name).alias("measure"), entity.alias("entity"), value.cast("double").alias("value"))
+    changes = scope.summary().select(*RI, F.inline(F.array(
+        measure("focus_change", F.col("focus"), percent(fe - fs, fs)),
+        measure("peer_change", F.col("focus"), percent(te * ns - ts * ne, ts * ne)))))
+    g = scope.entity_grid().select(*RI, "focus", "entity", "is_peer", zero("mean_exact").alias("m"),
+                                   zero("focus_mean_exact").alias("fm"),
+                                   F.coalesce("mean_exact", "focus_mean_exact").isNotNull().alias("known"))
+    below = F.count_distinct(F.when(F.col("is_peer") & (F.col("m") < F.col("fm")), F.col("m")))
+    ranks = g.groupBy(*RI, "focus").agg((below + 1).alias("rank")).select(
+        *RI, F.inline(F.array(measure("focus_rank", F.col("focus"), F.col("rank")))))
+    distances = g.select(*RI, F.inline(F.array(measure(
+        "distance", F.col("entity"), F.when(F.col("known"), F.abs(F.col("m") - F.col("fm")))))))
+    return changes.unionByName(ranks).unionByName(distances)
+
+
 def request_units(scope: RequestScope) -> DataFrame:
     """The single unit of a request's selected indicators, or NULL when they differ."""
     sel = scope.summary().select("request_id", "indicator").join(

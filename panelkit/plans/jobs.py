@@ -9,6 +9,7 @@ return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelkit.operators import (
     compare, neighbours, panel, ranking, reports, requests, scorecard, trends,
@@ -153,6 +154,11 @@ def leaderboard(spark: SparkSession, root: str) -> DataFrame:
     return ranking.leaderboard(_panel(t), t.geo_units, t.indicator_specs)
 
 
+def yearly_rankings(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return ranking.yearly_rankings(_panel(t), t.geo_units, t.indicator_specs)
+
+
 def cagr_rank(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     return ranking.cagr_rank(_panel(t), t.geo_units, t.indicator_specs)
@@ -235,6 +241,14 @@ def request_trend_series(spark: SparkSession, root: str) -> DataFrame:
     return requests.request_trend_series(_scope(spark, root))
 
 
+def request_leader_gap_series(spark: SparkSession, root: str) -> DataFrame:
+    return requests.request_leader_gap_series(_scope(spark, root))
+
+
+def dashboard_parity_figures(spark: SparkSession, root: str) -> DataFrame:
+    return requests.dashboard_parity_figures(_scope(spark, root))
+
+
 def kpi_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.kpi_summary(_scope(spark, root))
 
@@ -279,14 +293,29 @@ def loaded_facts(spark: SparkSession, root: str) -> DataFrame:
                                       t.indicator_specs)
 
 
+def _store_loaded(spark: SparkSession, t, lines: DataFrame, name: str, out: str | None) -> DataFrame:
+    sinks.write_table(wide_files.quarantine_wide_lines(t.stat_files, lines),
+                      output_path(spark, f"{name}_quarantine", out), partition_by=None,
+                      check_key=None)
+    facts = wide_files.load_wide_files(t.stat_files, lines, t.geo_units, t.indicator_specs)
+    return sinks.write_facts(facts, output_path(spark, f"{name}_facts", out), replace_all=True)
+
+
 def load_wide_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load every delivered file, store the facts and the quarantine, return the facts."""
     t = load_tables(spark, root)
-    sinks.write_table(wide_files.quarantine_wide_lines(t.stat_files, t.stat_lines),
-                      output_path(spark, "quarantine", out), partition_by=None,
-                      check_key=None)
-    return sinks.write_facts(loaded_facts(spark, root), output_path(spark, "loaded_facts", out),
-                             replace_all=True)
+    return _store_loaded(spark, t, t.stat_lines, "loaded", out)
+
+
+def load_wide_folder(spark: SparkSession, root: str, folder: str, out: str | None = None) -> DataFrame:
+    """Load the delivered files that lie in ``folder``, each named by its file_id.
+
+    The manifest in ``root`` gives their datasets and release times. Stores
+    the facts and the quarantine and returns the facts.
+    """
+    lines = wide_files.read_lines(spark, folder).select(
+        wide_files.file_name(F.col("path")).try_cast("bigint").alias("file_id"), "line_no", "line")
+    return _store_loaded(spark, load_tables(spark, root), lines, "folder", out)
 
 
 def flag_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -320,6 +349,11 @@ def merge_loaded_facts(spark: SparkSession, root: str, out: str | None = None) -
     return sinks.write_facts(merged, output_path(spark, "merged_facts", out), replace_all=True)
 
 
+def merge_impact(spark: SparkSession, root: str) -> DataFrame:
+    """What the delivered files would change in the stored facts; nothing is written."""
+    return sinks.merge_impact(clean_facts(spark, root), loaded_facts(spark, root))
+
+
 def export_wide_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the clean panel as one wide file per dataset; return the lines written."""
     t = load_tables(spark, root)
@@ -350,6 +384,11 @@ def every_member_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return scorecard.every_member_scorecard(_panel(t), t.geo_units, t.indicator_specs)
 
 
+def every_member_report_cards(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return reports.every_member_report_cards(_panel(t), t.geo_units, t.indicator_specs)
+
+
 def gap_trend(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     return compare.gap_trend(_panel(t), t.geo_units, t.indicator_specs)

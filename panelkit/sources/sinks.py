@@ -92,16 +92,32 @@ def combine_indicators(*facts: DataFrame) -> DataFrame:
 
 
 def merge_facts(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Upsert ``new`` into ``old`` key by key.
+    """Upsert ``new`` into ``old`` key by key; each has one row per key.
 
     Every new row, marked ``source = 'file'``, plus every old row whose key
     has no new row, marked ``source = 'table'``. Merging the same rows again
     changes nothing.
     """
-    fresh = new.select(*FACT_COLUMNS, F.lit("file").alias("source"))
-    kept = old.select(*FACT_COLUMNS).join(new.select(*KEY), KEY, "left_anti") \
-        .withColumn("source", F.lit("table"))
-    return fresh.unionByName(kept)
+    both = new.select(*FACT_COLUMNS, F.lit("file").alias("source")).unionByName(
+        old.select(*FACT_COLUMNS, F.lit("table").alias("source")))
+    return both.groupBy(*KEY).agg(F.max_by("value", F.col("source") == "file").alias("value"),
+                                  F.min("source").alias("source")).select(*FACT_COLUMNS, "source")
+
+
+def merge_impact(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What merging ``new`` into ``old`` would change, as counts of keys per indicator and year."""
+    side = lambda df, name: df.select(*KEY, F.col("value").alias(name), F.lit(True).alias(f"in_{name}"))
+    both = side(old, "old").unionByName(side(new, "new"), allowMissingColumns=True).groupBy(*KEY).agg(
+        *[F.max(c).alias(c) for c in ("old", "new", "in_old", "in_new")])
+    o, n = F.col("old"), F.col("new")
+    paired = F.col("in_old") & F.col("in_new")
+    count = lambda kind, name: F.count(F.when(kind, 1)).alias(name)
+    return both.groupBy("indicator", "period").agg(
+        count(paired & o.eqNullSafe(n), "n_same"), count(paired & (o != n), "n_changed"),
+        count(paired & o.isNull() & n.isNotNull(), "n_filled"),
+        count(paired & o.isNotNull() & n.isNull(), "n_emptied"),
+        count(F.col("in_old").isNull(), "n_new"), count(F.col("in_new").isNull(), "n_kept"),
+        F.max(F.when(paired & (o != n), F.abs(o - n))).cast("decimal(13,3)").alias("largest_change"))
 
 
 def wide_lines(facts: DataFrame, indicators: DataFrame, periods: list[int]) -> DataFrame:

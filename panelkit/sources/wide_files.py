@@ -15,7 +15,7 @@ number of files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,43 +44,34 @@ def delivered_files(files: DataFrame) -> DataFrame:
                         "received_at").dropDuplicates(["file_id"])
 
 
-def header_lines(files: DataFrame, lines: DataFrame,
-                 periods: list[int] = PERIODS) -> DataFrame:
-    """Line 0 of every delivered file with ``accepted`` telling whether it passes."""
-    heads = lines.where(F.col("line_no") == 0).join(
-        delivered_files(files).select("file_id"), "file_id", "left_semi")
-    return heads.select("file_id", "line", header_ok(F.col("line"), periods).alias("accepted"))
-
-
 def accepted_files(files: DataFrame, lines: DataFrame,
                    periods: list[int] = PERIODS) -> DataFrame:
     """Delivered files whose header names exactly ``periods``, in order."""
-    ok = header_lines(files, lines, periods).where(F.col("accepted")).select("file_id")
+    ok = lines.where((F.col("line_no") == 0) & header_ok(F.col("line"), periods)).select("file_id")
     return delivered_files(files).join(ok, "file_id", "left_semi")
 
 
-def data_lines(files: DataFrame, lines: DataFrame, periods: list[int] = PERIODS) -> DataFrame:
-    """Lines 1 and later of accepted files, CR removed; empty and '#' lines skipped.
+def _split_line(body: DataFrame, periods: list[int]) -> DataFrame:
+    """Add ``text`` (CR removed), ``fields`` (split at tabs), ``key_parts`` and ``good``.
 
-    Adds ``fields`` (the line split at tabs), ``key_parts`` (its first field
-    split at commas) and ``good`` (the expected field and key-part counts).
+    A good line has the expected numbers of fields and key parts.
     """
-    acc = accepted_files(files, lines, periods).select("file_id", "dataset", "released_at")
-    body = lines.where(F.col("line_no") >= 1).join(acc, "file_id")
-    text = strip_trailing_cr(F.col("line"))
-    body = body.select("file_id", "dataset", "released_at", "line_no",
-                       text.alias("text")).where(
-        (F.col("text") != "") & ~F.col("text").startswith("#"))
-    fields = F.split(F.col("text"), "\t", -1)
-    body = body.withColumn("fields", fields).withColumn(
-        "key_parts", F.split(F.element_at(F.col("fields"), 1), ",", -1))
-    good = (F.size("fields") == len(periods) + 1) & (F.size("key_parts") == 4)
-    return body.withColumn("good", good)
+    split = body.withColumn("text", strip_trailing_cr(F.col("line"))) \
+        .withColumn("fields", F.split("text", "\t", -1)) \
+        .withColumn("key_parts", F.split(F.element_at("fields", 1), ",", -1))
+    return split.withColumn(
+        "good", (F.size("fields") == len(periods) + 1) & (F.size("key_parts") == 4))
+
+
+def _has_data(text: str = "text"):
+    return (F.col(text) != "") & ~F.col(text).startswith("#")
 
 
 def good_lines(files: DataFrame, lines: DataFrame, periods: list[int] = PERIODS) -> DataFrame:
     """Good data lines with their key fields: breakdown, unit_code, geo and the raw cells."""
-    d = data_lines(files, lines, periods).where(F.col("good"))
+    acc = accepted_files(files, lines, periods).select("file_id", "dataset", "released_at")
+    body = lines.where(F.col("line_no") >= 1).join(acc, "file_id")
+    d = _split_line(body, periods).where(_has_data() & F.col("good"))
     kp = F.col("key_parts")
     return d.select(
         "file_id", "dataset", "released_at", "line_no",
@@ -113,19 +104,20 @@ def unpivot_wide_lines(files: DataFrame, lines: DataFrame,
 def quarantine_wide_lines(files: DataFrame, lines: DataFrame,
                           periods: list[int] = PERIODS) -> DataFrame:
     """Every rejected header, malformed data line and unreadable cell, with its reason."""
-    heads = header_lines(files, lines, periods).where(~F.col("accepted")).select(
-        "file_id", F.lit(0).alias("line_no"), F.lit(None).cast("int").alias("period"),
-        F.lit("header").alias("reason"), strip_trailing_cr(F.col("line")).alias("raw"))
-    d = data_lines(files, lines, periods)
-    bad_lines = d.where(~F.col("good")).select(
-        "file_id", "line_no", F.lit(None).cast("int").alias("period"),
-        F.lit("line").alias("reason"), F.col("text").alias("raw"))
-    good = d.where(F.col("good")).select(
-        "file_id", "line_no", F.slice(F.col("fields"), 2, len(periods)).alias("cells"))
-    bad_cells = _explode_cells(good, periods).where(F.col("parsed.status") == "bad").select(
-        "file_id", "line_no", "period", F.lit("cell").alias("reason"),
-        trim_cell(F.col("_cell")).alias("raw"))
-    return heads.unionByName(bad_lines).unionByName(bad_cells)
+    heads = lines.where(F.col("line_no") == 0).groupBy("file_id").agg(
+        F.bool_or(header_ok(F.col("line"), periods)).alias("accepted"))
+    known = heads.join(files.select("file_id"), "file_id", "left_semi")
+    body = _split_line(lines.join(known, "file_id"), periods)
+    problem = lambda reason, raw, period=F.lit(None): F.struct(
+        period.cast("int").alias("period"), F.lit(reason).alias("reason"), raw.alias("raw"))
+    cells = F.transform(F.slice("fields", 2, len(periods)), lambda c, i: problem(
+        "cell", trim_cell(c), F.when(parse_cell(c)["status"] == "bad", i + periods[0])))
+    is_head = F.col("line_no") == 0
+    found = F.when(is_head & ~header_ok(F.col("line"), periods), F.array(problem("header", F.col("text")))) \
+        .when(is_head | ~F.col("accepted") | ~_has_data(), None) \
+        .when(~F.col("good"), F.array(problem("line", F.col("text")))) \
+        .otherwise(F.filter(cells, lambda c: c["period"].isNotNull()))
+    return body.select("file_id", "line_no", F.inline(found))
 
 
 def serving_lines(files: DataFrame, lines: DataFrame, entities: DataFrame,
@@ -234,27 +226,45 @@ def late_files(files: DataFrame) -> DataFrame:
         F.col("_newest.file_id").alias("newer_file_id"))
 
 
-def read_wide_files(spark, paths, dataset_from_folder: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Wide tab-separated files on disk as (files, lines) frames for the load.
+def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The numbered lines of text files: path, modified, line_no (from 0) and line.
+
+    Lines end at line feeds only. Large files are read in splits by many
+    tasks: lines are numbered within their split, and a table with one row per
+    split tells how many lines of the file come before it. An empty file has
+    no lines.
+    """
+    raw = spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("value").alias("line"), F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("modified"),
+        F.col("_metadata.file_block_start").alias("split"))
+    sizes = raw.groupBy("path", "split").agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("path", "split", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    order = Window.partitionBy("path", "split").orderBy("_order")
+    numbered = raw.withColumn("_order", F.monotonically_increasing_id()) \
+        .withColumn("_place", F.row_number().over(order) - 1)
+    return numbered.join(starts, ["path", "split"]).select(
+        "path", "modified", (F.col("start") + F.col("_place")).cast("int").alias("line_no"), "line")
+
+
+def file_name(path: Column) -> Column:
+    return F.regexp_extract(path, r"([^/]+)$", 1)
+
+
+def read_wide_files(spark: SparkSession, paths: str | list[str],
+                    dataset_from_folder: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Wide tab-separated files without a manifest as (files, lines) frames for the load.
 
     Each file becomes one delivery: file_id is a hash of its path, released_at
     and received_at its modification time, dataset the ``dataset=`` folder it
-    sits in (or the file name without extension). Line numbers need the
-    file's own order, so each file is read whole by one task and split into
-    numbered lines; files are read in parallel.
+    sits in (or the file name without extension).
     """
-    raw = spark.read.text(paths, wholetext=True).select(
-        F.col("value"), F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_modification_time").alias("mtime"))
+    raw = read_lines(spark, paths).withColumn("file_id", F.xxhash64("path"))
     folder = F.regexp_extract(F.col("path"), r"dataset=([^/]+)/", 1)
     stem = F.regexp_extract(F.col("path"), r"([^/]+?)(\.[^./]*)?$", 1)
     dataset = F.when(F.lit(dataset_from_folder) & (folder != ""), folder).otherwise(stem)
-    with_id = raw.select("*", F.xxhash64("path").alias("file_id"), dataset.alias("dataset"))
-    file_rows = with_id.select(
-        "file_id", F.regexp_extract(F.col("path"), r"([^/]+)$", 1).alias("file_name"),
-        "dataset", F.col("mtime").alias("released_at"), F.col("mtime").alias("received_at"))
-    text = F.regexp_replace(F.col("value"), r"\n$", "")
-    line_rows = with_id.select(
-        "file_id", F.posexplode(F.split(text, "\n", -1)).alias("line_no", "line")
-    ).select("file_id", F.col("line_no").cast("int"), "line")
-    return file_rows, line_rows
+    file_rows = raw.where("line_no = 0").select(
+        "file_id", file_name(F.col("path")).alias("file_name"), dataset.alias("dataset"),
+        F.col("modified").alias("released_at"), F.col("modified").alias("received_at"))
+    return file_rows, raw.select("file_id", "line_no", "line")

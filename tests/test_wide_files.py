@@ -159,3 +159,17 @@ def test_write_facts_replaces_only_given_indicators(spark):
         "GHG_PC": Decimal("11.000"), "REN_SHARE": Decimal("10.000")}
     sinks.write_facts(changed, path)
     assert spark.read.parquet(path).count() == facts.count()
+
+
+def test_lines_of_files_read_in_splits_keep_their_numbers(spark, tmp_path):
+    texts = {"long": [f"line {n}" for n in range(400)], "short": ["a\r", "", "b"], "empty": []}
+    for name, lines in texts.items():
+        (tmp_path / name).write_text("".join(f"{x}\n" for x in lines), newline="")
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        rows = wide_files.read_lines(spark, str(tmp_path)).select(
+            wide_files.file_name(F.col("path")).alias("name"), "line_no", "line").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert sorted(map(tuple, rows)) == sorted((k, n, x) for k, v in texts.items() for n, x in enumerate(v))
