@@ -10,68 +10,106 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Known sentences of licence texts and notices, normalised: lower case, runs of other characters as one space.
+#: Names that notices of one line give a licence, normalised, without "license" at the end.
+NAMES = {
+    "MIT": ("mit", "expat"),
+    "ISC": ("isc",),
+    "Apache-2.0": ("apache license version 2 0", "apache license 2 0", "apache license v2 0", "apache 2 0", "apache 2",
+                   "apache license version 2 0 the"),
+    "GPL-3.0-only": ("gnu general public license version 3", "gnu general public license v3", "gnu gpl version 3",
+                     "gnu general public license v3 0", "gnu general public license version 3 0", "gnu gpl v3",
+                     "gnu gplv3", "gpl version 3", "gpl v3", "gplv3", "gpl 3 0"),
+    "GPL-2.0-only": ("gnu general public license version 2", "gnu general public license v2", "gnu gpl version 2",
+                     "gnu general public license v2 0", "gnu general public license version 2 0", "gnu gpl v2",
+                     "gnu gplv2", "gpl version 2", "gpl v2", "gplv2", "gpl 2 0"),
+    "BSD-3-Clause": ("bsd 3 clause", "3 clause bsd", "new bsd", "modified bsd"),
+    "BSD-2-Clause": ("bsd 2 clause", "2 clause bsd", "simplified bsd"),
+    "MPL-2.0": ("mozilla public license version 2 0", "mozilla public license 2 0", "mozilla public license v2 0", "mpl 2 0"),
+    "CC-BY-4.0": ("cc by 4 0", "creative commons attribution 4 0", "creative commons attribution 4 0 international"),
+    "CC-BY-SA-4.0": ("cc by sa 4 0", "creative commons attribution sharealike 4 0",
+                     "creative commons attribution sharealike 4 0 international"),
+    "CC-BY-NC-4.0": ("cc by nc 4 0", "creative commons attribution noncommercial 4 0",
+                     "creative commons attribution noncommercial 4 0 international"),
+    "Unlicense": ("unlicense",),
+}
+NAMES |= {f"GPL-{v}.0-or-later": tuple(f"{n} {later}" for n in NAMES[f"GPL-{v}.0-only"] for later in (
+    "or later", "or any later version", "or at your option any later version")) for v in (2, 3)}
+
+#: What a notice of one line says around the licence's name, and the form that it is looked up in.
+WORDING = (r"^(?:copyright (?:.* )?)?(?:(?:this|the|all|our) (?:[^ ]+ ){1,6}?(?:is|are) )?(?<!not )"
+           r"(?:licensed|released|distributed|available|published|provided) under (?:the terms of )?(?:the |an? )?"
+           r"(.+?)(?: license)?(?: (?:see|please see|refer to) .*)?$")
+NAMED = "licensed under "
+
+
+def named(license_id: str) -> str:
+    """Identifier of the sentences that name a licence."""
+    return license_id.lower().replace("-", "_").replace(".", "_") + "_named"
+
+
+#: Known sentences of licence texts, as ``sentences`` cuts and ``normalized`` writes them.
 SENTENCES = {
-    "mit_named": "released under the mit license",
-    "mit_licensed": "licensed under the mit license",
     "mit_title": "mit license",
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions",
     "mit_notice": "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
     "mit_warranty": "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement",
     "isc_grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
-    "apache_named": "licensed under the apache license version 2 0",
-    "apache_grant": "licensed under the apache license version 2 0 the license",
     "apache_use": "you may not use this file except in compliance with the license",
-    "apache_copy": "you may obtain a copy of the license at http www apache org licenses license 2 0",
-    "gpl3_named": "this work is licensed under the gnu general public license version 3",
-    "gpl2_named": "this work is licensed under the gnu general public license version 2",
-    "gpl3_grant": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
-    "gpl2_grant": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
-    "gpl_hope": "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose",
+    "apache_copy": "you may obtain a copy of the license at",
+    "apache_place": "apache org licenses license 2 0",
+    "apache_copy_place": "you may obtain a copy of the license at apache org licenses license 2 0",
+    "gpl_terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
+    "gpl3_version": "either version 3 of the license or at your option any later version",
+    "gpl2_version": "either version 2 of the license or at your option any later version",
+    "gpl3_grant": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "gpl2_grant": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
+    "gpl_hope": "this program is distributed in the hope that it will be useful but without any warranty",
+    "gpl_implied": "without even the implied warranty of merchantability or fitness for a particular purpose",
     "bsd_grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "bsd_source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "bsd_binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
     "bsd_names": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
-    "mpl_grant": "this source code form is subject to the terms of the mozilla public license v 2 0",
-    "cc_by": "licensed under cc by 4 0",
-    "cc_by_sa": "licensed under cc by sa 4 0",
-    "cc_by_nc": "licensed under cc by nc 4 0",
-    "cc_by_work": "this work is licensed under a creative commons attribution 4 0 international license",
-    "cc_by_sa_work": "this work is licensed under a creative commons attribution sharealike 4 0 international license",
+    "mpl_grant": "this source code form is subject to the terms of the mozilla public license v",
+    "mpl_copy": "if a copy of the mpl was not distributed with this file you can obtain one at mozilla org mpl 2 0",
     "unlicense": "this is free and unencumbered software released into the public domain",
 }
 
 #: Licence, and the sentences that make it up in this order. Of rules that match, the longest counts first.
 RULES = (
-    ("MIT", ("mit_grant", "mit_notice", "mit_warranty")),
-    ("MIT", ("mit_named",)), ("MIT", ("mit_licensed",)), ("MIT", ("mit_title",)),
+    ("MIT", ("mit_grant", "mit_notice", "mit_warranty")), ("MIT", ("mit_title",)),
     ("ISC", ("isc_grant",)),
-    ("Apache-2.0", ("apache_grant", "apache_use", "apache_copy")), ("Apache-2.0", ("apache_named",)),
-    ("GPL-3.0-or-later", ("gpl3_grant", "gpl_hope")), ("GPL-3.0-only", ("gpl3_named",)),
-    ("GPL-2.0-or-later", ("gpl2_grant", "gpl_hope")), ("GPL-2.0-only", ("gpl2_named",)),
+    ("Apache-2.0", (named("Apache-2.0"), "apache_use", "apache_copy", "apache_place")),
+    ("Apache-2.0", (named("Apache-2.0"), "apache_use", "apache_copy_place")),
+    *((f"GPL-{v}.0-or-later", (*grant, *hope)) for v in (3, 2)
+      for grant in ((f"gpl{v}_grant",), ("gpl_terms", f"gpl{v}_version"))
+      for hope in (("gpl_hope", "gpl_implied"), ())),
     ("BSD-3-Clause", ("bsd_grant", "bsd_source", "bsd_binary", "bsd_names")),
     ("BSD-2-Clause", ("bsd_grant", "bsd_source", "bsd_binary")),
-    ("MPL-2.0", ("mpl_grant",)),
-    ("CC-BY-4.0", ("cc_by",)), ("CC-BY-4.0", ("cc_by_work",)),
-    ("CC-BY-SA-4.0", ("cc_by_sa",)), ("CC-BY-SA-4.0", ("cc_by_sa_work",)), ("CC-BY-NC-4.0", ("cc_by_nc",)),
+    ("MPL-2.0", ("mpl_grant", "mpl_copy")),
     ("Unlicense", ("unlicense",)),
+    *((k, (named(k),)) for k in NAMES),
 )
 
 #: Every known sentence has one of these words; texts without any are not split up.
-ANCHORS = r"(?i)licen[sc]e|warranty|copyright|redistribution|free software|permission"
+ANCHORS = (r"(?i)licen[sc]e|warranty|copyright|redistribution|free software|permission|public domain"
+           r"|(?:released|distributed|available|published|provided)\s+under\s")
 
 
 def normalized(sentence: Column) -> Column:
-    """Lower case, with every run of characters other than letters and digits as one space."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    """Lower case, with every run of characters other than letters and digits as one space.
+
+    The start of a web address is left out, and "licence" is spelt "license".
+    """
+    plain = F.regexp_replace(F.lower(sentence), r"https?://(?:www\.)?", "")
+    return F.replace(F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " ")), F.lit("licence"), F.lit("license"))
 
 
 def sentences(text: Column) -> Column:
     """Sentences of a text: cut after ``.``, ``;``, ``:``, ``!`` or ``?`` before white space, and at blank lines.
 
-    A line break alone doesn't end a sentence, unless the line ends with one of those marks.
+    A line of comment marks alone is blank, as notices often stand in comments. A line break alone doesn't end a sentence, unless the line ends with one of those marks.
     """
-    return F.split(text, r"(?<=[.;:!?])\s+|\n\s*\n")
+    return F.split(text, r"(?<=[.;:!?])\s+|\n\s*(?:(?:[#*;%]+|//+|--+)[ \t]*)?\n")
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
@@ -87,13 +125,15 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     same doc_id and text count as one.
     """
     spark = docs.sparkSession
-    known = spark.createDataFrame([(s, k) for k, s in SENTENCES.items()], "sentence string, name string")
+    names = [(NAMED + n, named(k)) for k, all_names in NAMES.items() for n in all_names]
+    known = spark.createDataFrame([(s, k) for k, s in SENTENCES.items()] + names, "sentence string, name string")
     found = docs.where(F.col("text").rlike(ANCHORS)).select(
         "doc_id", F.posexplode(sentences(F.col("text"))).alias("position", "sentence"))
     # The known sentences are a fixed table of this module, so broadcasting them is safe at any size.
-    named = found.select("doc_id", "position", normalized(F.col("sentence")).alias("sentence")) \
+    plain = F.regexp_replace(normalized(F.col("sentence")), WORDING, NAMED + "$1")
+    recognised = found.select("doc_id", "position", plain.alias("sentence")) \
         .join(F.broadcast(known), "sentence").distinct()
-    per = named.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("position", "name"))).alias("found"))
+    per = recognised.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("position", "name"))).alias("found"))
     per = per.withColumn("names", F.transform("found", lambda x: x["name"]))
 
     def matches(license_id: str, wanted: tuple[str, ...]) -> Column:

@@ -68,6 +68,92 @@ def test_licences_follow_from_sentences_in_order(spark):
     assert got == [(0, "MIT", 1), (1, "", 2), (5, "BSD-2-Clause", 3), (6, "Apache-2.0", 1), (6, "CC-BY-4.0", 1)]
 
 
+#: Notices as their licences word them, line breaks included.
+GPL = """This program is free software{0} you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation{1} either version {2} of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+NOTICES = [
+    ("MIT", 3, """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."""),
+    ("ISC", 1, """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""),
+    ("Apache-2.0", 4, """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."""),
+    ("GPL-3.0-or-later", 3, GPL.format(":", ",", 3)), ("GPL-3.0-or-later", 4, GPL.format(";", ";", 3)),
+    ("GPL-2.0-or-later", 4, GPL.format(";", ";", 2)), ("GPL-2.0-or-later", 3, GPL.format(":", ",", 2)),
+    ("BSD-2-Clause", 3, BSD),
+    ("BSD-3-Clause", 4, BSD + """
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""),
+    ("MPL-2.0", 2, """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    ("Unlicense", 1, "This is free and unencumbered software released into the public domain."),
+]
+
+
+@pytest.mark.parametrize("mark", ["", "# ", " * ", "// "])
+def test_original_notices_are_recognised(spark, mark):
+    texts = ["\n".join((mark + line).rstrip() for line in f"Copyright 2020 A. Nyone\n\n{t}\n\nCode.".split("\n"))
+             for _, _, t in NOTICES]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sorted((r.doc_id, r.license, len(r.sentences)) for r in licenses.find_licenses(docs).collect())
+    assert got == [(i, k, n) for i, (k, n, _) in enumerate(NOTICES)]
+    assert {k for k, s in licenses.RULES if not s[0].endswith(("_named", "_title"))} <= {k for k, _, _ in NOTICES}
+
+
+def test_one_line_notices_are_recognised_in_common_wordings(spark):
+    lines = {
+        "This project is licensed under the MIT License.": "MIT",
+        "This project is licensed under the MIT License - see the [LICENSE.md](LICENSE.md) file for details": "MIT",
+        "Copyright (c) 2020 A Nyone\nReleased under the terms of the MIT licence": "MIT", "MIT License": "MIT",
+        "All code in this repository is available under the Apache 2.0 license.": "Apache-2.0",
+        "The library is distributed under the GNU GPL v3 or later.": "GPL-3.0-or-later",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0-only",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "Licensed under CC BY-NC 4.0": "CC-BY-NC-4.0", "Released under the BSD 3-Clause License": "BSD-3-Clause",
+        "This project is not licensed under the MIT License.": None, "Licensed under the license of its owner.": None}
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    got = {r.doc_id: r.license for r in licenses.find_licenses(docs).collect()}
+    assert got == {i: k for i, k in enumerate(lines.values()) if k}
+
+
 def test_quality_counts_match_brute_force(spark):
     rng = random.Random(6)
     rows = [" ".join(rng.choices(["aa", "b#", "c|c", "dé", "e\n", "\n"], k=rng.randrange(60))) for _ in range(150)]
