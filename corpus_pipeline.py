@@ -21,9 +21,13 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def fresh_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines that repeat across the documents, and count the characters again."""
+    """Cut lines that repeat across the documents, and count the characters again.
+
+    Documents of which no line is left only repeat others and are dropped.
+    """
     carried = tuple(c for c in docs.columns if c not in ("doc_id", "text"))
-    cut = repeated_lines.drop_repeated_lines(docs, Scratch(spark), carry=carried)
+    cut = repeated_lines.drop_repeated_lines(docs, Scratch(spark), carry=carried) \
+        .where("n_removed = 0 or n_removed < n_lines")
     chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cut.select(*[chars.alias(c) if c == "n_chars" else c for c in docs.columns])
 

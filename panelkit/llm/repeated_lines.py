@@ -95,17 +95,15 @@ def near_lines(docs: DataFrame, classes: DataFrame, max_edits: int, least_chars:
 
 
 def drop_repeated_lines(docs: DataFrame, scratch: Scratch, max_edits: int = 1, least_chars: int = 20,
-                        most_copies: int = 6, most_removed: float = 0.5,
-                        carry: tuple[str, ...] = ()) -> DataFrame:
+                        most_copies: int = 6, carry: tuple[str, ...] = ()) -> DataFrame:
     """Take lines out of documents that repeat elsewhere, and keep the first of each.
 
     Lines of ``least_chars`` characters or more count as the same when at most
     ``max_edits`` characters differ, directly or through lines in between;
     shorter ones when they are equal. White space around a line doesn't count.
     Lines with more than ``most_copies`` copies are removed from all places but
-    the first, by doc_id and line number. A document that would lose more than
-    ``most_removed`` of its lines' characters is a copy of others as a whole
-    and stays as it is, for a join of whole documents to decide.
+    the first, by doc_id and line number, whatever their share of a document.
+    One left without lines has an empty text.
 
     Returns doc_id, ``text`` without the removed lines, ``n_lines`` (those with
     a character other than white space) and ``n_removed``, one row per row of
@@ -138,10 +136,10 @@ def drop_repeated_lines(docs: DataFrame, scratch: Scratch, max_edits: int = 1, l
         "carried", "doc_id", "text", F.split(F.coalesce("text", F.lit("")), "\n").alias("lines"), "repeated")
     cut = cut.withColumn("rest", F.when(F.col("repeated").isNotNull(), F.filter(
         "lines", lambda x, i: ~F.array_contains("repeated", i))))
-    drops = F.coalesce(F.length(F.array_join("rest", "")) >= (1 - most_removed) * F.length(F.array_join("lines", "")),
-                       F.lit(False))
+    filled = lambda c: F.size(F.filter(c, lambda x: x.rlike(r"[^ \t\r\f\x0B]")))
     return cut.select(
         *[F.col(f"carried.`{c}`") for c in carry], "doc_id",
-        F.when(drops, F.array_join("rest", "\n")).otherwise(F.col("text")).alias("text"),
-        F.size(F.filter("lines", lambda x: x.rlike(r"[^ \t\r\f\x0B]"))).alias("n_lines"),
-        F.when(drops, F.size("lines") - F.size("rest")).otherwise(0).alias("n_removed"))
+        F.when(F.col("rest").isNull(), F.col("text")).when(filled("rest") == 0, "")
+        .otherwise(F.array_join("rest", "\n")).alias("text"),
+        filled("lines").alias("n_lines"),
+        F.coalesce(F.size("lines") - F.size("rest"), F.lit(0)).alias("n_removed"))

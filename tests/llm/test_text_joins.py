@@ -109,20 +109,20 @@ def test_repeated_lines_match_all_pairs(spark, edits):
     linked = [(i, j) for i, x in enumerate(lines) for j, y in enumerate(lines[:i])
               if x == y or min(len(x), len(y)) >= 20 and distance(x, y) <= edits]
     expected = [i != c for i, c in enumerate(components(len(lines), linked))]
-    got = repeated_lines.drop_repeated_lines(frame(spark, lines), Scratch(spark), max_edits=edits, most_copies=1,
-                                             most_removed=1.0).collect()
+    got = repeated_lines.drop_repeated_lines(frame(spark, lines), Scratch(spark), max_edits=edits, most_copies=1).collect()
     assert [r.n_removed == 1 for r in sorted(got)] == expected
 
 
-def test_frequent_lines_go_and_whole_copies_stay(spark):
+def test_frequent_lines_go_whatever_their_share(spark):
     notice = "This notice stands on every page of the site."
     own = [f"Page {i} says something of its own, {i * 7919} times over, at some length." for i in range(9)]
-    texts = [f"{notice}\n\n{line}" for line in own] + [notice, None, "", "\n"]
+    texts = [f"{notice}\n\n{line}" for line in own] + [f"\n{notice}\n", f"{notice}\nShort.", None, "", "\n"]
     got = sorted(repeated_lines.drop_repeated_lines(frame(spark, texts), Scratch(spark), carry=("component",)).collect(),
                  key=lambda r: r.doc_id)
     assert got[0].text == texts[0] and got[1].text == f"\n{own[1]}"
-    assert [r.text for r in got[9:]] == texts[9:]
-    assert [r.n_lines for r in got] == [2] * 9 + [1, 0, 0, 0] and got[0].component == "clash"
+    assert [r.text for r in got[9:]] == ["", "Short.", *texts[11:]]
+    assert [r.n_removed for r in got] == [0] + [1] * 10 + [0] * 3
+    assert [r.n_lines for r in got] == [2] * 9 + [1, 2, 0, 0, 0] and got[0].component == "clash"
 
 
 def test_leaks_are_found_when_parts_were_moved(spark):
