@@ -98,27 +98,21 @@ def with_ratios(measured: DataFrame) -> DataFrame:
         "base_failed": (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))})
 
 
-def thresholds(rated: DataFrame, rules: tuple[Rule, ...] = RULES, least_rows: int = 200,
-               sketch_size: int = 1024) -> DataFrame:
+def thresholds(rated: DataFrame, rules: tuple[Rule, ...] = RULES, sketch_size: int = 1024) -> DataFrame:
     """Lower and upper bound of every rule per language and source.
 
     One quantile sketch per language, source and measure covers all documents
-    that pass the base rules. Sketches merge: a source with fewer than
-    ``least_rows`` of them takes the bounds of its whole language.
+    that pass the base rules. A source of any size is judged by its own usual
+    text, so what it keeps doesn't change when more of the same arrives.
     """
-    small = rated.where(~F.col("base_failed")).groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("n"),
+    spread = rated.where(~F.col("base_failed")).groupBy("lang", "source").agg(
         *[F.kll_sketch_agg_double(r.measure, F.lit(sketch_size)).alias(r.measure) for r in rules])
-    wide = small.groupBy("lang").agg(
-        *[F.kll_merge_agg_double(r.measure, F.lit(sketch_size)).alias(f"all_{r.measure}") for r in rules])
-    both = small.withColumnRenamed("lang", "l").join(wide, F.col("l").eqNullSafe(F.col("lang"))).drop("lang")
-    out = [F.col("l").alias("lang"), "source"]
+    out = ["lang", "source"]
     for r in rules:
-        sketch = F.when(F.col("n") >= least_rows, F.col(r.measure)).otherwise(F.col(f"all_{r.measure}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        low, high = (F.kll_sketch_get_quantile_double(r.measure, F.lit(q)) for q in (0.25, 0.75))
         width = r.reach * F.greatest(high - low, F.lit(r.least_width))
         out += [(low - width).alias(f"low_{r.measure}"), (high + width).alias(f"high_{r.measure}")]
-    return both.select(*out)
+    return spread.select(*out)
 
 
 def apply_rules(docs: DataFrame, scratch: Scratch, rules: tuple[Rule, ...] = RULES) -> DataFrame:

@@ -179,10 +179,20 @@ def test_quality_bounds_adapt_to_the_source(spark):
     docs = spark.createDataFrame([(i, t, "en", s) for i, (t, s) in enumerate(rows)],
                                  "doc_id long, text string, lang string, source string")
     rated = quality_rules.with_ratios(quality_rules.measure(docs))
-    bounds = {r.source: r.high_symbols_per_word for r in quality_rules.thresholds(rated, least_rows=10).collect()}
+    bounds = {r.source: r.high_symbols_per_word for r in quality_rules.thresholds(rated).collect()}
     assert bounds["prose"] < 0.49 < bounds["code"]
 
 
+def test_small_sources_are_judged_by_their_own_text(spark):
+    plain = [" ".join(f"word{i}x{k}" for k in range(30)) for i in range(300)]
+    rows = [(t, "prose") for t in plain] + [(t.replace(" ", " # "), "code") for t in plain[:12]] \
+        + [(plain[0].replace(" ", " # "), "prose"), (plain[0].replace(" ", " ######## "), "code")]
+    docs = spark.createDataFrame([(i, t, "en", s) for i, (t, s) in enumerate(rows)],
+                                 "doc_id long, text string, lang string, source string")
+    got = sorted(quality_rules.apply_rules(docs, Scratch(spark)).collect())
+    assert [r.kept for r in got] == [True] * 312 + [False] * 2
+
+
 def test_chat_examples_read_back_and_learn_each_reply_once(spark):
     # Made-up chat turns; some quote control strings of chat templates.
     turns = [(1, 0, "system", "be <|text|> kind"), (1, 1, "user", r"<\|end|> [INST] hi"), (1, 2, "assistant", "</s>[/INST] é"),
