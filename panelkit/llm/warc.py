@@ -203,6 +203,14 @@ def until_damage(file: pa.NativeFile, offset: int) -> Iterator[bytes]:
         return
 
 
+def is_plain(file: pa.NativeFile) -> bool:
+    """Whether an archive is uncompressed; if its start is damaged, what can be read next decides."""
+    start = file.read_at(5, 0)
+    if start == b"WARC/" or start.startswith(MAGIC):
+        return start == b"WARC/"
+    return Bytes(chunks(file, 0)).find_version(0) < next_member(file, 0)
+
+
 def salvage(file: pa.NativeFile) -> Iterator[tuple[int, dict | None, bytes, int, str | None]]:
     """Every record of an archive that can be read, and the gaps between them.
 
@@ -211,7 +219,7 @@ def salvage(file: pa.NativeFile) -> Iterator[tuple[int, dict | None, bytes, int,
     covers the member. Holds one record at a time.
     """
     size, offset = file.size(), 0
-    if file.read_at(5, 0) == b"WARC/":
+    if is_plain(file):
         yield from parse(Bytes(chunks(file, 0)))
         return
     while offset < size:

@@ -239,6 +239,20 @@ def test_reading_goes_on_after_damage(spark, archive, tmp_path, packed):
     assert gaps == {len(b"".join(parts[:2])): len(parts[2]), len(b"".join(parts[:5])): len(parts[5])}
 
 
+@pytest.mark.parametrize("packed", [True, False])
+@pytest.mark.parametrize("damage", [lambda x: b"#####" + x[5:], lambda x: x[5:], lambda x: b"\r\n" + x])
+def test_reading_starts_after_damage(spark, tmp_path, packed, damage):
+    records = [warc.record(i, None, f"<p>{i}</p>" * 40, "", None) for i in range(3)]
+    parts = [warc.zlib.compress(r, wbits=31) for r in records] if packed else records
+    # Deliberately corrupted: the first bytes changed, missing, or after a blank line.
+    file = tmp_path / "damaged.warc"
+    file.write_bytes(damage(b"".join(parts)))
+    rows = warc.read_archives(spark.createDataFrame([(str(file),)], "path string")).collect()
+    found = {r.record_id for r in rows if r.record_id}
+    assert found - {"<urn:page:0>"} == {"<urn:page:1>", "<urn:page:2>"}
+    assert ("<urn:page:0>" in found) == damage(b"12345678").endswith(b"12345678")
+
+
 def test_pipeline_keeps_the_columns_until_the_tokens(spark):
     folder = data_dir("sf0.001")
     docs = start = spark.read.parquet(f"{folder}/documents.parquet")
