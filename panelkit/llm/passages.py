@@ -4,8 +4,9 @@ Paragraph MinHash banding. As shared passages often begin and end in the
 middle of a line, a paragraph here is a run of words that starts where the text
 itself says: at the smallest hash within a sliding window. Equal passages are
 therefore cut alike. Paragraphs with a band of MinHash values in common are
-compared exactly, connected into clusters, and all but the first of each
-cluster marked for removal.
+compared exactly, first with the one of the smallest hash, then with one another
+where that leaves a band in several parts. They are connected into clusters, and
+all but the first of each cluster marked for removal.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.llm.components import connected_components
-from panelkit.llm.minhash import constants
+from panelkit.llm.minhash import constants, distinct_sets
 from panelkit.llm.scratch import Scratch
+from panelkit.llm.similar import in_blocks, join_parts
 from panelkit.llm.text import mix, shingles, slices, word_hashes
 
 #: Words in a shingle and in a paragraph. A passage of ``LENGTH`` + ``WINDOW`` words or more holds a paragraph.
@@ -96,6 +98,23 @@ def paragraph_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.join(per, "doc_id").select("text", "chosen").mapInArrow(run, "whole long, values array<long>")
 
 
+def open_bands(members: DataFrame, parts: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Links ``a``, ``b`` between paragraphs of a band that ``parts`` leaves in several components."""
+    def run(rows: pa.Table) -> pa.Table:
+        values = rows.column("values").combine_chunks()
+        ends = values.offsets.to_numpy().astype(np.int64)
+        flat = values.flatten().to_numpy().view(np.uint64)
+        return join_parts(rows.column("whole").to_numpy(), rows.column("component").to_numpy(),
+                          *distinct_sets(ends - ends[0], flat), percent)
+
+    placed = scratch.store(members.join(parts.withColumnRenamed("node", "whole"), "whole", "left")
+                           .withColumn("component", F.coalesce("component", "whole")))
+    left = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"),
+                                      F.count(F.lit(1)).alias("size")).where("x != y and size > 2").drop("x", "y")
+    return in_blocks(placed.join(left, "band"), "whole").join(sets, "whole").groupBy("band", "i", "j") \
+        .applyInArrow(run, "a long, b long")
+
+
 def join_small(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Join with a stored table that is sent to all tasks while it has up to ``SENT_ROWS`` short rows."""
     return rows.join(F.broadcast(stored) if stored.count() <= SENT_ROWS else stored, key)
@@ -121,19 +140,22 @@ def shared_passages(docs: DataFrame, scratch: Scratch, similarity: float = 0.8,
     groups = scratch.store(banded.groupBy("band").agg(
         F.min("whole").alias("lead"), F.max("whole").alias("other"), F.min("doc_id").alias("x"),
         F.max("doc_id").alias("y")).where("lead != other and x != y").select("band", "lead"))
-    pairs = scratch.store(join_small(banded.select("whole", "band"), groups, "band").where("whole != lead")
-                          .select("whole", "lead").distinct())
+    members = scratch.store(join_small(banded.select("whole", "band"), groups, "band").distinct())
+    pairs = scratch.store(members.where("whole != lead").select("whole", "lead").distinct())
     wanted = scratch.store(pairs.select("whole").union(pairs.select("lead")).distinct())
     places = [F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last")]
     places_of = lambda rows: rows.groupBy("whole").agg(*places)
     compared = scratch.store(places_of(join_small(paragraphs.drop("bands"), wanted, "whole")))
     classes = scratch.store(places_of(paragraphs).where("first.doc_id != last").unionByName(compared).distinct())
     sets = scratch.store(paragraph_sets(docs.dropDuplicates(["doc_id"]), compared.select(
-        "whole", "first.doc_id", "first.start")))
+        "whole", "first.doc_id", "first.start")).dropDuplicates(["whole"]))
     both = pairs.join(sets.withColumnRenamed("values", "x"), "whole") \
         .join(sets.select(F.col("whole").alias("lead"), F.col("values").alias("y")), "lead")
     near = both.where(F.size(F.array_intersect("x", "y")) >= similarity * F.size(F.array_union("x", "y")))
-    joined = connected_components(near.select(F.col("whole").alias("a"), F.col("lead").alias("b")), scratch)
+    parts = connected_components(near.select(F.col("whole").alias("a"), F.col("lead").alias("b")), scratch)
+    more = open_bands(members.select("whole", "band"), parts, sets, round(100 * similarity), scratch)
+    joined = connected_components(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more),
+                                  scratch)
 
     placed = classes.join(joined.withColumnRenamed("node", "whole"), "whole", "left") \
         .withColumn("component", F.coalesce("component", "whole"))

@@ -82,8 +82,12 @@ def compare(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
 
 def open_group(members: pa.Table, width: int, percent: int) -> pa.Table:
     """Links that join the parts of a group: ``a`` and the smallest document linked with it."""
-    offsets, values = shingle_sets(members.column("text").combine_chunks(), width)
-    ids, part = members.column("doc_id").to_numpy(), members.column("component").to_numpy()
+    return join_parts(members.column("doc_id").to_numpy(), members.column("component").to_numpy(),
+                      *shingle_sets(members.column("text").combine_chunks(), width), percent)
+
+
+def join_parts(ids: np.ndarray, part: np.ndarray, offsets: np.ndarray, values: np.ndarray, percent: int) -> pa.Table:
+    """Links between members with these sets of distinct values: ``a`` and the smallest one linked with it."""
     sizes = np.diff(offsets)
     row = np.repeat(np.arange(len(ids)), sizes)
     live = np.ones(len(ids), bool)
@@ -120,6 +124,16 @@ def open_group(members: pa.Table, width: int, percent: int) -> pa.Table:
     return pa.table({"a": a[a != b], "b": b[a != b]})
 
 
+def in_blocks(members: DataFrame, name: str) -> DataFrame:
+    """Members of groups of a known ``size``, once for every pair of blocks ``i``, ``j`` to compare them in."""
+    blocks = F.ceil(F.col("size") / BLOCK)
+    own = F.pmod(F.xxhash64(name), blocks)
+    spread = members.select("band", "component", name, own.alias("own"),
+                            F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"))
+    return spread.select("band", "component", name, F.least("own", "other").alias("i"),
+                         F.greatest("own", "other").alias("j"))
+
+
 def similar_documents(docs: DataFrame, scratch: Scratch, width: int = 4, percent: int = 85) -> DataFrame:
     """Connect documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -149,13 +163,7 @@ def similar_documents(docs: DataFrame, scratch: Scratch, width: int = 4, percent
         .withColumn("component", F.coalesce("component", "first"))
     open_bands = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")) \
         .where("x != y").select("band")
-    blocks = F.ceil(F.col("size") / BLOCK)
-    own = F.pmod(F.xxhash64("first"), blocks)
-    left = placed.join(open_bands, "band").select(
-        "band", "component", F.col("first").alias("doc_id"), own.alias("own"),
-        F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"))
-    left = left.select("band", "component", "doc_id", F.least("own", "other").alias("i"),
-                       F.greatest("own", "other").alias("j"))
+    left = in_blocks(placed.join(open_bands, "band").withColumnRenamed("first", "doc_id"), "doc_id")
     joined = left.join(texts, "doc_id").groupBy("band", "i", "j").applyInArrow(
         lambda rows: open_group(rows, width, percent), "a long, b long")
     more = parts.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(joined)

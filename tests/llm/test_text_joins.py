@@ -84,6 +84,29 @@ def test_every_shared_passage_of_fifty_words_is_found(spark):
     assert all(r.n_words >= passages.LENGTH for r in got)
 
 
+def test_passages_in_crowded_bands_are_compared_with_one_another(spark):
+    rng = random.Random(3)
+    base = prose(rng, passages.LENGTH, 5000)
+    texts = []
+    for i in range(60):
+        words = list(base)
+        for at in rng.sample([0, 1, 2, 3, 20, 21, 22, 23], 2):
+            words[at] = f"x{rng.randrange(3)}"
+        texts.append(" ".join(words))
+    docs = frame(spark, texts)
+    cut = sorted(passages.cut_paragraphs(docs.select("doc_id", "text"), passages.bands_for(0.8, passages.ROWS, 0.95)).collect())
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    near = lambda i, j: len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])
+    linked = [(i, j) for i in range(60) for j in range(i) if set(cut[i].bands) & set(cut[j].bands) and near(i, j)]
+    leads = {b: min((r.whole, r.doc_id) for r in cut if b in r.bands)[1] for r in cut for b in r.bands}
+    equal = [(i, j) for i in range(60) for j in range(i) if sets[i] == sets[j]]
+    by_lead = [(r.doc_id, leads[b]) for r in cut for b in r.bands if near(r.doc_id, leads[b])]
+    expected = components(60, linked)
+    assert components(60, by_lead + equal) != expected
+    got = passages.shared_passages(docs, Scratch(spark)).collect()
+    assert {r.doc_id for r in got if r.removed} == {i for i, c in enumerate(expected) if i != c}
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
