@@ -9,6 +9,8 @@ they find, and an edit distance limited to a band decides. Everything runs on Sp
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from panelkit.llm.scratch import Scratch
 
 #: Letters whose counts rule out most lines that share a segment but differ elsewhere.
 LETTERS = "etaonirs"
+#: Characters of a line for every further edit allowed.
+PER_EDIT = 50
 
 
 def segment(length: Column, number: int, parts: int) -> tuple[Column, Column]:
@@ -37,8 +41,8 @@ def own_keys(line: Column, max_edits: int) -> list[Column]:
     return [segment_key(line, F.length(line), i, max_edits + 1) for i in range(max_edits + 1)]
 
 
-def lookup_keys(line: Column, max_edits: int) -> list[Column]:
-    """Keys under which a line looks for others that are as long or up to ``max_edits`` shorter.
+def lookup_keys(line: Column, max_edits: int) -> list[tuple[int, Column]]:
+    """Keys under which a line looks for others that are as long or up to ``max_edits`` shorter, and how much shorter.
 
     A segment can only have moved by edits before it, and must leave enough
     edits for the rest, which rules out most places.
@@ -47,7 +51,7 @@ def lookup_keys(line: Column, max_edits: int) -> list[Column]:
     for less in range(max_edits + 1):
         for i in range(max_edits + 1):
             low, high = max(-i, less - (max_edits - i)), min(i, less + (max_edits - i))
-            keys += [segment_key(line, F.length(line) - less, i, max_edits + 1, s) for s in range(low, high + 1)]
+            keys += [(less, segment_key(line, F.length(line) - less, i, max_edits + 1, s)) for s in range(low, high + 1)]
     return keys
 
 
@@ -72,37 +76,44 @@ def lines_of(docs: DataFrame) -> DataFrame:
         .withColumn("key", F.xxhash64("line"))
 
 
-def near_lines(docs: DataFrame, classes: DataFrame, max_edits: int, least_chars: int, scratch: Scratch) -> DataFrame:
-    """Pairs ``a``, ``b`` of different lines at most ``max_edits`` apart."""
-    long = classes.where(F.col("size") >= least_chars)
-    own = [c for c in classes.columns if c.startswith("own_")]
-    lookup = [c for c in classes.columns if c.startswith("lookup_")]
-    found = long.select(F.col("key").alias("a"), F.col("letters").alias("x"), F.explode(F.array(*own)).alias("segment"))
-    looking = long.select(F.col("key").alias("b"), F.col("letters").alias("y"), F.explode(F.array(*lookup)).alias("segment"))
+def allowed_edits(size: Column, max_edits: int) -> Column:
+    """Characters that may differ from a line of this length: one, and one more for every ``PER_EDIT`` characters."""
+    return F.least(F.lit(max_edits), F.floor(size / PER_EDIT) + 1)
+
+
+def near_lines(classes: DataFrame, max_edits: int, least_chars: int, scratch: Scratch) -> DataFrame:
+    """Pairs ``a``, ``b`` of different lines as close as the length of the shorter one allows."""
+    long = classes.where(F.col("size") >= least_chars).withColumn("letters", letter_counts(F.col("line")))
+    line, size = F.col("line"), F.col("size")
+    found, looking = [], []
+    for edits in range(min(1, max_edits), max_edits + 1):
+        found.append(long.where(allowed_edits(size, max_edits) == edits).select(
+            F.col("key").alias("a"), F.col("letters").alias("x"), F.explode(F.array(*own_keys(line, edits))).alias("segment")))
+        # A line just long enough for another edit also looks for shorter ones that allow one less.
+        keys = [F.when(allowed_edits(size - less, max_edits) == edits, key) for less, key in lookup_keys(line, edits)]
+        looking.append(long.where(allowed_edits(size, max_edits).between(edits, edits + 1)).select(
+            F.col("key").alias("b"), F.col("letters").alias("y"), F.explode(F.array_compact(F.array(*keys))).alias("segment")))
     close = (F.col("a") != F.col("b")) & within_reach(F.col("x"), F.col("y"), max_edits)
-    pairs = scratch.store(found.join(looking, "segment").where(close).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    # Fetch the lines in question from the documents where they stand first.
-    wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct() \
-        .join(classes.select("key", "first"), "key")
-    per = wanted.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_set("key").alias("wanted"))
-    text = scratch.store(lines_of(docs.join(per, "doc_id").select("doc_id", "text")).join(wanted.select(
-        "key", F.col("first.doc_id").alias("doc_id"), F.col("first.line_no").alias("line_no")),
-        ["key", "doc_id", "line_no"]).select("key", "line").dropDuplicates(["key"]))
+    pairs = scratch.store(reduce(DataFrame.unionByName, found).join(reduce(DataFrame.unionByName, looking), "segment")
+                          .where(close).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    text = classes.select("key", "line")
     both = pairs.join(text.select(F.col("key").alias("a"), F.col("line").alias("x")), "a") \
         .join(text.select(F.col("key").alias("b"), F.col("line").alias("y")), "b")
-    return both.where(F.levenshtein("x", "y", max_edits) >= 0).select("a", "b")
+    allowed = allowed_edits(F.least(F.length("x"), F.length("y")), max_edits)
+    return both.where(F.levenshtein("x", "y", max_edits).between(0, allowed)).select("a", "b")
 
 
-def drop_repeated_lines(docs: DataFrame, scratch: Scratch, max_edits: int = 1, least_chars: int = 20,
+def drop_repeated_lines(docs: DataFrame, scratch: Scratch, max_edits: int = 2, least_chars: int = 20,
                         most_copies: int = 6, carry: tuple[str, ...] = ()) -> DataFrame:
     """Take lines out of documents that repeat elsewhere, and keep the first of each.
 
-    Lines of ``least_chars`` characters or more count as the same when at most
-    ``max_edits`` characters differ, directly or through lines in between;
-    shorter ones when they are equal. White space around a line doesn't count.
-    Lines with more than ``most_copies`` copies are removed from all places but
-    the first, by doc_id and line number, whatever their share of a document.
+    Lines of ``least_chars`` characters or more count as the same when few
+    characters differ, directly or through lines in between: one in lines under
+    50 characters, and one more for every 50 characters, up to ``max_edits``.
+    They are removed from all places but the first, by doc_id and line number,
+    whatever their share of a document. Shorter lines must be equal, and as
+    they also repeat by chance, go only if there are more than ``most_copies``.
+    White space around a line doesn't count.
     One left without lines has an empty text.
 
     Returns doc_id, ``text`` without the removed lines, ``n_lines`` (those with
@@ -113,20 +124,15 @@ def drop_repeated_lines(docs: DataFrame, scratch: Scratch, max_edits: int = 1, l
     """
     docs = docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *carry).alias("carried"))
     lines = lines_of(docs)
-    keys = {f"own_{i}": c for i, c in enumerate(own_keys(F.col("line"), max_edits))} \
-        | {f"lookup_{i}": c for i, c in enumerate(lookup_keys(F.col("line"), max_edits))}
-    lines = lines.select("doc_id", "line_no", "key", F.length("line").alias("size"),
-                         letter_counts(F.col("line")).alias("letters"), *[c.alias(k) for k, c in keys.items()])
     place = F.struct("doc_id", "line_no")
     classes = scratch.store(lines.groupBy("key").agg(
-        F.min(place).alias("first"), F.count(F.lit(1)).alias("n"), F.first("size").alias("size"),
-        F.first("letters").alias("letters"),
-        *[F.first(k).alias(k) for k in keys]))
-    joined = connected_components(near_lines(docs, classes, max_edits, least_chars, scratch), scratch)
-    placed = classes.select("key", "first", "n").join(joined.withColumnRenamed("node", "key"), "key", "left") \
+        F.min(place).alias("first"), F.count(F.lit(1)).alias("n"), F.first("line").alias("line"))
+        .withColumn("size", F.length("line")))
+    joined = connected_components(near_lines(classes, max_edits, least_chars, scratch), scratch)
+    placed = classes.select("key", "first", "n", "size").join(joined.withColumnRenamed("node", "key"), "key", "left") \
         .withColumn("component", F.coalesce("component", "key"))
-    frequent = placed.groupBy("component").agg(F.min("first").alias("stays"), F.sum("n").alias("n")) \
-        .where(F.col("n") > most_copies).drop("n")
+    frequent = placed.groupBy("component").agg(F.min("first").alias("stays"), F.sum("n").alias("n"), F.max("size").alias("size")) \
+        .where(F.col("n") > F.when(F.col("size") >= least_chars, 1).otherwise(most_copies)).drop("n", "size")
     frequent = scratch.store(placed.join(frequent, "component").select("key", "stays"))
 
     repeated = lines_of(docs).select("doc_id", "line_no", "key").join(frequent, "key") \

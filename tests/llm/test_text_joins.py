@@ -117,22 +117,24 @@ def distance(a, b):
     return row[-1]
 
 
-@pytest.mark.parametrize("edits", [1, 2])
-def test_repeated_lines_match_all_pairs(spark, edits):
-    rng = random.Random(edits)
+@pytest.mark.parametrize("options", [{}, {"max_edits": 1}, {"max_edits": 3}])
+def test_repeated_lines_match_all_pairs(spark, options):
+    rng = random.Random(len(options))
+    most = options.get("max_edits", 2)
     lines = []
-    for _ in range(25):
-        base = [rng.choice("abcdé ") for _ in range(rng.randrange(22, 40))] + ["x"]
+    for n in [*range(22, 40, 3), *range(46, 54), *range(97, 104), 130]:
+        base = [rng.choice("abcdé ") for _ in range(n)] + ["x"]
         for _ in range(4):
             line = list(base)
-            for _ in range(rng.randrange(edits + 2)):
+            for _ in range(rng.randrange(most + 2)):
                 at = rng.randrange(len(line) - 1)
                 line[at:at + rng.randrange(2)] = rng.choice(["", "a", "b"])
             lines.append("".join(line).strip())
+    near = lambda x, y: distance(x, y) <= min(most, 1 + min(len(x), len(y)) // 50)
     linked = [(i, j) for i, x in enumerate(lines) for j, y in enumerate(lines[:i])
-              if x == y or min(len(x), len(y)) >= 20 and distance(x, y) <= edits]
+              if x == y or min(len(x), len(y)) >= 20 and abs(len(x) - len(y)) <= most and near(x, y)]
     expected = [i != c for i, c in enumerate(components(len(lines), linked))]
-    got = repeated_lines.drop_repeated_lines(frame(spark, lines), Scratch(spark), max_edits=edits, most_copies=1).collect()
+    got = repeated_lines.drop_repeated_lines(frame(spark, lines), Scratch(spark), **options).collect()
     assert [r.n_removed == 1 for r in sorted(got)] == expected
 
 
