@@ -24,8 +24,7 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens and decoded text of every document, as digests to compare tokenizers by."""
-    path = tokenizer_file()
-    coded = bpe.decode(bpe.encode(table(spark, folder, "documents"), path), path)
+    coded = bpe.encode(table(spark, folder, "documents"), tokenizer_file(), with_decoded=True)
     return coded.select(
         "doc_id", F.expr("octet_length(tokens) div 4").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
