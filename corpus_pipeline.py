@@ -47,8 +47,7 @@ def unseen_by_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and the text they decode to."""
-    path = queries.tokenizer_file()
-    return bpe.decode(bpe.encode(docs, path), path)
+    return bpe.encode(docs, queries.tokenizer_file(), with_decoded=True)
 
 
 STAGES = [
