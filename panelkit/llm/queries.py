@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm import (
-    bpe, grading, leaks, licenses, passages, quality_rules, repeated_lines, similar, warc,
+    bpe, grading, leaks, licenses, packing, passages, quality_rules, repeated_lines, similar, warc, whitening,
 )
 from panelkit.llm.scratch import Scratch
 
@@ -80,3 +80,18 @@ def shared_document_passages(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat across the corpus."""
     return repeated_lines.drop_repeated_lines(table(spark, folder, "documents"), Scratch(spark))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every piece of a document in training sequences of 2048 tokens."""
+    pieces = packing.token_pieces(table(spark, folder, "documents"), tokenizer_file())
+    sums = pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"))
+    return packing.pack(sums, ["doc_id", "piece"], Scratch(spark))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four main components, one row for each."""
+    white = whitening.whiten(table(spark, folder, "embeddings"), Scratch(spark))
+    rows = white.select("vec_id", "n", "deviation", "explained", "identity_error", F.posexplode("whitened"))
+    return rows.select("vec_id", (F.col("pos") + 1).alias("component"), "n", F.expr("try_cast(deviation AS long)").alias("deviation"),
+                       F.col("col").alias("whitened"), F.col("explained")[F.col("pos")].alias("explained"), "identity_error")
