@@ -10,13 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.columns import (
-    arrow, as_double, direction_status, mean_of, ordinal, round_ratio, signed, signed_fixed_text,
+    arrow, as_double, better_key, direction_status, mean_of, ordinal, round_ratio, signed, signed_fixed_text,
     unscaled,
 )
 from panelkit.operators.panel import clean_label, direction_text, member_rows
-from panelkit.operators.requests import (
-    RI, RequestScope, _change_columns, _joined_names, focus_rank, leaders, nearest_peers,
-)
+from panelkit.operators.requests import RI, RequestScope, _change_columns, focus_rank
 
 
 def kpi_columns() -> list[Column]:
@@ -169,27 +167,34 @@ def indicator_captions(scope: RequestScope, rules: DataFrame) -> DataFrame:
 
 
 def ranking_insights(scope: RequestScope) -> DataFrame:
-    """Rank, nearest peers, leaders and the focus's ratio to the weakest leader."""
-    fr = focus_rank(scope)
-    near = _joined_names(nearest_peers(scope), "nearest")
-    lead = leaders(scope)
-    lead_names = _joined_names(lead, "leaders")
-    weakest = lead.withColumn("_last", F.max("position").over(
-        Window.partitionBy(*RI))).where(F.col("position") == F.col("_last")).select(
-        *RI, F.col("total").alias("w_total"), F.col("n").alias("w_n"),
-        F.col("mean_exact").alias("w_mean"))
-    focus = scope.summary().select(*RI, "focus_total", "focus_n")
-    out = fr.join(focus, RI).join(near, RI, "left").join(lead_names, RI, "left") \
-        .join(weakest, RI, "left")
-    ratio = round_ratio(unscaled(F.col("focus_total")) * F.col("w_n").cast("decimal(20,0)"),
-                        unscaled(F.col("w_total")) * F.col("focus_n").cast("decimal(20,0)"),
-                        1, 2)
-    ok = (F.col("focus_n") > 0) & F.col("w_total").isNotNull()
-    return out.select(
-        "request_id", "indicator", "rank", "n_ranked", "nearest", "leaders",
-        as_double(F.col("w_mean")).alias("weakest_leader_mean"),
-        as_double(F.when(ok, ratio)).alias("focus_to_leader"),
-    )
+    """Rank, nearest peers, leaders and the focus's ratio to the weakest leader.
+
+    All of them follow from one list of peers per request and indicator: two
+    orders of it pick the peers to name, and one aggregation sums up the card.
+    """
+    grid = scope.entity_grid().join(scope.indicators.select("indicator", "higher_is_better"), "indicator", "left")
+    m, fm, hib = F.col("mean_exact"), F.col("focus_mean_exact"), F.col("higher_is_better")
+    other = F.col("is_peer") & ~F.col("is_focus")
+    # Means carry a rounding error in their last digits; without them, equal distances tie.
+    distance = F.when(other, F.round(F.abs(m - fm), 12))
+    merit = F.when(other & hib.isNotNull(), better_key(m, hib))
+    place = lambda key: F.when(key.isNotNull(), F.row_number().over(Window.partitionBy(*RI).orderBy(
+        key.asc_nulls_last(), "entity")))
+    placed = grid.withColumn("nearness", place(distance)).withColumn("lead", place(-merit))
+    named = lambda position: F.array_sort(F.collect_list(F.when(F.col(position) <= F.col("top_k"), F.struct(
+        F.col(position).alias("position"), "entity", "total", "n", "mean_exact"))))
+    cards = placed.groupBy(*RI).agg(
+        F.max(fm).alias("fm"), F.max("focus_total").alias("focus_total"), F.max("focus_n").alias("focus_n"),
+        F.count_distinct(F.when(F.col("is_peer") & (m < fm), m)).alias("below"),
+        F.count(F.when(F.col("is_peer"), m)).alias("n_ranked"), named("nearness").alias("near"), named("lead").alias("lead"))
+    names = lambda c: F.when(F.size(c) > 0, F.array_join(F.transform(c, lambda x: x["entity"]), ", "))
+    weakest = F.get("lead", F.size("lead") - 1)
+    ratio = round_ratio(unscaled(F.col("focus_total")) * weakest["n"].cast("decimal(20,0)"),
+                        unscaled(weakest["total"]) * F.col("focus_n").cast("decimal(20,0)"), 1, 2)
+    return cards.select(
+        "request_id", "indicator", F.when(F.col("fm").isNotNull(), F.col("below") + 1).cast("int").alias("rank"), "n_ranked",
+        names("near").alias("nearest"), names("lead").alias("leaders"), as_double(weakest["mean_exact"]).alias("weakest_leader_mean"),
+        as_double(F.when((F.col("focus_n") > 0) & weakest["total"].isNotNull(), ratio)).alias("focus_to_leader"))
 
 
 def trend_insights(scope: RequestScope) -> DataFrame:
@@ -211,7 +216,7 @@ def trend_insights(scope: RequestScope) -> DataFrame:
     best = F.when(hib, F.col("peer_max")).when(~hib, F.col("peer_min"))
     at_start = F.col("period") == F.col("start_period")
     at_end = F.col("period") == F.col("end_period")
-    per = cells.groupBy(*RI).agg(
+    per = cells.groupBy(*RI, "higher_is_better").agg(
         F.count(gap).alias("n_years_compared"),
         F.coalesce(F.bool_and(F.when(gap.isNotNull(), gap > 0)), F.lit(False)).alias("_above"),
         F.coalesce(F.bool_and(F.when(gap.isNotNull(), gap < 0)), F.lit(False)).alias("_below"),
@@ -223,11 +228,7 @@ def trend_insights(scope: RequestScope) -> DataFrame:
         F.max(F.when(at_start, F.abs(F.col("focus_value") - best))).alias("leader_distance_start"),
         F.max(F.when(at_end, F.abs(F.col("focus_value") - best))).alias("leader_distance_end"),
     )
-    ranks = _endpoint_ranks(scope)
-    rows = scope.summary().join(
-        scope.indicators.select("indicator", "higher_is_better"), "indicator", "left").select(
-        *RI, "higher_is_better")
-    out = rows.join(per, RI, "left").join(ranks, RI, "left")
+    out = per.join(_endpoint_ranks(scope), RI, "left")
     fc, pc = F.col("focus_change"), F.col("peer_change")
     faster = F.when(fc.isNull() | pc.isNull() | hib.isNull(), F.lit(None).cast("string")) \
         .when(fc == pc, F.lit("same")) \
@@ -259,23 +260,15 @@ def trend_insights(scope: RequestScope) -> DataFrame:
 
 def _endpoint_ranks(scope: RequestScope) -> DataFrame:
     """The focus's observed directional rank among its peers at the window's ends."""
-    focus = scope.cells().where(
-        F.col("period").isin(F.col("start_period"), F.col("end_period"))
-        & F.col("focus_value").isNotNull())
-    ind = scope.indicators.select("indicator", "higher_is_better").where(
-        F.col("higher_is_better").isNotNull())
-    peers = scope.peer_rows().where(F.col("value").isNotNull())
-    joined = focus.join(ind, "indicator").join(peers, ["area", "indicator", "period"], "left") \
-        .withColumn("peer_value", F.when(F.col("entity") != F.col("focus"), F.col("value")))
-    hib = F.col("higher_is_better")
-    better = signed(F.col("peer_value"), hib) < signed(F.col("focus_value"), hib)
-    per_period = joined.groupBy(*RI, "period", "start_period", "end_period").agg(
-        F.count(F.when(better, 1)).alias("_better"), F.count("peer_value").alias("_n"))
-    at_start = F.col("period") == F.col("start_period")
-    at_end = F.col("period") == F.col("end_period")
-    return per_period.groupBy(*RI).agg(
-        F.max(F.when(at_start, F.col("_better") + 1)).cast("int").alias("rank_start"),
-        F.max(F.when(at_end, F.col("_better") + 1)).cast("int").alias("rank_end"),
-        F.max(F.when(at_start, F.col("_n") + 1)).cast("bigint").alias("n_ranked_start"),
-        F.max(F.when(at_end, F.col("_n") + 1)).cast("bigint").alias("n_ranked_end"),
-    )
+    directed = scope.indicators.select("indicator", "higher_is_better").where(F.col("higher_is_better").isNotNull())
+    grid, hib = scope.entity_grid().join(directed, "indicator"), F.col("higher_is_better")
+    of_focus = lambda c: F.max(F.when(F.col("is_focus"), F.col(c))).over(Window.partitionBy(*RI))
+    grid = grid.withColumn("focus_start", of_focus("start_value")).withColumn("focus_end", of_focus("end_value"))
+    figures = []
+    for at in ("start", "end"):
+        value, focus = F.when(F.col("is_peer") & ~F.col("is_focus"), F.col(f"{at}_value")), F.col(f"focus_{at}")
+        known = F.max(focus).isNotNull()
+        better = F.count(F.when(signed(value, hib) < signed(focus, hib), 1))
+        figures += [F.when(known, better + 1).cast("int").alias(f"rank_{at}"),
+                    F.when(known, F.count(value) + 1).cast("bigint").alias(f"n_ranked_{at}")]
+    return grid.groupBy(*RI).agg(*figures)

@@ -2,10 +2,11 @@
 
 A request names a focus entity, a period window, one indicator or all of
 them, and a number of peers or leaders to list. Its peers are the members of
-the focus's area. Every request is answered in bulk: requests are joined to
-their area's yearly totals (equi-join on area, and on indicator when the
-request names one, with the window as a join filter), so the work grows with
-the requests and their peer groups, never with all pairs of entities.
+the focus's area. Every request is answered in bulk. Cards that pool the peers
+join requests to yearly totals of their area; cards that rank or compare single
+peers join them to each peer's running totals. Either way the facts are read
+once, and the work grows with the requests and their peer groups, never with
+all pairs of entities.
 
 All means are kept as exact decimal totals and counts until the output
 columns are cast, so ties, signs and roundings are decided exactly.
@@ -19,9 +20,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.columns import (
-    DIFF_TYPE, VALUE_TYPE, as_double, better_key, mean_of, round_ratio, selected_value, unscaled,
+    DIFF_TYPE, VALUE_TYPE, as_double, mean_of, round_ratio, selected_value, unscaled,
 )
 from panelkit.operators.panel import members
+from panelkit.operators.running import entity_totals, in_window
 
 REQ = ["request_id", "focus", "area", "start_period", "end_period", "top_k",
        "focus_is_member"]
@@ -53,30 +55,13 @@ def valid_requests(requests: DataFrame, entities: DataFrame, start: int = 2013,
     )
 
 
-def _in_window(reqs: DataFrame, totals: DataFrame) -> DataFrame:
-    """Yearly totals of each request's area, indicators and window.
-
-    Requests join on area, and on indicator when the request names one; the
-    window bounds are a filter on that equi-join.
-    """
-    r, x = reqs.alias("r"), totals.alias("x")
-    in_window = F.col("x.period").between(F.col("r.start_period"), F.col("r.end_period"))
-    same_area = F.col("r.area") == F.col("x.area")
-    one = r.where(F.col("r.req_indicator").isNotNull()).join(
-        x, same_area & (F.col("r.req_indicator") == F.col("x.indicator")) & in_window)
-    every = r.where(F.col("r.req_indicator").isNull()).join(x, same_area & in_window)
-    cols = [F.col(f"r.{c}") for c in REQ] + [
-        F.col(f"x.{c}") for c in totals.columns if c != "area"]
-    return one.select(*cols).unionByName(every.select(*cols))
-
-
 @dataclass
 class RequestScope:
     """What the requests' cards derive from.
 
     Peers are summed up per area, indicator and year before requests join
-    them, so pooled figures never see single peers. Figures per peer are
-    summed once for all requests with the same area, indicator and window.
+    them, so pooled figures never see single peers. Figures per peer come from
+    running totals, a row per series.
     """
 
     requests: DataFrame
@@ -87,19 +72,16 @@ class RequestScope:
     def __post_init__(self):
         self.valid = valid_requests(self.requests, self.entities)
 
-    def peer_rows(self) -> DataFrame:
-        """Panel rows of the members of every area."""
-        return self.pnl.join(members(self.entities), "entity").select(
-            "area", "entity", "indicator", "period", "value")
+    def selections(self) -> DataFrame:
+        """Every valid request with each indicator it may select: the one it names, or all."""
+        choices = self.indicators.select("indicator", F.explode(F.array("indicator", F.lit(None))).alias("choice"))
+        return self.valid.join(choices, F.col("req_indicator").eqNullSafe(F.col("choice"))).select(*REQ, "indicator")
 
-    def focus_rows(self) -> DataFrame:
-        """The panel rows of every request's focus in its window."""
-        r, x = self.valid.alias("r"), self.pnl.alias("x")
-        wanted = F.col("r.req_indicator").isNull() | (F.col("r.req_indicator") == F.col("x.indicator"))
-        in_window = F.col("x.period").between(F.col("r.start_period"), F.col("r.end_period"))
-        return r.join(x, (F.col("r.focus") == F.col("x.entity")) & wanted & in_window).select(
-            *[F.col(f"r.{c}") for c in REQ], "x.indicator", "x.period",
-            F.col("x.value").alias("focus_value"))
+    def places(self) -> DataFrame:
+        """Area of every entity that can be a peer or a focus, and whether it is a peer."""
+        peers = members(self.entities).select("entity", F.lit(True).alias("is_peer"))
+        return self.entities.where(F.col("area").isNotNull()).select("entity", "area") \
+            .join(peers, "entity", "left").withColumn("is_peer", F.coalesce("is_peer", F.lit(False)))
 
     def cells(self) -> DataFrame:
         """Per request, indicator and period with a focus or peer row.
@@ -107,15 +89,20 @@ class RequestScope:
         Columns: request columns, indicator, period, focus_value, peer_total,
         peer_n (non-NULL peer values), peer_max, peer_min.
         """
-        v = F.col("value")
-        totals = self.peer_rows().groupBy("area", "indicator", "period").agg(
-            F.sum(v).alias("peer_total"), F.count(v).alias("peer_n"),
-            F.max(v).alias("peer_max"), F.min(v).alias("peer_min"))
-        both = _in_window(self.valid, totals).unionByName(self.focus_rows(), allowMissingColumns=True)
-        figures = ["focus_value", "peer_total", "peer_max", "peer_min"]
-        return both.groupBy(*REQ, "indicator", "period").agg(
-            *[F.max(c).alias(c) for c in figures],
-            F.coalesce(F.max("peer_n"), F.lit(0)).alias("peer_n"))
+        focuses = self.valid.select(F.col("focus").alias("entity"), F.lit(True).alias("is_focus")).distinct()
+        rows = self.pnl.join(self.places().join(focuses, "entity", "left"), "entity")
+        v = F.when(F.col("is_peer"), F.col("value"))
+        # An area's totals carry the values of the few entities that requests focus on.
+        totals = rows.where(F.col("is_peer") | F.col("is_focus")).groupBy("area", "indicator", "period").agg(
+            F.sum(v).alias("peer_total"), F.count(v).alias("peer_n"), F.max(v).alias("peer_max"), F.min(v).alias("peer_min"),
+            F.bool_or("is_peer").alias("has_peers"),
+            F.collect_list(F.when(F.col("is_focus"), F.struct("entity", "value"))).alias("focuses"))
+        own = F.filter("focuses", lambda f: f["entity"] == F.col("focus"))
+        return self.selections().join(totals, ["area", "indicator"]).where(
+            F.col("period").between(F.col("start_period"), F.col("end_period"))
+        ).withColumn("own", own).where(F.col("has_peers") | (F.size("own") > 0)).select(
+            *REQ, "indicator", "period", F.get("own", F.lit(0))["value"].alias("focus_value"),
+            "peer_total", "peer_n", "peer_max", "peer_min")
 
     def summary(self) -> DataFrame:
         """One row per valid request and selected indicator, with exact totals.
@@ -146,30 +133,34 @@ class RequestScope:
             mean_of(F.col("peer_total"), F.col("peer_n")).alias("peer_mean_exact"),
         )
 
-    def entity_grid(self) -> DataFrame:
+    def entity_grid(self, absent: bool = False) -> DataFrame:
         """Per selected (request, indicator): every peer and the focus with its window mean.
 
-        Peers without rows in the window have a NULL mean. Columns: request
-        columns, indicator, entity, is_focus, is_peer, total, n, mean_exact,
-        focus_total, focus_n, focus_mean_exact.
+        Only those with a series for the indicator are listed, unless
+        ``absent`` asks for all peers; without values in the window the mean is
+        NULL. Columns: request columns, indicator, entity, is_focus, is_peer, total, n,
+        mean_exact, start_value and end_value (those of the window's first and last
+        period), focus_total, focus_n, focus_mean_exact.
         """
-        window = ["area", "indicator", "start_period", "end_period"]
-        sel = self.summary().select(*REQ, "indicator", "focus_total", "focus_n",
-                                    "focus_mean_exact")
-        windows = sel.select(*window).distinct()
-        means = windows.join(self.peer_rows(), ["area", "indicator"]).where(
-            F.col("period").between(F.col("start_period"), F.col("end_period"))
-        ).groupBy(*window, "entity").agg(F.sum("value").alias("total"), F.count("value").alias("n"))
-        listed = windows.join(members(self.entities), "area").join(means, [*window, "entity"], "left")
-        peers = sel.join(listed, window).select(
-            *sel.columns, "entity", F.lit(True).alias("is_peer"), "total", "n")
-        focus = sel.where(~F.col("focus_is_member")).select(
-            *sel.columns, F.col("focus").alias("entity"), F.lit(False).alias("is_peer"),
-            F.col("focus_total").alias("total"), F.col("focus_n").alias("n"))
-        return peers.unionByName(focus).select(
-            "*", (F.col("entity") == F.col("focus")).alias("is_focus"),
-            mean_of(F.col("total"), F.coalesce(F.col("n"), F.lit(0))).alias("mean_exact"),
-        )
+        totals, places = entity_totals(self.pnl), self.places()
+        if absent:
+            listed = self.selections().join(places, "area")
+        else:
+            totals = totals.join(places, "entity")
+            listed = self.selections()
+        shared = ["entity", "indicator"] if absent else ["area", "indicator"]
+        grid = listed.join(totals, shared, "left" if absent else "inner").withColumn("is_focus", F.col("entity") == F.col("focus"))
+        start, end = F.col("start_period"), F.col("end_period")
+        at = lambda period: in_window(F.col("steps"), period, period)
+        value_at = lambda period: F.when(at(period)["n"] > 0, at(period)["total"].cast(VALUE_TYPE))
+        group = Window.partitionBy(*RI)
+        of_focus = lambda c: F.max(F.when(F.col("is_focus"), F.col(c))).over(group).alias(f"focus_{c}")
+        sums = grid.where(F.col("is_peer") | F.col("is_focus")).withColumn("sums", in_window(F.col("steps"), start, end)).select(
+            *REQ, "indicator", "entity", "is_peer", "is_focus", F.col("sums.total").alias("total"), F.col("sums.n").alias("n"),
+            F.col("sums.n_rows").alias("n_rows"), value_at(start).alias("start_value"), value_at(end).alias("end_value"),
+            mean_of(F.col("sums.total"), F.col("sums.n")).alias("mean_exact"))
+        return sums.select("*", of_focus("total"), of_focus("n"), of_focus("mean_exact"),
+                           F.max("n_rows").over(group).alias("selected")).where("selected > 0").drop("n_rows", "selected")
 
 
 def focus_vs_peers(scope: RequestScope, blank_as_zero: bool = False) -> DataFrame:
@@ -223,7 +214,7 @@ def endpoint_change(scope: RequestScope) -> DataFrame:
 
 def distance_to_focus(scope: RequestScope) -> DataFrame:
     """Each peer's (and the focus's) window mean, distance from the focus and similarity."""
-    g = scope.entity_grid()
+    g = scope.entity_grid(absent=True)
     d = F.abs(F.col("mean_exact") - F.col("focus_mean_exact"))
     return g.select("request_id", "indicator", "entity",
                     as_double(F.col("mean_exact")).alias("entity_mean"),
@@ -232,21 +223,13 @@ def distance_to_focus(scope: RequestScope) -> DataFrame:
 
 def focus_rank(scope: RequestScope) -> DataFrame:
     """Dense ascending rank of the focus's window mean among its peers' means."""
-    g = scope.entity_grid().where(F.col("is_peer"))
     m, fm = F.col("mean_exact"), F.col("focus_mean_exact")
-    ranked = g.groupBy("request_id", "indicator").agg(
-        F.first(fm, ignorenulls=True).alias("fm"),
-        F.count_distinct(F.when(m < fm, m)).alias("below"),
-        F.count(m).alias("n_ranked"),
-    )
-    sel = scope.summary().select("request_id", "indicator", "focus_mean_exact")
-    return sel.join(ranked, RI, "left").select(
-        "request_id", "indicator",
-        as_double(F.col("focus_mean_exact")).alias("focus_mean"),
-        F.when(F.col("focus_mean_exact").isNotNull(),
-               F.coalesce(F.col("below"), F.lit(0)) + 1).cast("int").alias("rank"),
-        F.coalesce(F.col("n_ranked"), F.lit(0)).cast("bigint").alias("n_ranked"),
-    )
+    peer_mean = F.when(F.col("is_peer"), m)
+    ranked = scope.entity_grid().groupBy(*RI).agg(
+        F.max(fm).alias("fm"), F.count_distinct(F.when(peer_mean < fm, m)).alias("below"),
+        F.count(peer_mean).alias("n_ranked"))
+    return ranked.select(*RI, as_double(F.col("fm")).alias("focus_mean"),
+                         F.when(F.col("fm").isNotNull(), F.col("below") + 1).cast("int").alias("rank"), "n_ranked")
 
 
 def nearest_peers(scope: RequestScope) -> DataFrame:
@@ -266,21 +249,16 @@ def request_ranking_chart(scope: RequestScope) -> DataFrame:
     """Every peer's and the focus's window mean with a signed sort key and dense rank."""
     g = scope.entity_grid().where(F.col("mean_exact").isNotNull())
     g = g.join(scope.indicators.select("indicator", "higher_is_better"), "indicator", "left")
-    peers = g.where(F.col("is_peer"))
-    w = Window.partitionBy("request_id", "indicator").orderBy("mean_exact")
-    peer_ranks = peers.select(*RI, "entity", F.dense_rank().over(w).alias("dense_rank"))
-    fr = focus_rank(scope).select(*RI, F.col("rank").alias("_focus_rank"))
-    sort_key = F.when(F.col("higher_is_better") == F.lit(False), -F.col("mean_exact")) \
-        .otherwise(F.col("mean_exact"))
-    out = g.join(peer_ranks, [*RI, "entity"], "left").join(fr, RI, "left")
-    return out.select(
-        "request_id", "indicator", "entity",
-        as_double(F.col("mean_exact")).alias("entity_mean"),
-        as_double(sort_key).alias("sort_key"),
-        F.when(F.col("is_focus"), F.col("_focus_rank")).otherwise(F.col("dense_rank"))
-        .cast("int").alias("dense_rank"),
-        F.col("is_focus"),
-    )
+    # A focus that is no peer gets the rank its mean would take: peers with a smaller one come first.
+    by_mean = Window.partitionBy(*RI).orderBy("mean_exact")
+    new_mean = F.col("is_peer") & (F.row_number().over(Window.partitionBy(*RI, "mean_exact").orderBy(F.desc("is_peer"), "entity")) == 1)
+    g = g.withColumn("new_mean", new_mean.cast("int"))
+    smaller = F.sum("new_mean").over(by_mean) - F.max("new_mean").over(Window.partitionBy(*RI, "mean_exact"))
+    m = F.col("mean_exact")
+    return g.select(
+        "request_id", "indicator", "entity", as_double(m).alias("entity_mean"),
+        as_double(F.when(F.col("higher_is_better") == F.lit(False), -m).otherwise(m)).alias("sort_key"),
+        (smaller + 1).cast("int").alias("dense_rank"), F.col("is_focus"))
 
 
 def request_trend_series(scope: RequestScope) -> DataFrame:
@@ -336,7 +314,7 @@ def dashboard_parity_figures(scope: RequestScope) -> DataFrame:
     changes = scope.summary().select(*RI, F.inline(F.array(
         measure("focus_change", F.col("focus"), percent(fe - fs, fs)),
         measure("peer_change", F.col("focus"), percent(te * ns - ts * ne, ts * ne)))))
-    g = scope.entity_grid().select(*RI, "focus", "entity", "is_peer", zero("mean_exact").alias("m"),
+    g = scope.entity_grid(absent=True).select(*RI, "focus", "entity", "is_peer", zero("mean_exact").alias("m"),
                                    zero("focus_mean_exact").alias("fm"),
                                    F.coalesce("mean_exact", "focus_mean_exact").isNotNull().alias("known"))
     below = F.count_distinct(F.when(F.col("is_peer") & (F.col("m") < F.col("fm")), F.col("m")))
@@ -355,25 +333,3 @@ def request_units(scope: RequestScope) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("n_indicators"),
         selected_value(F.col("short_unit")).cast("string").alias("unit"),
     )
-
-
-def leaders(scope: RequestScope) -> DataFrame:
-    """The ``top_k`` best peers (focus excluded) by window mean and direction.
-
-    Columns: request_id, indicator, position, entity, total, n, mean_exact.
-    """
-    g = scope.entity_grid().where(
-        F.col("is_peer") & ~F.col("is_focus") & F.col("mean_exact").isNotNull())
-    g = g.join(scope.indicators.select("indicator", "higher_is_better")
-               .where(F.col("higher_is_better").isNotNull()), "indicator")
-    key = better_key(F.col("mean_exact"), F.col("higher_is_better"))
-    w = Window.partitionBy("request_id", "indicator").orderBy(key.desc(), F.col("entity"))
-    return g.select("request_id", "indicator", F.row_number().over(w).alias("position"),
-                    "entity", "total", "n", "mean_exact", "top_k").where(
-        F.col("position") <= F.col("top_k")).drop("top_k")
-
-
-def _joined_names(rows: DataFrame, name: str) -> DataFrame:
-    ordered = F.array_sort(F.collect_list(F.struct("position", "entity")))
-    return rows.groupBy(*RI).agg(
-        F.array_join(F.transform(ordered, lambda x: x["entity"]), ", ").alias(name))

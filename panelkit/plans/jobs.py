@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators import (
-    compare, neighbours, panel, ranking, reports, requests, scorecard, trends,
+    compare, neighbours, panel, ranking, reports, requests, running, scorecard, trends,
 )
 from panelkit.session import output_path
 from panelkit.sources import sinks, wide_files
@@ -274,6 +274,18 @@ def trend_insights(spark: SparkSession, root: str) -> DataFrame:
     return reports.trend_insights(_scope(spark, root))
 
 
+# --- any span of years ------------------------------------------------------------
+
+def peer_means_any_selection(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return running.peer_means_any_selection(_panel(t), t.geo_units)
+
+
+def gap_by_choice_of_years(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return running.gap_by_choice_of_years(_panel(t), t.geo_units)
+
+
 # --- wide-file ingestion and stored tables -------------------------------------
 
 def unpivot_wide_lines(spark: SparkSession, root: str) -> DataFrame:

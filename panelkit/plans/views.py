@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.operators import compare, panel, ranking, reports, trends
+from panelkit.operators import panel, reports
 from panelkit.operators.requests import RequestScope
 from panelkit.session import output_path
 from panelkit.sources import sinks, wide_files
@@ -22,48 +24,52 @@ STANDARD_VIEWS = [
 ]
 
 
-def standard_analyses(values: DataFrame, entities: DataFrame,
-                      indicators: DataFrame) -> dict[str, DataFrame]:
-    """The seven analyses over the given facts and dimensions, by query name."""
-    pnl = panel.panel(values, indicators)
-    return {
-        "flat_panel": panel.flat_panel(values, entities, indicators),
-        "gap_to_peer_mean": compare.gap_to_peer_mean(pnl, entities),
-        "period_change": trends.period_change(pnl),
-        "directional_rank": ranking.directional_rank(pnl, entities, indicators),
-        "change_over_period": trends.change_over_period(pnl),
-        "rebase_index": trends.rebase_index(pnl),
-        "cagr": trends.cagr(pnl),
-    }
+def stored_table(path: str) -> str:
+    """The name under which SQL reads the Parquet table at ``path``."""
+    return f"parquet.`{path.replace('`', '``')}`"
+
+
+def view_text(name: str, **tables: str) -> str:
+    """The SQL text of a view over the tables ``facts``, ``entities`` and ``indicators``."""
+    read = lambda part: resources.files("panelkit.plans").joinpath(f"view_text/{part}.sql").read_text(encoding="utf-8")
+    panel_text = read("panel").format(**tables)
+    return read(name).format(panel=panel_text, members=read("members").format(panel=panel_text, **tables), **tables)
 
 
-def register_views(spark: SparkSession, values: DataFrame, entities: DataFrame,
-                   indicators: DataFrame) -> DataFrame:
+def register_views(spark: SparkSession, values: DataFrame | str, entities: DataFrame | str,
+                   indicators: DataFrame | str) -> DataFrame:
     """Publish the seven analyses as session views; re-registering replaces them.
 
-    Returns one row per view: view_name, query_name. A view keeps the list of
-    files its tables had; after files were added or replaced,
-    ``refresh_views`` (or ``REFRESH TABLE`` with the view's name) brings it up
-    to date.
+    Tables are given by name: one of the catalogue, or ``stored_table`` for a
+    path. A view is kept as SQL text that Spark resolves at each query, so
+    it always shows the tables as they are then. A DataFrame is taken too, but
+    keeps the list of its files; see ``refresh_views``.
+
+    Returns one row per view: view_name, query_name.
     """
-    analyses = standard_analyses(values, entities, indicators)
-    for view, query in STANDARD_VIEWS:
-        analyses[query].createOrReplaceTempView(view)
+    tables = {"facts": values, "entities": entities, "indicators": indicators}
+    for name, source in tables.items():
+        if isinstance(source, DataFrame):
+            tables[name] = f"panelkit_{name}"
+            source.createOrReplaceTempView(tables[name])
+    for view, _ in STANDARD_VIEWS:
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS\n{view_text(view, **tables)}")
     return spark.createDataFrame(STANDARD_VIEWS, "view_name string, query_name string")
 
 
 def refresh_views(spark: SparkSession) -> None:
-    """Let the registered views see the files their tables have now.
+    """Let views over DataFrames see the files their tables have now.
 
-    Only lists the files again; nothing is computed or registered anew.
+    Only lists the files again; nothing is computed or registered anew. Views
+    over named tables need no refresh.
     """
     for view, _ in STANDARD_VIEWS:
         spark.catalog.refreshTable(view)
 
 
 def register_views_job(spark: SparkSession, root: str) -> DataFrame:
-    t = load_tables(spark, root)
-    return register_views(spark, t.indicator_values, t.geo_units, t.indicator_specs)
+    return register_views(spark, *[stored_table(f"{root}/{name}.parquet")
+                                   for name in ("indicator_values", "geo_units", "indicator_specs")])
 
 
 def refresh_report_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -93,7 +99,8 @@ def refresh_report_tables(spark: SparkSession, root: str, out: str | None = None
                                        output_path(spark, "refresh/indicators", out),
                                        partition_by=None, check_key=None)
     values = facts.select("entity", "period", "indicator", "value")
-    register_views(spark, values, t.geo_units, t.indicator_specs)
+    register_views(spark, stored_table(output_path(spark, "refresh/facts", out)),
+                   stored_table(f"{root}/geo_units.parquet"), stored_table(f"{root}/indicator_specs.parquet"))
     scope = RequestScope(t.report_requests, values, entities,
                          t.indicator_specs.join(indicators_dim.select("indicator"),
                                                 "indicator", "left_semi"))

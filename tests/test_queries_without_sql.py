@@ -155,6 +155,32 @@ def test_refreshed_views_serve_appended_facts(spark, tmp_path):
     assert {v: spark.table(v).count() for v in before} == {v: n + 1 for v, n in before.items()}
 
 
+def test_views_show_appended_facts_by_themselves(spark, tmp_path):
+    from tests.small_panel import VALUE_SCHEMA, frames
+    stored = {name: str(tmp_path / name) for name in ("facts", "entities", "indicators")}
+    for frame, path in zip(frames(spark), stored.values()):
+        frame.write.parquet(path)
+    views.register_views(spark, *map(views.stored_table, stored.values()))
+    names = [v for v, _ in views.STANDARD_VIEWS if v not in ("v_change_over_period", "v_cagr")]
+    before = {v: spark.table(v).count() for v in names}
+    spark.createDataFrame([("PL", 2020, "GHG_PC", 3)], "entity string, period int, indicator string, value int") \
+        .selectExpr("entity", "period", "indicator", "CAST(value AS DECIMAL(12,3)) value").write.mode("append").parquet(stored["facts"])
+    assert {v: spark.table(v).count() for v in names} == {v: n + 1 for v, n in before.items()}
+    mean = spark.table("v_focus_vs_peers").where("period = 2020").first()
+    assert (mean.entity, mean.peer_mean, mean.gap) == ("PL", 3.0, 0.0)
+    spark.createDataFrame([("PL", 2025, "GHG_PC", None)], VALUE_SCHEMA).write.mode("append").parquet(stored["facts"])
+    assert spark.table("v_change_over_period").where("entity = 'PL' AND indicator = 'GHG_PC'").first().last_period == 2025
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_view_text_gives_the_same_rows_and_types_as_its_query(spark, scale):
+    root = _folder(scale)
+    for view, query in ((r.view_name, r.query_name) for r in views.register_views_job(spark, root).collect()):
+        via_sql, direct = spark.table(view), getattr(jobs, query)(spark, root)
+        assert via_sql.dtypes == direct.dtypes
+        assert via_sql.exceptAll(direct).isEmpty() and direct.exceptAll(via_sql).isEmpty(), view
+
+
 BATCH_JOBS = ["gap_to_peer_mean", "directional_rank", "dense_rank_entities", "cagr",
               "rebase_index", "kpi_summary", "nearest_peers_all", "area_rankings",
               "load_wide_files", "late_files", "approx_rank_percentile"]
