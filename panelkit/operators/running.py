@@ -17,36 +17,41 @@ from panelkit.operators.panel import member_rows
 TOTAL_TYPE = "decimal(22,3)"
 
 
-def running_totals(rows: DataFrame, series: list[str]) -> DataFrame:
-    """One row per series with ``steps``, an entry for every period that has a row, in order.
+def summed_up(rows: DataFrame, series: list[str]) -> DataFrame:
+    """Sums of ``total``, ``n`` and ``n_rows`` up to and including each row's period.
 
-    ``rows`` has the columns ``series``, ``period``, ``total``, ``n`` (values in
-    ``total``) and ``n_rows`` (rows, with or without value), one row per period.
-    Entries hold their sums up to and including the entry's period.
+    ``rows`` has one row per period of a series: ``total``, ``n`` (values in it)
+    and ``n_rows`` (rows, with or without value).
     """
     w = Window.partitionBy(*series).orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
-    so_far = rows.select(*series, F.struct(
-        "period", F.coalesce(F.sum("total").over(w), F.lit(0)).cast(TOTAL_TYPE).alias("total"),
-        F.sum("n").over(w).alias("n"), F.sum("n_rows").over(w).alias("n_rows")).alias("step"))
-    return so_far.groupBy(*series).agg(F.array_sort(F.collect_list("step")).alias("steps"))
+    return rows.select(
+        *series, "period", F.coalesce(F.sum("total").over(w), F.lit(0)).cast(TOTAL_TYPE).alias("total"),
+        F.sum("n").over(w).alias("n"), F.sum("n_rows").over(w).alias("n_rows"),
+        F.coalesce("total", F.lit(0)).cast(TOTAL_TYPE).alias("own_total"), F.col("n").alias("own_n"))
+
+
+def running_totals(rows: DataFrame, series: list[str]) -> DataFrame:
+    """One row per series with ``steps``: the sums of ``summed_up``, an entry per period, in order."""
+    step = F.struct("period", "total", "n", "n_rows")
+    return summed_up(rows, series).groupBy(*series).agg(F.array_sort(F.collect_list(step)).alias("steps"))
+
+
+def entity_rows(pnl: DataFrame) -> DataFrame:
+    """The panel as rows for ``summed_up``, with the other columns it has."""
+    return pnl.select("*", F.col("value").alias("total"), F.col("value").isNotNull().cast("bigint").alias("n"),
+                      F.lit(1).cast("bigint").alias("n_rows"))
 
 
 def entity_totals(pnl: DataFrame) -> DataFrame:
     """Running totals of every entity and indicator."""
-    rows = pnl.select("entity", "indicator", "period", F.col("value").alias("total"),
-                      F.col("value").isNotNull().cast("bigint").alias("n"), F.lit(1).cast("bigint").alias("n_rows"))
-    return running_totals(rows, ["entity", "indicator"])
+    return running_totals(entity_rows(pnl), ["entity", "indicator"])
 
 
-def area_totals(pnl: DataFrame, entities: DataFrame, together: bool = False) -> DataFrame:
-    """Running totals of the members of every area, and with ``together`` of all areas (``area`` NULL)."""
+def area_rows(pnl: DataFrame, entities: DataFrame) -> DataFrame:
+    """Yearly totals of the members of every area, as rows for ``summed_up``."""
     v = F.col("value")
-    figures = [F.sum(v).alias("total"), F.count(v).alias("n"), F.count(F.lit(1)).alias("n_rows")]
-    rows = member_rows(pnl, entities).groupBy("area", "indicator", "period").agg(*figures)
-    if together:
-        rows = rows.groupingSets([["area", "indicator", "period"], ["indicator", "period"]], "area", "indicator", "period").agg(
-            *[F.sum(c).alias(c) for c in ("total", "n", "n_rows")])
-    return running_totals(rows, ["area", "indicator"])
+    return member_rows(pnl, entities).groupBy("area", "indicator", "period").agg(
+        F.sum(v).alias("total"), F.count(v).alias("n"), F.count(F.lit(1)).alias("n_rows"))
 
 
 def in_window(steps: Column, start: Column, end: Column) -> Column:
@@ -77,7 +82,10 @@ def peer_means_any_selection(pnl: DataFrame, entities: DataFrame) -> DataFrame:
     longest listed window inside it. The number of rows follows the areas,
     indicators and years, not the members.
     """
-    totals = area_totals(pnl, entities, together=True).withColumn("periods", observed_periods(F.col("steps")))
+    sets = [["area", "indicator", "period"], ["indicator", "period"]]
+    rows = area_rows(pnl, entities).groupingSets(sets, "area", "indicator", "period").agg(
+        *[F.sum(c).alias(c) for c in ("total", "n", "n_rows")])
+    totals = running_totals(rows, ["area", "indicator"]).withColumn("periods", observed_periods(F.col("steps")))
     windows = all_windows(totals, "periods").withColumn(
         "sums", in_window(F.col("steps"), F.col("start_period"), F.col("end_period")))
     return windows.select("area", "indicator", "start_period", "end_period",
@@ -92,16 +100,23 @@ def gap_by_choice_of_years(pnl: DataFrame, entities: DataFrame) -> DataFrame:
     is the member's mean less the pooled mean of its area over the same years,
     to 6 decimals. The lowest and highest are the earliest such windows.
     """
-    own = member_rows(pnl, entities).select("entity", "area", "indicator", "period", "value")
-    areas = area_totals(pnl, entities).select("area", "indicator", F.col("steps").alias("peers"))
-    series = entity_totals(own).join(entities.select("entity", "area"), "entity") \
-        .join(areas, ["area", "indicator"]).withColumn("periods", observed_periods(F.col("steps")))
+    own = summed_up(entity_rows(member_rows(pnl, entities)), ["entity", "area", "indicator"]).where("own_n > 0")
+    peers = summed_up(area_rows(pnl, entities), ["area", "indicator"]).select(
+        "area", "indicator", "period", *[F.col(c).alias(f"peer_{c}") for c in ("total", "n", "own_total", "own_n")])
+    years = F.array_sort(F.collect_list(F.struct(
+        "period", "total", "n", "own_total", "own_n", "peer_total", "peer_n", "peer_own_total", "peer_own_n")))
+    series = own.join(peers, ["area", "indicator", "period"]).groupBy("entity", "area", "indicator").agg(years.alias("years"))
+
     # Every window stays inside its series' row: a few hundred at most, as there are that many pairs of years.
-    mean = lambda steps, s, e: mean_of(in_window(F.col(steps), s, e)["total"], in_window(F.col(steps), s, e)["n"])
-    gap = lambda s, e: F.round(mean("steps", s, e) - mean("peers", s, e), 6).cast("decimal(20,6)")
-    windows = F.flatten(F.transform("periods", lambda s: F.transform(
-        F.filter("periods", lambda e: e >= s), lambda e: F.struct(gap(s, e).alias("gap"), s.alias("start"), e.alias("end")))))
-    found = series.where(F.size("periods") > 0).select("entity", "area", "indicator", windows.alias("windows"))
+    def mean(first: Column, last: Column, who: str) -> Column:
+        inside = lambda c: last[who + c] - first[who + c] + first[f"{who}own_{c}"]
+        return mean_of(inside("total"), inside("n"))
+
+    gap = lambda s, e: F.round(mean(s, e, "") - mean(s, e, "peer_"), 6).cast("decimal(20,6)")
+    windows = F.flatten(F.transform("years", lambda s, i: F.transform(
+        F.slice("years", i + 1, F.size("years")),
+        lambda e: F.struct(gap(s, e).alias("gap"), s["period"].alias("start"), e["period"].alias("end")))))
+    found = series.select("entity", "area", "indicator", windows.alias("windows"))
     count = lambda keep: F.size(F.filter("windows", keep)).cast("bigint")
     above, below, n = count(lambda w: w["gap"] > 0), count(lambda w: w["gap"] < 0), F.size("windows").cast("bigint")
     lowest = F.array_min("windows")
