@@ -10,13 +10,15 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: adaptive execution re-plans joins from runtime
 # sizes (a side is broadcast only when its measured size is under the
 # threshold, otherwise the join stays a sort-merge join), splits skewed join
-# partitions and coalesces small shuffle partitions.
+# partitions and coalesces small shuffle partitions. Checkpoints that nothing
+# refers to any more are removed.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

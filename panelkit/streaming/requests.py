@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from panelkit.operators.reports import kpi_summary
 from panelkit.operators.requests import RequestScope
 from panelkit.sources.sinks import materialize
-from panelkit.streaming.wide_files import _exists
+from panelkit.streaming.wide_files import _exists, _read_or_empty
 
 REQUEST_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()),
@@ -31,6 +31,9 @@ REQUEST_SCHEMA = T.StructType([
     T.StructField("top_k", T.IntegerType()),
     T.StructField("requested_at", T.TimestampType()),
 ])
+ANSWER_STATE = ("request_id bigint, indicator string, focus_value double, peer_value double, gap double, "
+                "focus_change double, peer_change double, gap_status string, change_status string, "
+                "focus_arrow string, peer_arrow string, gap_arrow string")
 
 
 class KpiAnswerer:
@@ -76,8 +79,8 @@ def start_request_stream(spark: SparkSession, landing: str, open_panel: Callable
 
 
 def stream_answers(spark: SparkSession, answers: str) -> DataFrame:
-    """Every answer written so far, without the batch bookkeeping."""
-    return spark.read.parquet(answers).drop("batch_id")
+    """Every answer written so far, without the batch bookkeeping; empty before the first request."""
+    return _read_or_empty(spark, answers, ANSWER_STATE)
 
 
 def answers_path(store: str) -> str:

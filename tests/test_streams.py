@@ -1,11 +1,15 @@
 """Streams over small tables that change while the stream is stopped."""
 
+import random
 from datetime import datetime
 from decimal import Decimal
 
+from panelkit.operators.compare import peer_mean
 from panelkit.operators.panel import panel
+from panelkit.operators.reports import kpi_summary
+from panelkit.operators.requests import RequestScope
 from panelkit.sources.sinks import wide_header
-from panelkit.sources.wide_files import FILE_SCHEMA, LINE_SCHEMA, PERIODS
+from panelkit.sources.wide_files import FILE_SCHEMA, LINE_SCHEMA, PERIODS, load_wide_files
 from panelkit.streaming import requests as request_stream
 from panelkit.streaming import wide_files as file_stream
 from tests.small_panel import VALUE_SCHEMA, frames, requests, values_rows
@@ -48,6 +52,83 @@ def test_files_wait_for_their_lines_and_withdrawn_values_leave_the_means(spark,
     assert run() == (set(), set())
 
 
+def test_lines_after_the_last_notice_are_loaded_at_the_next_start(spark, tmp_path):
+    _, entities, indicators = frames(spark)
+    landing, lines, store, progress = (str(tmp_path / n) for n in ("landing", "lines", "store", "progress"))
+    start = lambda: file_stream.start_wide_file_stream(
+        spark, landing, lines, entities, indicators, store, progress, peer_means=True).awaitTermination()
+    spark.createDataFrame([_notice(1, 1)], FILE_SCHEMA).write.parquet(landing)
+    spark.createDataFrame([], LINE_SCHEMA).write.parquet(lines)
+    start()
+    assert file_stream.stream_facts(spark, store).isEmpty()
+    spark.createDataFrame(_lines(1, "5"), LINE_SCHEMA).write.mode("append").parquet(lines)
+    start()
+    assert file_stream.stream_facts(spark, store).where("value = 5").count() == len(PERIODS)
+
+
+def test_means_follow_revisions_through_passes_that_were_cut_short(spark, tmp_path):
+    _, entities, indicators = frames(spark)
+    lines, store = str(tmp_path / "lines"), str(tmp_path / "store")
+    upsert = file_stream.WideFileUpserter(lines, entities, indicators, store, peer_means=True, slices=3)
+    rng = random.Random(5)
+    delivered = []
+
+    class Cut(Exception):
+        pass
+
+    for number in range(1, 6):
+        # Made up: each release gives some members new figures and withdraws others.
+        chosen = rng.sample(["PL", "DE", "SE", "MT", "CZ", "EU27_2020"], 4)
+        rows = [(number, 0, wide_header(PERIODS))] + [
+            (number, i, "\t".join([f"A,REN,PC,{e}", *[rng.choice([":", "1.5", str(number)]) for _ in PERIODS]]))
+            for i, e in enumerate(chosen, 1)]
+        delivered += rows
+        spark.createDataFrame(rows, LINE_SCHEMA).write.mode("append").parquet(lines)
+        notice = spark.createDataFrame([_notice(number, 9 if number == 3 else number)], FILE_SCHEMA)
+        replace, fails = upsert._replace_slices, ["series_lines", "facts", None][number % 3]
+
+        def cut(rows, name):
+            if name == fails:
+                raise Cut(name)
+            replace(rows, name)
+
+        upsert._replace_slices = cut
+        try:
+            upsert(notice, number)
+        except Cut:
+            upsert._replace_slices = replace
+            upsert(notice, number)
+        upsert._replace_slices = replace
+    files = spark.createDataFrame([_notice(n, 9 if n == 3 else n) for n in range(1, 6)], FILE_SCHEMA)
+    facts = load_wide_files(files, spark.createDataFrame(delivered, LINE_SCHEMA), entities, indicators)
+    assert sorted(file_stream.stream_facts(spark, store).collect()) == sorted(facts.collect())
+    columns = ["area", "period", "indicator", "peer_mean", "n_observed"]
+    expected = peer_mean(facts.drop("flag", "file_id"), entities).select(columns)
+    assert sorted(file_stream.stream_peer_means(spark, store).select(columns).collect()) == sorted(expected.collect())
+
+
+def test_small_deliveries_rewrite_only_their_slices(spark, tmp_path):
+    _, entities, indicators = frames(spark)
+    lines, store = str(tmp_path / "lines"), tmp_path / "store"
+    upsert = file_stream.WideFileUpserter(lines, entities, indicators, str(store), slices=16)
+    seen = []
+    for number, members in ((1, ["PL", "DE", "SE", "MT", "CZ"]), (2, ["SE"])):
+        rows = [(number, 0, wide_header(PERIODS))] + [
+            (number, i, "\t".join([f"A,REN,PC,{e}", *["3"] * len(PERIODS)])) for i, e in enumerate(members, 1)]
+        spark.createDataFrame(rows, LINE_SCHEMA).write.mode("append").parquet(lines)
+        upsert(spark.createDataFrame([_notice(number, number)], FILE_SCHEMA), number)
+        seen.append({str(p) for p in (store / "facts").rglob("part-*.parquet")})
+    replaced = seen[0] - seen[1]
+    assert len(seen[0]) > 2 and len(replaced) == 1 and len(seen[1]) == len(seen[0])
+
+
+def test_no_request_gives_no_answers(spark, tmp_path):
+    answers = request_stream.stream_answers(spark, str(tmp_path / "none"))
+    _, entities, indicators = frames(spark)
+    scope = RequestScope(requests(spark, []), panel(frames(spark)[0], indicators), entities, indicators)
+    assert answers.collect() == [] and answers.dtypes == kpi_summary(scope).dtypes
+
+
 def test_requests_are_answered_from_the_current_facts(spark, tmp_path):
     _, entities, indicators = frames(spark)
     landing, facts, answers, progress = (str(tmp_path / n) for n in ("landing", "facts", "answers", "progress"))
