@@ -36,22 +36,19 @@ def segment_key(line: Column, length: Column, number: int, parts: int, shift: in
                       F.substring(line, (start + shift + 1).cast("int"), size.cast("int")))
 
 
-def own_keys(line: Column, max_edits: int) -> list[Column]:
-    """Keys under which a line is found."""
-    return [segment_key(line, F.length(line), i, max_edits + 1) for i in range(max_edits + 1)]
+def lookup_keys(line: Column, length: Column, max_edits: int) -> list[tuple[int, bool, Column]]:
+    """Keys under which a line looks for others that are as long or up to ``max_edits`` shorter.
 
-
-def lookup_keys(line: Column, max_edits: int) -> list[tuple[int, Column]]:
-    """Keys under which a line looks for others that are as long or up to ``max_edits`` shorter, and how much shorter.
-
-    A segment can only have moved by edits before it, and must leave enough
-    edits for the rest, which rules out most places.
+    With each key come how much shorter, and whether it is one of the line's
+    own segments, under which others find it. A segment can only have moved by
+    edits before it, and must leave enough edits for the rest, which rules out
+    most places.
     """
     keys = []
     for less in range(max_edits + 1):
         for i in range(max_edits + 1):
             low, high = max(-i, less - (max_edits - i)), min(i, less + (max_edits - i))
-            keys += [(less, segment_key(line, F.length(line) - less, i, max_edits + 1, s)) for s in range(low, high + 1)]
+            keys += [(less, not less and not s, segment_key(line, length - less, i, max_edits + 1, s)) for s in range(low, high + 1)]
     return keys
 
 
@@ -81,26 +78,50 @@ def allowed_edits(size: Column, max_edits: int) -> Column:
     return F.least(F.lit(max_edits), F.floor(size / PER_EDIT) + 1)
 
 
-def near_lines(classes: DataFrame, max_edits: int, least_chars: int, scratch: Scratch) -> DataFrame:
-    """Pairs ``a``, ``b`` of different lines as close as the length of the shorter one allows."""
-    long = classes.where(F.col("size") >= least_chars).withColumn("letters", letter_counts(F.col("line")))
+def segment_rows(classes: DataFrame, max_edits: int) -> DataFrame:
+    """Every key of every line: segment, key, letters, n and whether the segment is the line's own."""
     line, size = F.col("line"), F.col("size")
-    found, looking = [], []
+    parts = []
     for edits in range(min(1, max_edits), max_edits + 1):
-        found.append(long.where(allowed_edits(size, max_edits) == edits).select(
-            F.col("key").alias("a"), F.col("letters").alias("x"), F.explode(F.array(*own_keys(line, edits))).alias("segment")))
         # A line just long enough for another edit also looks for shorter ones that allow one less.
-        keys = [F.when(allowed_edits(size - less, max_edits) == edits, key) for less, key in lookup_keys(line, edits)]
-        looking.append(long.where(allowed_edits(size, max_edits).between(edits, edits + 1)).select(
-            F.col("key").alias("b"), F.col("letters").alias("y"), F.explode(F.array_compact(F.array(*keys))).alias("segment")))
-    close = (F.col("a") != F.col("b")) & within_reach(F.col("x"), F.col("y"), max_edits)
-    pairs = scratch.store(reduce(DataFrame.unionByName, found).join(reduce(DataFrame.unionByName, looking), "segment")
-                          .where(close).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        keys = [F.struct(F.lit(own).alias("own"), F.when(allowed_edits(size - less, max_edits) == edits, key).alias("segment"))
+                for less, own, key in lookup_keys(line, size, edits)]
+        parts.append(classes.where(allowed_edits(size, max_edits).between(edits, edits + 1)).select(
+            "key", "letters", "n", F.inline(F.array(*keys))).where("segment IS NOT NULL"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def near_lines(classes: DataFrame, max_edits: int, scratch: Scratch) -> DataFrame:
+    """Connect lines as close as the length of the shorter one allows: ``node`` and ``component``.
+
+    First every line meets only the most frequent of the lines with its segment.
+    That joins large groups of near copies, and only lines of a segment that
+    are still in different components then meet one another.
+    """
+    rows = segment_rows(classes, max_edits)
+    leads = rows.where("own").groupBy("segment").agg(
+        F.count(F.lit(1)).alias("n_own"), F.max(F.struct("n", "key", "letters")).alias("lead"))
+    met = scratch.store(rows.drop("n").join(leads, "segment").where((F.col("n_own") > 1) | (F.col("key") != F.col("lead.key"))))
     text = classes.select("key", "line")
-    both = pairs.join(text.select(F.col("key").alias("a"), F.col("line").alias("x")), "a") \
-        .join(text.select(F.col("key").alias("b"), F.col("line").alias("y")), "b")
-    allowed = allowed_edits(F.least(F.length("x"), F.length("y")), max_edits)
-    return both.where(F.levenshtein("x", "y", max_edits).between(0, allowed)).select("a", "b")
+
+    def close(pairs: DataFrame) -> DataFrame:
+        """Those of these pairs, with letter counts, whose lines are close."""
+        some = pairs.where(within_reach(F.col("x"), F.col("y"), max_edits)).select(
+            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        both = some.join(text.select(F.col("key").alias("a"), F.col("line").alias("x")), "a") \
+            .join(text.select(F.col("key").alias("b"), F.col("line").alias("y")), "b")
+        allowed = allowed_edits(F.least(F.length("x"), F.length("y")), max_edits)
+        return both.where(F.levenshtein("x", "y", max_edits).between(0, allowed)).select("a", "b")
+
+    joined = connected_components(close(met.where(F.col("key") != F.col("lead.key")).select(
+        F.col("key").alias("a"), F.col("letters").alias("x"), F.col("lead.key").alias("b"), F.col("lead.letters").alias("y"))), scratch)
+    several = met.where("n_own > 1").join(joined.withColumnRenamed("node", "key"), "key", "left") \
+        .withColumn("component", F.coalesce("component", "key"))
+    side = lambda key, letters, component: [F.col("key").alias(key), F.col("letters").alias(letters), F.col("component").alias(component)]
+    apart = several.where("own").select("segment", *side("a", "x", "of_a")).join(
+        several.select("segment", *side("b", "y", "of_b")), "segment").where("of_a != of_b")
+    links = joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(close(apart))
+    return connected_components(links, scratch)
 
 
 def drop_repeated_lines(docs: DataFrame, scratch: Scratch, max_edits: int = 2, least_chars: int = 20,
@@ -127,8 +148,9 @@ def drop_repeated_lines(docs: DataFrame, scratch: Scratch, max_edits: int = 2, l
     place = F.struct("doc_id", "line_no")
     classes = scratch.store(lines.groupBy("key").agg(
         F.min(place).alias("first"), F.count(F.lit(1)).alias("n"), F.first("line").alias("line"))
-        .withColumn("size", F.length("line")))
-    joined = connected_components(near_lines(classes, max_edits, least_chars, scratch), scratch)
+        .withColumn("size", F.length("line"))
+        .withColumn("letters", F.when(F.col("size") >= least_chars, letter_counts(F.col("line")))))
+    joined = near_lines(classes.where(F.col("size") >= least_chars), max_edits, scratch)
     placed = classes.select("key", "first", "n", "size").join(joined.withColumnRenamed("node", "key"), "key", "left") \
         .withColumn("component", F.coalesce("component", "key"))
     frequent = placed.groupBy("component").agg(F.min("first").alias("stays"), F.sum("n").alias("n"), F.max("size").alias("size")) \
@@ -140,8 +162,8 @@ def drop_repeated_lines(docs: DataFrame, scratch: Scratch, max_edits: int = 2, l
     per = repeated.groupBy("doc_id").agg(F.collect_set("line_no").alias("repeated"))
     cut = docs.join(per, "doc_id", "left").select(
         "carried", "doc_id", "text", F.split(F.coalesce("text", F.lit("")), "\n").alias("lines"), "repeated")
-    cut = cut.withColumn("rest", F.when(F.col("repeated").isNotNull(), F.filter(
-        "lines", lambda x, i: ~F.array_contains("repeated", i))))
+    stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "repeated")
+    cut = cut.withColumn("rest", F.transform(stay, lambda i: F.get("lines", i)))
     filled = lambda c: F.size(F.filter(c, lambda x: x.rlike(r"[^ \t\r\f\x0B]")))
     return cut.select(
         *[F.col(f"carried.`{c}`") for c in carry], "doc_id",
