@@ -176,6 +176,48 @@ def focus_vs_peers(scope: RequestScope, blank_as_zero: bool = False) -> DataFram
                     as_double(p).alias("peer_mean"), as_double(f - p).alias("gap"))
 
 
+def gap_as_requested(scope: RequestScope, history: DataFrame) -> DataFrame:
+    """The gap each request could have shown when it was made, beside today's.
+
+    ``history`` holds the spans of every fact: entity, period, indicator,
+    known_from, known_until (NULL: still current) and value. Peers' totals
+    are summed up over their changes first, so a request meets a few totals of
+    its area for each year, and picks those known at its moment. Requests
+    without a time give no rows.
+    """
+    asked = scope.requests.where(F.col("requested_at").isNotNull()).select("request_id", "requested_at")
+    asks = scope.selections().join(asked, "request_id").select(
+        *RI, "focus", "area", "start_period", "end_period", F.inline(F.array(
+            F.struct(F.lit("then").alias("moment"), F.col("requested_at").alias("at")),
+            F.struct(F.lit("now").alias("moment"), F.lit(None).cast("timestamp").alias("at")))))
+    cell, v = ["area", "indicator", "period"], F.col("value")
+    # A span adds its value when it begins and takes it away when it ends.
+    changes = history.join(members(scope.entities), "entity").select(*cell, "value", F.inline(F.array(
+        F.struct(F.lit(1).alias("sign"), F.col("known_from").alias("at")),
+        F.struct(F.lit(-1).alias("sign"), F.col("known_until").alias("at"))))).where("at IS NOT NULL")
+    sign = F.col("sign")
+    steps = changes.groupBy(*cell, F.col("at").alias("known_from")).agg(
+        F.sum(v * sign).alias("total"), F.sum(F.when(v.isNotNull(), sign)).alias("n"), F.sum(sign).alias("n_rows"))
+    by_time = Window.partitionBy(*cell).orderBy("known_from")
+    peers = steps.select(*cell, "known_from", F.lead("known_from").over(by_time).alias("known_until"), *[
+        F.sum(c).over(by_time).alias(f"peer_{c}") for c in ("total", "n", "n_rows")])
+    own = history.select(F.col("entity").alias("focus"), "indicator", "period", "known_from", "known_until", v.alias("focus_total"),
+                         v.isNotNull().cast("int").alias("focus_n"), F.lit(1).alias("focus_n_rows"))
+    known = F.when(F.col("at").isNull(), F.col("known_until").isNull()).otherwise(
+        (F.col("known_from") <= F.col("at")) & (F.col("known_until").isNull() | (F.col("known_until") > F.col("at"))))
+    in_span = known & F.col("period").between(F.col("start_period"), F.col("end_period"))
+    figures = [f"{who}_{c}" for who in ("peer", "focus") for c in ("total", "n", "n_rows")]
+    met = asks.join(peers, ["area", "indicator"]).where(in_span).select(*RI, "moment", *figures[:3]).unionByName(
+        asks.join(own, ["focus", "indicator"]).where(in_span).select(*RI, "moment", *figures[3:]), allowMissingColumns=True)
+    at = lambda moment, c: F.coalesce(F.sum(F.when(F.col("moment") == moment, F.col(c))), F.lit(0))
+    mean = lambda moment, who: mean_of(at(moment, f"{who}_total"), at(moment, f"{who}_n"))
+    means = met.groupBy(*RI).agg(
+        *[mean(m, who).alias(f"{name}_{m}") for m in ("then", "now") for who, name in (("focus", "focus"), ("peer", "peers"))],
+        (at("now", "peer_n_rows") + at("now", "focus_n_rows")).alias("n_rows")).where("n_rows > 0")
+    return means.select(*RI, *[as_double(c).alias(name) for m in ("then", "now") for name, c in (
+        (f"focus_{m}", F.col(f"focus_{m}")), (f"peers_{m}", F.col(f"peers_{m}")), (f"gap_{m}", F.col(f"focus_{m}") - F.col(f"peers_{m}")))])
+
+
 def pinned_values(scope: RequestScope) -> DataFrame:
     """Focus value and peer mean at the window's start and end periods."""
     s = scope.summary()

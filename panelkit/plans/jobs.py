@@ -15,7 +15,7 @@ from panelkit.operators import (
     compare, neighbours, panel, ranking, reports, requests, running, scorecard, trends,
 )
 from panelkit.session import output_path
-from panelkit.sources import sinks, wide_files
+from panelkit.sources import headers, history, sinks, wide_files
 from panelkit.sources.tables import load_tables
 
 
@@ -330,6 +330,46 @@ def load_wide_folder(spark: SparkSession, root: str, folder: str, out: str | Non
     return _store_loaded(spark, load_tables(spark, root), lines, "folder", out)
 
 
+def load_files_by_header(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load files that name their own years, store facts and quarantine, return the facts."""
+    t = load_tables(spark, root)
+    sinks.write_table(headers.quarantine_by_header(t.stat_files, t.stat_lines),
+                      output_path(spark, "by_header_quarantine", out), partition_by=None, check_key=None)
+    facts = headers.load_files_by_header(t.stat_files, t.stat_lines, t.geo_units, t.indicator_specs)
+    return sinks.write_facts(facts, output_path(spark, "by_header_facts", out), replace_all=True)
+
+
+def guarded_load(spark: SparkSession, root: str, out: str | None = None, max_bad_share: float = 0.002) -> DataFrame:
+    """Load the files but stop those with too many unreadable cells; return what became of each.
+
+    Lines are split once and stored; the counts that decide and the facts both
+    come from them, and nothing is written before every file is judged.
+    """
+    t = load_tables(spark, root)
+    good = sinks.materialize(wide_files.good_lines(t.stat_files, t.stat_lines))
+    outcomes = sinks.materialize(wide_files.file_outcomes(t.stat_files, t.stat_lines, good, max_bad_share))
+    passed = good.join(outcomes.where("outcome = 'loaded'").select("file_id"), "file_id", "left_semi")
+    facts = sinks.write_facts(wide_files.newest_facts(wide_files.serve(passed, t.geo_units, t.indicator_specs)),
+                              output_path(spark, "guarded_facts", out), replace_all=True)
+    return outcomes.join(facts.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_facts")), "file_id", "left") \
+        .withColumn("n_facts", F.coalesce("n_facts", F.lit(0)))
+
+
+def fact_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store every value a fact ever had with the time it was current, and return it."""
+    t = load_tables(spark, root)
+    spans = history.fact_history(t.stat_files, t.stat_lines, t.geo_units, t.indicator_specs)
+    stored = sinks.write_table(spans, output_path(spark, "fact_history", out), replace_all=True,
+                               check_key=["entity", "period", "indicator", "known_from"])
+    return stored.select(*spans.columns)
+
+
+def gap_as_requested(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    spans = history.line_history(t.stat_files, t.stat_lines, t.geo_units, t.indicator_specs)
+    return requests.gap_as_requested(_scope(spark, root), history.value_history(spans))
+
+
 def flag_summary(spark: SparkSession, root: str) -> DataFrame:
     return wide_files.flag_summary(loaded_facts(spark, root))
 

@@ -15,6 +15,8 @@ number of files.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -126,11 +128,16 @@ def serving_lines(files: DataFrame, lines: DataFrame, entities: DataFrame,
 
     Matching on dataset, breakdown, unit code and geo code is exact.
     """
+    return serve(good_lines(files, lines, periods), entities, indicators)
+
+
+def serve(good: DataFrame, entities: DataFrame, indicators: DataFrame) -> DataFrame:
+    """Those of the good lines that an indicator selects, for known entities."""
     specs = indicators.select(
         "indicator", "dataset", F.col("breakdown_code").alias("breakdown"), "unit_code")
     known = entities.select(F.col("entity").alias("geo"))
     return (
-        good_lines(files, lines, periods)
+        good
         .join(specs, ["dataset", "breakdown", "unit_code"])
         .join(known, "geo", "left_semi")
         .withColumnRenamed("geo", "entity")
@@ -157,13 +164,34 @@ def load_wide_files(files: DataFrame, lines: DataFrame, entities: DataFrame,
 
     Columns: entity, period, indicator, value decimal(12,3), flag, file_id.
     """
-    win = latest_lines(serving_lines(files, lines, entities, indicators, periods))
-    cells = _explode_cells(win, periods)
+    return newest_facts(serving_lines(files, lines, entities, indicators, periods), periods)
+
+
+def newest_facts(serving: DataFrame, periods: list[int] = PERIODS) -> DataFrame:
+    """Typed facts of the newest line of every series."""
+    cells = _explode_cells(latest_lines(serving), periods)
     return cells.select(
         "entity", "period", "indicator", F.col("parsed.value").alias("value"),
         F.col("parsed.flag").alias("flag"), F.col("file_id").cast("bigint"))
 
 
+def file_outcomes(files: DataFrame, lines: DataFrame, good: DataFrame, max_bad_share: float,
+                  periods: list[int] = PERIODS) -> DataFrame:
+    """What becomes of each file: file_id, ``outcome``, ``n_cells`` and ``n_bad`` of its good lines.
+
+    A file is rejected for its header, and stopped if more than ``max_bad_share``
+    of its cells can't be read.
+    """
+    bad = F.size(F.filter("cells", lambda c: parse_cell(c)["status"] == "bad"))
+    counts = good.groupBy("file_id").agg(F.sum(F.size("cells")).alias("n_cells"), F.sum(bad).alias("n_bad"))
+    accepted = accepted_files(files, lines, periods).select("file_id", F.lit(True).alias("accepted"))
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    most = count("n_cells").cast("decimal(20,0)") * F.lit(Decimal(str(max_bad_share)))
+    outcome = F.when(F.col("accepted").isNull(), "rejected").when(count("n_bad") > most, "stopped").otherwise("loaded")
+    return delivered_files(files).select("file_id").join(accepted, "file_id", "left").join(counts, "file_id", "left").select(
+        "file_id", outcome.alias("outcome"), count("n_cells").alias("n_cells"), count("n_bad").alias("n_bad"))
+
+
 def flag_summary(loaded: DataFrame) -> DataFrame:
     """Counts of loaded values by publication flag per indicator and year."""
     return loaded.groupBy("indicator", "period", "flag").agg(
