@@ -78,14 +78,17 @@ def allowed_edits(size: Column, max_edits: int) -> Column:
     return F.least(F.lit(max_edits), F.floor(size / PER_EDIT) + 1)
 
 
-def segment_rows(classes: DataFrame, max_edits: int) -> DataFrame:
-    """Every key of every line: segment, key, letters, n and whether the segment is the line's own."""
+def segment_rows(classes: DataFrame, max_edits: int, only_own: bool = False) -> DataFrame:
+    """Every key of every line: segment, key, letters, n and whether the segment is the line's own.
+
+    With ``only_own``, the keys for other places are not made at all.
+    """
     line, size = F.col("line"), F.col("size")
     parts = []
     for edits in range(min(1, max_edits), max_edits + 1):
         # A line just long enough for another edit also looks for shorter ones that allow one less.
         keys = [F.struct(F.lit(own).alias("own"), F.when(allowed_edits(size - less, max_edits) == edits, key).alias("segment"))
-                for less, own, key in lookup_keys(line, size, edits)]
+                for less, own, key in lookup_keys(line, size, edits) if own or not only_own]
         parts.append(classes.where(allowed_edits(size, max_edits).between(edits, edits + 1)).select(
             "key", "letters", "n", F.inline(F.array(*keys))).where("segment IS NOT NULL"))
     return reduce(DataFrame.unionByName, parts)
@@ -99,7 +102,7 @@ def near_lines(classes: DataFrame, max_edits: int, scratch: Scratch) -> DataFram
     are still in different components then meet one another.
     """
     rows = segment_rows(classes, max_edits)
-    leads = rows.where("own").groupBy("segment").agg(
+    leads = segment_rows(classes, max_edits, only_own=True).groupBy("segment").agg(
         F.count(F.lit(1)).alias("n_own"), F.max(F.struct("n", "key", "letters")).alias("lead"))
     met = scratch.store(rows.drop("n").join(leads, "segment").where((F.col("n_own") > 1) | (F.col("key") != F.col("lead.key"))))
     text = classes.select("key", "line")
