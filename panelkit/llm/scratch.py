@@ -23,6 +23,9 @@ class Scratch:
         self._root = f"{checkpoint_dir(spark)}/{unique_name('llm')}"
         self._paths: dict[int, str] = {}
         self._names = count()
+        # Held on to, so that the folder can go after the session has stopped.
+        self._jvm_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._jvm_path(self._root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         atexit.register(self.clear)
 
     def folder(self, name: str) -> str:
@@ -43,11 +46,8 @@ class Scratch:
             self._delete(self._paths.pop(id(df)))
 
     def clear(self) -> None:
-        """Remove the whole folder, if the session still runs."""
-        if self._spark.sparkContext._jsc is not None:
-            self._delete(self._root)
+        """Remove the whole folder."""
+        self._delete(self._root)
 
     def _delete(self, path: str) -> None:
-        jvm_path = self._spark._jvm.org.apache.hadoop.fs.Path(path)
-        files = jvm_path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration())
-        files.delete(jvm_path, True)
+        self._files.delete(self._jvm_path(path), True)
