@@ -359,12 +359,14 @@ def dashboard_parity_figures(scope: RequestScope) -> DataFrame:
     g = scope.entity_grid(absent=True).select(*RI, "focus", "entity", "is_peer", zero("mean_exact").alias("m"),
                                    zero("focus_mean_exact").alias("fm"),
                                    F.coalesce("mean_exact", "focus_mean_exact").isNotNull().alias("known"))
-    below = F.count_distinct(F.when(F.col("is_peer") & (F.col("m") < F.col("fm")), F.col("m")))
-    ranks = g.groupBy(*RI, "focus").agg((below + 1).alias("rank")).select(
-        *RI, F.inline(F.array(measure("focus_rank", F.col("focus"), F.col("rank")))))
-    distances = g.select(*RI, F.inline(F.array(measure(
-        "distance", F.col("entity"), F.when(F.col("known"), F.abs(F.col("m") - F.col("fm")))))))
-    return changes.unionByName(ranks).unionByName(distances)
+    # The focus's own row also carries its rank, so that one list of peers gives both.
+    smaller = F.collect_set(F.when(F.col("is_peer") & (F.col("m") < F.col("fm")), F.col("m")))
+    g = g.withColumn("rank", F.size(smaller.over(Window.partitionBy(*RI))) + 1)
+    distance = measure("distance", F.col("entity"), F.when(F.col("known"), F.abs(F.col("m") - F.col("fm"))))
+    rank = measure("focus_rank", F.col("focus"), F.col("rank"))
+    of_peers = g.select(*RI, F.inline(F.array_compact(F.array(
+        distance, F.when(F.col("entity") == F.col("focus"), rank)))))
+    return changes.unionByName(of_peers)
 
 
 def request_units(scope: RequestScope) -> DataFrame:
