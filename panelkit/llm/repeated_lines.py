@@ -17,53 +17,51 @@ from pyspark.sql import functions as F
 from panelkit.llm.components import connected_components
 from panelkit.llm.scratch import Scratch
 
-#: Letters whose counts rule out most lines that share a segment but differ elsewhere.
-LETTERS = "etaonirs"
+#: Characters whose counts rule out most lines that share a segment but differ elsewhere.
+COUNTED = "abcdefghijklmnopqrstuvwxyz ,.AST"
+LOW_BITS = (1 << len(COUNTED)) - 1
 #: Characters of a line for every further edit allowed.
 PER_EDIT = 50
 
 
-def segment(length: Column, number: int, parts: int) -> tuple[Column, Column]:
+def segment(length: Column, number: Column, parts: Column) -> tuple[Column, Column]:
     """Start (from 0) and size of one of ``parts`` nearly equal segments; longer ones come last."""
     size, short = F.floor(length / parts), parts - length % parts
-    return number * size + F.greatest(F.lit(0), number - short), size + (F.lit(number) >= short).cast("int")
+    return number * size + F.greatest(F.lit(0), number - short), size + (number >= short).cast("int")
 
 
-def segment_key(line: Column, length: Column, number: int, parts: int, shift: int = 0) -> Column:
-    """Hash of a segment as a line of ``length`` has it, read ``shift`` characters further on."""
-    start, size = segment(length, number, parts)
-    return F.xxhash64(F.lit(number), length.cast("int"),
-                      F.substring(line, (start + shift + 1).cast("int"), size.cast("int")))
+def places(max_edits: int) -> list[tuple[int, int, int, bool]]:
+    """Where a line looks for segments of others that are as long or up to ``max_edits`` shorter.
 
-
-def lookup_keys(line: Column, length: Column, max_edits: int) -> list[tuple[int, bool, Column]]:
-    """Keys under which a line looks for others that are as long or up to ``max_edits`` shorter.
-
-    With each key come how much shorter, and whether it is one of the line's
-    own segments, under which others find it. A segment can only have moved by
-    edits before it, and must leave enough edits for the rest, which rules out
-    most places.
+    How much shorter, the segment's number, how many characters further on it
+    is read, and whether it is one of the line's own segments, under which
+    others find it. A segment can only have moved by edits before it, and must
+    leave enough edits for the rest, which rules out most places.
     """
-    keys = []
+    found = []
     for less in range(max_edits + 1):
         for i in range(max_edits + 1):
             low, high = max(-i, less - (max_edits - i)), min(i, less + (max_edits - i))
-            keys += [(less, not less and not s, segment_key(line, length - less, i, max_edits + 1, s)) for s in range(low, high + 1)]
-    return keys
+            found += [(less, i, shift, not less and not shift) for shift in range(low, high + 1)]
+    return found
 
 
 def letter_counts(line: Column) -> Column:
-    """How often each of eight frequent letters occurs, modulo 256, a byte each."""
-    counts = [F.length(line) - F.length(F.replace(line, F.lit(x), F.lit(""))) for x in LETTERS]
-    return sum((F.shiftleft(F.pmod(n, F.lit(256)).cast("long"), 8 * i) for i, n in enumerate(counts)), F.lit(0))
+    """How often each of 32 characters occurs, modulo 4: all low bits in the lower half, all high bits in the upper."""
+    bits = []
+    for i, x in enumerate(COUNTED):
+        n = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(x), F.lit("")))
+        bits += [F.shiftleft(n.bitwiseAND(F.lit(1)).cast("long"), i),
+                 F.shiftleft(n.bitwiseAND(F.lit(2)).cast("long"), i + len(COUNTED) - 1)]
+    return reduce(Column.bitwiseOR, bits)
 
 
 def within_reach(x: Column, y: Column, max_edits: int) -> Column:
-    """Whether lines with these letter counts can be that close: an edit adds one letter and takes one at most."""
-    byte = lambda c, i: F.shiftrightunsigned(c, 8 * i).bitwiseAND(F.lit(255))
-    apart = [(byte(x, i) - byte(y, i) + 128).bitwiseAND(F.lit(255)) - 128 for i in range(len(LETTERS))]
-    more, fewer = (sum((F.greatest(s * d, F.lit(0)) for d in apart), F.lit(0)) for s in (1, -1))
-    return (more <= max_edits) & (fewer <= max_edits)
+    """Whether lines with these letter counts can be that close: an edit changes two counts by one at most."""
+    differ = x.bitwiseXOR(y)
+    odd = differ.bitwiseAND(F.lit(LOW_BITS))
+    by_two = F.shiftrightunsigned(differ, len(COUNTED)).bitwiseAND(F.bitwise_not(odd))
+    return F.bit_count(odd) + 2 * F.bit_count(by_two) <= 2 * max_edits
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -79,19 +77,20 @@ def allowed_edits(size: Column, max_edits: int) -> Column:
 
 
 def segment_rows(classes: DataFrame, max_edits: int, only_own: bool = False) -> DataFrame:
-    """Every key of every line: segment, key, letters, n and whether the segment is the line's own.
+    """Hash of every segment that a line has or looks for: key, n, own and segment.
 
-    With ``only_own``, the keys for other places are not made at all.
+    With ``only_own``, those for other places are not made at all.
     """
-    line, size = F.col("line"), F.col("size")
-    parts = []
-    for edits in range(min(1, max_edits), max_edits + 1):
-        # A line just long enough for another edit also looks for shorter ones that allow one less.
-        keys = [F.struct(F.lit(own).alias("own"), F.when(allowed_edits(size - less, max_edits) == edits, key).alias("segment"))
-                for less, own, key in lookup_keys(line, size, edits) if own or not only_own]
-        parts.append(classes.where(allowed_edits(size, max_edits).between(edits, edits + 1)).select(
-            "key", "letters", "n", F.inline(F.array(*keys))).where("segment IS NOT NULL"))
-    return reduce(DataFrame.unionByName, parts)
+    at = [F.struct(*[F.lit(v).alias(k) for k, v in zip(("edits", "less", "number", "shift", "own"), (edits, *place))])
+          for edits in range(min(1, max_edits), max_edits + 1) for place in places(edits) if place[-1] or not only_own]
+    # In UTF-32 all characters have the same size, so a segment is found without reading the line up to it.
+    coded = classes.select("key", "n", "size", F.encode("line", "UTF-32").alias("coded"))
+    # A line just long enough for another edit also looks for shorter ones that allow one less.
+    spread = coded.select("*", F.inline(F.array(*at))).withColumn("length", F.col("size") - F.col("less")) \
+        .where(allowed_edits(F.col("length"), max_edits) == F.col("edits"))
+    start, size = segment(F.col("length"), F.col("number"), F.col("edits") + 1)
+    text = F.substring("coded", (4 * (start + F.col("shift")) + 1).cast("int"), (4 * size).cast("int"))
+    return spread.select("key", "n", "own", F.xxhash64("number", "length", text).alias("segment"))
 
 
 def near_lines(classes: DataFrame, max_edits: int, scratch: Scratch) -> DataFrame:
@@ -101,29 +100,35 @@ def near_lines(classes: DataFrame, max_edits: int, scratch: Scratch) -> DataFram
     That joins large groups of near copies, and only lines of a segment that
     are still in different components then meet one another.
     """
-    rows = segment_rows(classes, max_edits)
     leads = segment_rows(classes, max_edits, only_own=True).groupBy("segment").agg(
-        F.count(F.lit(1)).alias("n_own"), F.max(F.struct("n", "key", "letters")).alias("lead"))
-    met = scratch.store(rows.drop("n").join(leads, "segment").where((F.col("n_own") > 1) | (F.col("key") != F.col("lead.key"))))
-    text = classes.select("key", "line")
+        F.count(F.lit(1)).alias("n_own"), F.max(F.struct("n", "key")).alias("lead"))
+    met = scratch.store(segment_rows(classes, max_edits).drop("n").join(leads, "segment")
+                        .where((F.col("n_own") > 1) | (F.col("key") != F.col("lead.key")))
+                        .select("segment", "key", "own", "n_own", F.col("lead.key").alias("lead")))
+    # Most lines meet no other, so only the rest are looked at more closely.
+    some = met.select("key").union(met.select("lead")).distinct()
+    text = scratch.store(classes.join(some, "key", "left_semi").select("key", "line", letter_counts(F.col("line")).alias("letters")))
+
+    def lettered(rows: DataFrame, key: str, letters: str) -> DataFrame:
+        return rows.join(text.select(F.col("key").alias(key), F.col("letters").alias(letters)), key)
 
     def close(pairs: DataFrame) -> DataFrame:
-        """Those of these pairs, with letter counts, whose lines are close."""
-        some = pairs.where(within_reach(F.col("x"), F.col("y"), max_edits)).select(
-            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        both = some.join(text.select(F.col("key").alias("a"), F.col("line").alias("x")), "a") \
+        """Those of these pairs ``a``, ``b`` whose lines are close."""
+        both = pairs.join(text.select(F.col("key").alias("a"), F.col("line").alias("x")), "a") \
             .join(text.select(F.col("key").alias("b"), F.col("line").alias("y")), "b")
         allowed = allowed_edits(F.least(F.length("x"), F.length("y")), max_edits)
         return both.where(F.levenshtein("x", "y", max_edits).between(0, allowed)).select("a", "b")
 
-    joined = connected_components(close(met.where(F.col("key") != F.col("lead.key")).select(
-        F.col("key").alias("a"), F.col("letters").alias("x"), F.col("lead.key").alias("b"), F.col("lead.letters").alias("y"))), scratch)
-    several = met.where("n_own > 1").join(joined.withColumnRenamed("node", "key"), "key", "left") \
+    reachable = within_reach(F.col("x"), F.col("y"), max_edits)
+    pair = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
+    to_lead = met.where("key != lead").select(F.least("key", "lead").alias("a"), F.greatest("key", "lead").alias("b")).distinct()
+    joined = connected_components(close(lettered(lettered(to_lead, "a", "x"), "b", "y").where(reachable).select("a", "b")), scratch)
+    several = lettered(met.where("n_own > 1"), "key", "letters").join(joined.withColumnRenamed("node", "key"), "key", "left") \
         .withColumn("component", F.coalesce("component", "key"))
     side = lambda key, letters, component: [F.col("key").alias(key), F.col("letters").alias(letters), F.col("component").alias(component)]
     apart = several.where("own").select("segment", *side("a", "x", "of_a")).join(
-        several.select("segment", *side("b", "y", "of_b")), "segment").where("of_a != of_b")
-    links = joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(close(apart))
+        several.select("segment", *side("b", "y", "of_b")), "segment").where("of_a != of_b").where(reachable)
+    links = joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(close(apart.select(*pair).distinct()))
     return connected_components(links, scratch)
 
 
@@ -151,8 +156,7 @@ def drop_repeated_lines(docs: DataFrame, scratch: Scratch, max_edits: int = 2, l
     place = F.struct("doc_id", "line_no")
     classes = scratch.store(lines.groupBy("key").agg(
         F.min(place).alias("first"), F.count(F.lit(1)).alias("n"), F.first("line").alias("line"))
-        .withColumn("size", F.length("line"))
-        .withColumn("letters", F.when(F.col("size") >= least_chars, letter_counts(F.col("line")))))
+        .withColumn("size", F.length("line")))
     joined = near_lines(classes.where(F.col("size") >= least_chars), max_edits, scratch)
     placed = classes.select("key", "first", "n", "size").join(joined.withColumnRenamed("node", "key"), "key", "left") \
         .withColumn("component", F.coalesce("component", "key"))
