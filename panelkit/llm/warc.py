@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -24,8 +24,8 @@ from panelkit.llm.scratch import Scratch
 
 MAGIC = b"\x1f\x8b\x08"
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
-#: Bytes read at a time, and the longest header taken for one.
-CHUNK, LONGEST_HEADER = 1 << 20, 1 << 16
+#: Bytes read at a time, bytes looked at together, and the longest header taken for one.
+CHUNK, PIECE, LONGEST_HEADER = 1 << 20, 1 << 14, 1 << 16
 
 RECORDS = ("archive string, offset long, record_type string, record_id string, target_uri string, "
            "refers_to string, payload_digest string, payload_bytes long, payload binary, "
@@ -84,11 +84,41 @@ def write_archives(pages: DataFrame, scratch: Scratch, least_repeat: int = 100)
     return scratch.store(marked.mapInArrow(run, "path string"))
 
 
+class Blocks:
+    """A file read in blocks of ``CHUNK`` bytes, the last few of which are kept for the next look."""
+
+    def __init__(self, file: pa.NativeFile, kept: int = 4):
+        self._file, self._kept, self._blocks = file, kept, {}
+        self.size = file.size()
+
+    def read_at(self, size: int, offset: int) -> bytes:
+        """Up to ``size`` bytes from ``offset``; fewer only at the end of the file."""
+        parts, end = [], min(offset + size, self.size)
+        while offset < end:
+            number, start = divmod(offset, CHUNK)
+            part = self._block(number)[start:start + end - offset]
+            if not part:
+                raise OSError(f"the file ends at {offset} bytes instead of {self.size}")
+            parts.append(part)
+            offset += len(part)
+        return b"".join(parts)
+
+    def _block(self, number: int) -> bytes:
+        if number not in self._blocks:
+            if len(self._blocks) == self._kept:
+                del self._blocks[next(iter(self._blocks))]
+            self._blocks[number] = self._file.read_at(CHUNK, number * CHUNK)
+        return self._blocks[number]
+
+
 class Bytes:
-    """A stream of chunks that can be looked through and gone back in."""
+    """A stream of chunks that can be looked through and gone back in.
+
+    ``ahead``, if there is one, reads bytes further on without those before them.
+    """
 
-    def __init__(self, chunks: Iterator[bytes]):
-        self._chunks, self._held, self.at = chunks, bytearray(), 0
+    def __init__(self, chunks: Iterator[bytes], ahead: Callable[[int, int], bytes] | None = None):
+        self._chunks, self._held, self.at, self.ahead = chunks, bytearray(), 0, ahead
 
     def peek(self, size: int) -> bytes:
         while len(self._held) < size and (more := next(self._chunks, None)) is not None:
@@ -137,7 +167,9 @@ def parse(stream: Bytes, need_digest: bool = False) -> Iterator[tuple[int, dict
                 problem = "no content length"
             else:
                 size = end + 4 + int(length)
-                whole = stream.peek(size + 4)
+                # A damaged length would otherwise bring in all that follows.
+                ends = stream.ahead is None or stream.ahead(4, at + size) == b"\r\n\r\n"
+                whole = stream.peek(size + 4) if ends else b""
                 block = whole[end + 4:size]
                 kind, _, digest = head.get("warc-block-digest", "").partition(":")
                 if whole[size:] != b"\r\n\r\n":
@@ -153,13 +185,13 @@ def parse(stream: Bytes, need_digest: bool = False) -> Iterator[tuple[int, dict
             yield at, head, block, 0, None
 
 
-def chunks(file: pa.NativeFile, offset: int) -> Iterator[bytes]:
-    while piece := file.read_at(CHUNK, offset):
+def chunks(file: Blocks, offset: int) -> Iterator[bytes]:
+    while piece := file.read_at(PIECE, offset):
         yield piece
         offset += len(piece)
 
 
-def unpacked(file: pa.NativeFile, offset: int) -> Iterator[tuple[bytes, int]]:
+def unpacked(file: Blocks, offset: int) -> Iterator[tuple[bytes, int]]:
     """Contents of the gzip member at ``offset``, piece by piece, with the position after it at its end.
 
     Raises ``zlib.error`` where the member is damaged or cut off.
@@ -176,10 +208,9 @@ def unpacked(file: pa.NativeFile, offset: int) -> Iterator[tuple[bytes, int]]:
     raise zlib.error("member is cut off")
 
 
-def next_member(file: pa.NativeFile, offset: int) -> int:
+def next_member(file: Blocks, offset: int) -> int:
     """Where the next gzip member that holds a record starts, or the end of the file."""
-    size = file.size()
-    while offset < size:
+    while offset < file.size:
         block = file.read_at(CHUNK, offset)
         found = block.find(MAGIC)
         if found < 0:
@@ -192,10 +223,10 @@ def next_member(file: pa.NativeFile, offset: int) -> int:
         except zlib.error:
             pass
         offset += 1
-    return size
+    return file.size
 
 
-def until_damage(file: pa.NativeFile, offset: int) -> Iterator[bytes]:
+def until_damage(file: Blocks, offset: int) -> Iterator[bytes]:
     try:
         for piece, _ in unpacked(file, offset):
             yield piece
@@ -203,7 +234,7 @@ def until_damage(file: pa.NativeFile, offset: int) -> Iterator[bytes]:
         return
 
 
-def is_plain(file: pa.NativeFile) -> bool:
+def is_plain(file: Blocks) -> bool:
     """Whether an archive is uncompressed; if its start is damaged, what can be read next decides."""
     start = file.read_at(5, 0)
     if start == b"WARC/" or start.startswith(MAGIC):
@@ -216,13 +247,14 @@ def salvage(file: pa.NativeFile) -> Iterator[tuple[int, dict | None, bytes, int,
 
     A member is checked to its end before its records count. Of a damaged one,
     those with a right digest before the damage are still given; the gap then
-    covers the member. Holds one record at a time.
+    covers the member. Holds one record at a time. The file is read forward once;
+    only members of several ``CHUNK`` are read again after their check.
     """
-    size, offset = file.size(), 0
+    file, offset = Blocks(file), 0
     if is_plain(file):
-        yield from parse(Bytes(chunks(file, 0)))
+        yield from parse(Bytes(chunks(file, 0), file.read_at))
         return
-    while offset < size:
+    while offset < file.size:
         end, problem = 0, None
         try:
             for _, end in unpacked(file, offset):
