@@ -144,8 +144,11 @@ def grade_documents(docs: DataFrame, ratings: DataFrame, n_grades: int = 3, want
     ``wanted`` or a better one; the best if not given) and ``kept``, true when
     that probability reaches ``least_probability``. Empty and NULL texts are
     graded by the thresholds alone. Without any rated document, the figures
-    are NULL and everything is kept. Repeated rows are graded alike.
+    are NULL and everything is kept. Repeated rows are graded alike. Grades
+    count from 0, which every document reaches, so ``wanted`` starts at 1.
     """
+    if wanted is not None and not 1 <= wanted < n_grades:
+        raise ValueError(f"wanted must be a grade from 1 to {n_grades - 1}, not {wanted}")
     model = train(docs, ratings, n_grades, sample_rows)
     chosen = docs.select("doc_id", "text")
     if model is None:

@@ -68,6 +68,11 @@ def test_licences_follow_from_sentences_in_order(spark):
     assert got == [(0, "MIT", 1), (1, "", 2), (5, "BSD-2-Clause", 3), (6, "Apache-2.0", 1), (6, "CC-BY-4.0", 1)]
 
 
+def test_identifiers_can_combine_licences(spark):
+    docs = spark.createDataFrame([(1, "x = 1\n# SPDX-License-Identifier: (MIT OR Apache-2.0)\ny = 2")], "doc_id long, text string")
+    assert sorted(r.license for r in licenses.find_licenses(docs).collect()) == ["Apache-2.0", "MIT"]
+
+
 #: Notices as their licences word them, line breaks included.
 GPL = """This program is free software{0} you can redistribute it and/or modify
 it under the terms of the GNU General Public License as published by
@@ -124,6 +129,17 @@ WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."""),
     ("MPL-2.0", 2, """This Source Code Form is subject to the terms of the Mozilla Public
 License, v. 2.0. If a copy of the MPL was not distributed with this
 file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    *((k, 4, GPL.format(";", ";", v).replace("This program", start).replace("General", f"{kind} General"))
+      for k, v, start, kind in (("LGPL-2.1-or-later", "2.1", "This library", "Lesser"), ("LGPL-3.0-or-later", "3", "This library", "Lesser"),
+                                ("AGPL-3.0-or-later", "3", "This program", "Affero"))),
+    ("BSD-3-Clause", 4, BSD + """
+
+3. Neither the name of A. Nyone nor the names of its contributors may
+   be used to endorse or promote products derived from this software without
+   specific prior written permission."""),
+    ("BSD-3-Clause", 4, BSD + "\n\nNeither the name of the University nor the names of its contributors may be used to endorse "
+     "or promote products derived from this software without specific prior written permission."),
+    ("CC0-1.0", 1, "To the extent possible under law, A. Nyone has waived all copyright and related or neighboring rights to this work."),
     ("Unlicense", 1, "This is free and unencumbered software released into the public domain."),
 ]
 
@@ -148,6 +164,10 @@ def test_one_line_notices_are_recognised_in_common_wordings(spark):
         "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0-only",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
         "Licensed under CC BY-NC 4.0": "CC-BY-NC-4.0", "Released under the BSD 3-Clause License": "BSD-3-Clause",
+        "// SPDX-License-Identifier: MIT\n// Made by hand": "MIT", "/* SPDX-License-Identifier: GPL-2.0+ */": "GPL-2.0-or-later",
+        "# SPDX-License-Identifier: LGPL-2.1-only": "LGPL-2.1-only", "SPDX-License-Identifier: GPL-2.0 WITH Classpath-exception-2.0": "GPL-2.0-only",
+        "This library is licensed under the GNU Lesser General Public License, version 2.1 or later.": "LGPL-2.1-or-later",
+        "Released under the AGPLv3": "AGPL-3.0-only", "This work is marked with CC0 1.0 Universal": "CC0-1.0",
         "This project is not licensed under the MIT License.": None, "Licensed under the license of its owner.": None}
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     got = {r.doc_id: r.license for r in licenses.find_licenses(docs).collect()}
@@ -265,3 +285,43 @@ def test_pipeline_keeps_the_columns_until_the_tokens(spark):
     final = corpus_pipeline.run(spark, folder)
     assert final.select("doc_id").exceptAll(docs.select("doc_id")).isEmpty()
     assert final.where(F.col("tokens").isNull()).isEmpty()
+
+
+class CountedFile:
+    """A file in memory that adds up the bytes read from it."""
+
+    def __init__(self, content):
+        self.content, self.n_read = content, 0
+
+    def size(self):
+        return len(self.content)
+
+    def read_at(self, size, offset):
+        part = self.content[offset:offset + size]
+        self.n_read += len(part)
+        return part
+
+
+@pytest.mark.parametrize("packed", [True, False])
+def test_archives_are_read_once(packed):
+    records = [warc.record(i, None, f"<p>{random.Random(i).random()}</p>" * 20, "", None) for i in range(5000)]
+    file = CountedFile(b"".join(warc.zlib.compress(r, wbits=31) if packed else r for r in records))
+    assert [int(head["warc-record-id"][10:-1]) for _, head, *_ in warc.salvage(file)] == list(range(5000))
+    assert file.n_read < 1.5 * file.size()
+
+
+def test_a_damaged_length_does_not_bring_in_the_rest(monkeypatch):
+    records = [warc.record(i, None, "x" * 100_000, "", None) for i in range(100)]
+    # Deliberately damaged for the test: the first record claims nine million bytes.
+    records[0] = re.sub(rb"\r\nContent-Length: [0-9]+\r\n\r\n", b"\r\nContent-Length: 9000000\r\n\r\n", records[0], count=1)
+    most, peek = [], warc.Bytes.peek
+    monkeypatch.setattr(warc.Bytes, "peek", lambda self, size: most.append(size) or peek(self, size))
+    rows = list(warc.salvage(CountedFile(b"".join(records))))
+    assert [why for *_, why in rows if why] == ["record without end"] and len(rows) == 100
+    assert max(most) <= warc.CHUNK
+
+
+def test_only_grades_that_tell_documents_apart_can_be_wanted(spark):
+    docs = spark.createDataFrame([(1, "text")], "doc_id long, text string")
+    with pytest.raises(ValueError, match="wanted"):
+        grading.grade_documents(docs, docs, wanted=0)
