@@ -84,6 +84,32 @@ def test_every_shared_passage_of_fifty_words_is_found(spark):
     assert all(r.n_words >= passages.LENGTH for r in got)
 
 
+def test_lines_with_a_changed_word_are_found_as_comparing_all_of_them_does(spark):
+    rng = random.Random(5)
+    texts = []
+    for _ in range(300):
+        line = prose(rng, rng.randrange(52, 61), 5000)
+        changed = list(line)
+        changed[len(line) // 2] = "changed"
+        for words in (line, changed):
+            texts.append("\n".join(" ".join(w) for w in (prose(rng, 20, 5000), words, prose(rng, 70, 5000))))
+    texts += ["\n\n", "\n" + " ".join(prose(rng, 50, 5000)), " ".join(prose(rng, 3000, 5000))]
+    owners = {}
+    for i, text in enumerate(texts):
+        for line in map(str.split, text.split("\n")):
+            if len(line) >= 50:
+                owners[i, len(owners)] = {tuple(line[k:k + 5]) for k in range(len(line) - 4)}
+    rows = list(owners.items())
+    expected = {b for k, ((a, _), x) in enumerate(rows) for (b, _), y in rows[k + 1:]
+                if a != b and len(x & y) >= 0.8 * len(x | y)}
+    assert len(expected) == 300
+    got = passages.shared_passages(frame(spark, texts), Scratch(spark)).collect()
+    removed = {r.doc_id for r in got if r.removed}
+    assert removed <= expected and len(removed) >= 0.9 * len(expected)
+    whole = {r.doc_id for r in got if r.removed and r.first_word == 20 and r.n_words >= 52}
+    assert len(whole) >= 0.9 * len(expected)
+
+
 def test_passages_in_crowded_bands_are_compared_with_one_another(spark):
     rng = random.Random(3)
     base = prose(rng, passages.LENGTH, 5000)
