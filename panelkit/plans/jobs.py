@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators import (
-    compare, neighbours, panel, ranking, reports, requests, running, scorecard, trends,
+    compare, neighbours, panel, progress, ranking, reports, requests, running, scorecard, trends,
 )
 from panelkit.session import output_path
 from panelkit.sources import headers, history, sinks, wide_files
@@ -431,6 +431,21 @@ def peer_clusters(spark: SparkSession, root: str) -> DataFrame:
     return neighbours.peer_clusters(_panel(t), t.geo_units, t.indicator_specs)
 
 
+def peer_cluster_profiles(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return neighbours.peer_cluster_profiles(_panel(t), t.geo_units, t.indicator_specs)
+
+
+def every_member_trend_insights(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return progress.every_member_trend_insights(_panel(t), t.geo_units, t.indicator_specs)
+
+
+def progress_conclusions(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return progress.progress_conclusions(_panel(t), t.geo_units, t.indicator_specs)
+
+
 def every_member_scorecard(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     return scorecard.every_member_scorecard(_panel(t), t.geo_units, t.indicator_specs)

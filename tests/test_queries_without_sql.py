@@ -131,6 +131,22 @@ def test_peer_clusters_recover_separated_groups(spark):
     assert all(r["cluster_size"] == 6 and r["n_indicators"] == 2 for r in out)
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_cluster_profiles_cover_every_member_once(spark, scale):
+    root = _folder(scale)
+    found = jobs.peer_cluster_profiles(spark, root).toPandas()
+    members = panel.members(jobs.load_tables(spark, root).geo_units)
+    means = jobs.entity_mean(spark, root).join(members, "entity").where("mean_value IS NOT NULL").toPandas()
+    for indicator, rows in found.groupby("indicator"):
+        values = means[means.indicator == indicator].mean_value
+        assert rows.n_members.sum() == len(values)
+        assert abs((rows.n_members * rows.mean_score).sum()) < 1e-6
+        squares = (rows.n_members * (rows.mean_score ** 2 + rows.score_spread ** 2)).sum()
+        assert abs(squares - (len(values) if values.nunique() > 1 else 0)) < 1e-6
+    assert set(found.indicator) == set(means.indicator)
+    assert not found.duplicated(["cluster", "indicator"]).any()
+
+
 def test_register_views_replaces_and_serves_rows(spark):
     root = _folder("sf0.001")
     first = {r["view_name"]: r["query_name"] for r in views.register_views_job(spark, root).collect()}
