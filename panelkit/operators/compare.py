@@ -1,9 +1,8 @@
 """Comparisons of members with their peer group and its published aggregate.
 
-Peer statistics are aggregated once per cross-section (partial aggregation
-runs before the shuffle) and joined back on (area, period, indicator); a hot
-cross-section is split by adaptive skew-join handling rather than sent whole
-to one task.
+Peer statistics are aggregated once per cross-section. Where every member
+needs them beside its own value, a window over the cross-section gives them: it
+holds the members of one area, some hundred at any scale.
 """
 
 from __future__ import annotations
@@ -47,11 +46,12 @@ def peer_mean(pnl: DataFrame, entities: DataFrame) -> DataFrame:
 
 def member_gaps(pnl: DataFrame, entities: DataFrame) -> DataFrame:
     """Member rows with their cross-section's peer mean and the exact gap."""
-    stats = peer_stats(pnl, entities).where(F.col("n_observed") > 0).select(
-        *XS, "peer_mean_exact")
+    peers = Window.partitionBy(*XS)
+    mean = mean_of(F.sum("value").over(peers), F.count("value").over(peers))
     return (
         member_rows(pnl, entities)
-        .join(stats, XS)
+        .withColumn("peer_mean_exact", mean)
+        .where(F.col("peer_mean_exact").isNotNull())
         .withColumn("gap_exact", F.col("value") - F.col("peer_mean_exact"))
     )
 

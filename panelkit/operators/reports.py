@@ -14,7 +14,7 @@ from panelkit.functions.columns import (
     unscaled,
 )
 from panelkit.operators.panel import clean_label, direction_text, member_rows
-from panelkit.operators.requests import RI, RequestScope, _change_columns, focus_rank
+from panelkit.operators.requests import GROUP, RI, RequestScope, _change_columns, focus_rank
 
 
 def kpi_columns() -> list[Column]:
@@ -178,12 +178,12 @@ def ranking_insights(scope: RequestScope) -> DataFrame:
     # Means carry a rounding error in their last digits; without them, equal distances tie.
     distance = F.when(other, F.round(F.abs(m - fm), 12))
     merit = F.when(other & hib.isNotNull(), better_key(m, hib))
-    place = lambda key: F.when(key.isNotNull(), F.row_number().over(Window.partitionBy(*RI).orderBy(
+    place = lambda key: F.when(key.isNotNull(), F.row_number().over(Window.partitionBy(*GROUP).orderBy(
         key.asc_nulls_last(), "entity")))
     placed = grid.withColumn("nearness", place(distance)).withColumn("lead", place(-merit))
     named = lambda position: F.array_sort(F.collect_list(F.when(F.col(position) <= F.col("top_k"), F.struct(
         F.col(position).alias("position"), "entity", "total", "n", "mean_exact"))))
-    cards = placed.groupBy(*RI).agg(
+    cards = placed.groupBy(*GROUP).agg(
         F.max(fm).alias("fm"), F.max("focus_total").alias("focus_total"), F.max("focus_n").alias("focus_n"),
         F.count_distinct(F.when(F.col("is_peer") & (m < fm), m)).alias("below"),
         F.count(F.when(F.col("is_peer"), m)).alias("n_ranked"), named("nearness").alias("near"), named("lead").alias("lead"))
@@ -262,7 +262,7 @@ def _endpoint_ranks(scope: RequestScope) -> DataFrame:
     """The focus's observed directional rank among its peers at the window's ends."""
     directed = scope.indicators.select("indicator", "higher_is_better").where(F.col("higher_is_better").isNotNull())
     grid, hib = scope.entity_grid().join(directed, "indicator"), F.col("higher_is_better")
-    of_focus = lambda c: F.max(F.when(F.col("is_focus"), F.col(c))).over(Window.partitionBy(*RI))
+    of_focus = lambda c: F.max(F.when(F.col("is_focus"), F.col(c))).over(Window.partitionBy(*GROUP))
     grid = grid.withColumn("focus_start", of_focus("start_value")).withColumn("focus_end", of_focus("end_value"))
     figures = []
     for at in ("start", "end"):
@@ -271,4 +271,4 @@ def _endpoint_ranks(scope: RequestScope) -> DataFrame:
         better = F.count(F.when(signed(value, hib) < signed(focus, hib), 1))
         figures += [F.when(known, better + 1).cast("int").alias(f"rank_{at}"),
                     F.when(known, F.count(value) + 1).cast("bigint").alias(f"n_ranked_{at}")]
-    return grid.groupBy(*RI).agg(*figures)
+    return grid.groupBy(*GROUP).agg(*figures).drop("area")

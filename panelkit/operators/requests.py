@@ -4,8 +4,8 @@ A request names a focus entity, a period window, one indicator or all of
 them, and a number of peers or leaders to list. Its peers are the members of
 the focus's area. Every request is answered in bulk. Cards that pool the peers
 join requests to yearly totals of their area; cards that rank or compare single
-peers join them to each peer's running totals. Either way the facts are read
-once, and the work grows with the requests and their peer groups, never with
+peers join them to each peer's series. Either way the facts are dealt out by
+entity and then by area and indicator, where all else happens, and the work grows with the requests and their peer groups, never with
 all pairs of entities.
 
 All means are kept as exact decimal totals and counts until the output
@@ -23,11 +23,13 @@ from panelkit.functions.columns import (
     DIFF_TYPE, VALUE_TYPE, as_double, mean_of, round_ratio, selected_value, unscaled,
 )
 from panelkit.operators.panel import members
-from panelkit.operators.running import entity_totals, in_window
+from panelkit.operators.running import TOTAL_TYPE
 
 REQ = ["request_id", "focus", "area", "start_period", "end_period", "top_k",
        "focus_is_member"]
 RI = ["request_id", "indicator"]
+#: A request's indicator, with the area by which its peers are dealt out.
+GROUP = ["area", *RI]
 
 
 def valid_requests(requests: DataFrame, entities: DataFrame, start: int = 2013,
@@ -61,7 +63,7 @@ class RequestScope:
 
     Peers are summed up per area, indicator and year before requests join
     them, so pooled figures never see single peers. Figures per peer come from
-    running totals, a row per series.
+    their series, a row each.
     """
 
     requests: DataFrame
@@ -90,18 +92,18 @@ class RequestScope:
         peer_n (non-NULL peer values), peer_max, peer_min.
         """
         focuses = self.valid.select(F.col("focus").alias("entity"), F.lit(True).alias("is_focus")).distinct()
-        rows = self.pnl.join(self.places().join(focuses, "entity", "left"), "entity")
+        rows = self.pnl.join(self.places().join(focuses, "entity", "left"), "entity").where(F.col("is_peer") | F.col("is_focus"))
         v = F.when(F.col("is_peer"), F.col("value"))
         # An area's totals carry the values of the few entities that requests focus on.
-        totals = rows.where(F.col("is_peer") | F.col("is_focus")).groupBy("area", "indicator", "period").agg(
-            F.sum(v).alias("peer_total"), F.count(v).alias("peer_n"), F.max(v).alias("peer_max"), F.min(v).alias("peer_min"),
-            F.bool_or("is_peer").alias("has_peers"),
-            F.collect_list(F.when(F.col("is_focus"), F.struct("entity", "value"))).alias("focuses"))
-        own = F.filter("focuses", lambda f: f["entity"] == F.col("focus"))
+        own = F.when(F.col("is_focus"), F.struct("entity", F.struct("value").alias("cell")))
+        totals = rows.select("area", "indicator", "period", v.alias("v"), "is_peer", own.alias("own")) \
+            .repartition("area", "indicator").groupBy("area", "indicator", "period").agg(
+            F.sum("v").alias("peer_total"), F.count("v").alias("peer_n"), F.max("v").alias("peer_max"), F.min("v").alias("peer_min"),
+            F.bool_or("is_peer").alias("has_peers"), F.map_from_entries(F.collect_set("own")).alias("focuses"))
         return self.selections().join(totals, ["area", "indicator"]).where(
             F.col("period").between(F.col("start_period"), F.col("end_period"))
-        ).withColumn("own", own).where(F.col("has_peers") | (F.size("own") > 0)).select(
-            *REQ, "indicator", "period", F.get("own", F.lit(0))["value"].alias("focus_value"),
+        ).withColumn("own", F.col("focuses")[F.col("focus")]).where(F.col("has_peers") | F.col("own").isNotNull()).select(
+            *REQ, "indicator", "period", F.col("own.value").alias("focus_value"),
             "peer_total", "peer_n", "peer_max", "peer_min")
 
     def summary(self) -> DataFrame:
@@ -142,26 +144,37 @@ class RequestScope:
         mean_exact, start_value and end_value (those of the window's first and last
         period), focus_total, focus_n, focus_mean_exact.
         """
-        totals, places = entity_totals(self.pnl), self.places()
+        places = self.places()
+        cells = F.collect_list(F.struct("period", "value"))
+        series = self.pnl.groupBy("entity", "indicator").agg(cells.alias("cells")).join(places, "entity").select(
+            "area", "indicator", "entity", "is_peer", F.col("cells.period").alias("periods"), F.col("cells.value").alias("amounts"))
         if absent:
-            listed = self.selections().join(places, "area")
-        else:
-            totals = totals.join(places, "entity")
-            listed = self.selections()
-        shared = ["entity", "indicator"] if absent else ["area", "indicator"]
-        grid = listed.join(totals, shared, "left" if absent else "inner").withColumn("is_focus", F.col("entity") == F.col("focus"))
-        start, end = F.col("start_period"), F.col("end_period")
-        at = lambda period: in_window(F.col("steps"), period, period)
-        value_at = lambda period: F.when(at(period)["n"] > 0, at(period)["total"].cast(VALUE_TYPE))
-        group = Window.partitionBy(*RI)
+            series = series.unionByName(self._without_series(places), allowMissingColumns=True)
+        # Everything from here on happens inside an area's indicator, where its series are now.
+        grid = self.selections().join(series.repartition("area", "indicator"), ["area", "indicator"]) \
+            .withColumn("is_focus", F.col("entity") == F.col("focus")).where(F.col("is_peer") | F.col("is_focus"))
+        inside = F.filter("amounts", lambda _, i: F.get("periods", i).between(F.col("start_period"), F.col("end_period")))
+        total = F.aggregate("inside", F.lit(0).cast(TOTAL_TYPE), lambda s, v: (s + F.coalesce(v, F.lit(0))).cast(TOTAL_TYPE))
+        value_at = lambda period: F.get("amounts", (F.array_position("periods", F.col(period)) - 1).cast("int"))
+        sums = grid.withColumn("inside", F.coalesce(inside, F.array().cast(f"array<{VALUE_TYPE}>"))).select(
+            *REQ, "indicator", "entity", "is_peer", "is_focus", total.alias("total"),
+            F.size(F.array_compact("inside")).cast("bigint").alias("n"), F.size("inside").alias("n_rows"),
+            value_at("start_period").alias("start_value"), value_at("end_period").alias("end_value"),
+        ).withColumn("mean_exact", mean_of(F.col("total"), F.col("n")))
+        group = Window.partitionBy(*GROUP)
         of_focus = lambda c: F.max(F.when(F.col("is_focus"), F.col(c))).over(group).alias(f"focus_{c}")
-        sums = grid.where(F.col("is_peer") | F.col("is_focus")).withColumn("sums", in_window(F.col("steps"), start, end)).select(
-            *REQ, "indicator", "entity", "is_peer", "is_focus", F.col("sums.total").alias("total"), F.col("sums.n").alias("n"),
-            F.col("sums.n_rows").alias("n_rows"), value_at(start).alias("start_value"), value_at(end).alias("end_value"),
-            mean_of(F.col("sums.total"), F.col("sums.n")).alias("mean_exact"))
         return sums.select("*", of_focus("total"), of_focus("n"), of_focus("mean_exact"),
                            F.max("n_rows").over(group).alias("selected")).where("selected > 0").drop("n_rows", "selected")
 
+    def _without_series(self, places: DataFrame) -> DataFrame:
+        """Entities of an area and the indicators that others of the area have, but they don't."""
+        own = self.pnl.groupBy("entity").agg(F.collect_set("indicator").alias("own"))
+        listed = places.join(own, "entity", "left").withColumn("own", F.coalesce("own", F.array().cast("array<string>")))
+        reported = listed.select("area", F.explode("own").alias("indicator")).groupBy("area").agg(
+            F.collect_set("indicator").alias("reported"))
+        return listed.join(reported, "area").select(
+            "area", F.explode(F.array_except("reported", "own")).alias("indicator"), "entity", "is_peer")
+
 
 def focus_vs_peers(scope: RequestScope, blank_as_zero: bool = False) -> DataFrame:
     """The focus's window mean, its peers' pooled mean and the gap."""
@@ -267,7 +280,7 @@ def focus_rank(scope: RequestScope) -> DataFrame:
     """Dense ascending rank of the focus's window mean among its peers' means."""
     m, fm = F.col("mean_exact"), F.col("focus_mean_exact")
     peer_mean = F.when(F.col("is_peer"), m)
-    ranked = scope.entity_grid().groupBy(*RI).agg(
+    ranked = scope.entity_grid().groupBy(*GROUP).agg(
         F.max(fm).alias("fm"), F.count_distinct(F.when(peer_mean < fm, m)).alias("below"),
         F.count(peer_mean).alias("n_ranked"))
     return ranked.select(*RI, as_double(F.col("fm")).alias("focus_mean"),
@@ -280,7 +293,7 @@ def nearest_peers(scope: RequestScope) -> DataFrame:
     # Means carry a rounding error in their last digits; without them, equal distances tie.
     d = F.round(F.abs(F.col("mean_exact") - F.col("focus_mean_exact")), 12)
     cand = g.withColumn("_d", d).where(F.col("_d").isNotNull())
-    w = Window.partitionBy("request_id", "indicator").orderBy(F.col("_d"), F.col("entity"))
+    w = Window.partitionBy(*GROUP).orderBy(F.col("_d"), F.col("entity"))
     return cand.select(
         "request_id", "indicator", F.row_number().over(w).cast("int").alias("position"),
         "entity", as_double(F.col("_d")).alias("distance"), "top_k",
@@ -292,10 +305,10 @@ def request_ranking_chart(scope: RequestScope) -> DataFrame:
     g = scope.entity_grid().where(F.col("mean_exact").isNotNull())
     g = g.join(scope.indicators.select("indicator", "higher_is_better"), "indicator", "left")
     # A focus that is no peer gets the rank its mean would take: peers with a smaller one come first.
-    by_mean = Window.partitionBy(*RI).orderBy("mean_exact")
-    new_mean = F.col("is_peer") & (F.row_number().over(Window.partitionBy(*RI, "mean_exact").orderBy(F.desc("is_peer"), "entity")) == 1)
+    by_mean = Window.partitionBy(*GROUP).orderBy("mean_exact")
+    new_mean = F.col("is_peer") & (F.row_number().over(Window.partitionBy(*GROUP, "mean_exact").orderBy(F.desc("is_peer"), "entity")) == 1)
     g = g.withColumn("new_mean", new_mean.cast("int"))
-    smaller = F.sum("new_mean").over(by_mean) - F.max("new_mean").over(Window.partitionBy(*RI, "mean_exact"))
+    smaller = F.sum("new_mean").over(by_mean) - F.max("new_mean").over(Window.partitionBy(*GROUP, "mean_exact"))
     m = F.col("mean_exact")
     return g.select(
         "request_id", "indicator", "entity", as_double(m).alias("entity_mean"),
@@ -306,7 +319,7 @@ def request_ranking_chart(scope: RequestScope) -> DataFrame:
 def request_trend_series(scope: RequestScope) -> DataFrame:
     """Yearly focus value, peer mean, gap and both rebased to the window's start."""
     c = scope.cells()
-    w = Window.partitionBy("request_id", "indicator")
+    w = Window.partitionBy(*GROUP)
     at_start = F.col("period") == F.col("start_period")
     fs = F.max(F.when(at_start, F.col("focus_value"))).over(w)
     ts = F.max(F.when(at_start, F.col("peer_total"))).over(w)
@@ -356,12 +369,12 @@ def dashboard_parity_figures(scope: RequestScope) -> DataFrame:
     changes = scope.summary().select(*RI, F.inline(F.array(
         measure("focus_change", F.col("focus"), percent(fe - fs, fs)),
         measure("peer_change", F.col("focus"), percent(te * ns - ts * ne, ts * ne)))))
-    g = scope.entity_grid(absent=True).select(*RI, "focus", "entity", "is_peer", zero("mean_exact").alias("m"),
+    g = scope.entity_grid(absent=True).select(*GROUP, "focus", "entity", "is_peer", zero("mean_exact").alias("m"),
                                    zero("focus_mean_exact").alias("fm"),
                                    F.coalesce("mean_exact", "focus_mean_exact").isNotNull().alias("known"))
     # The focus's own row also carries its rank, so that one list of peers gives both.
     smaller = F.collect_set(F.when(F.col("is_peer") & (F.col("m") < F.col("fm")), F.col("m")))
-    g = g.withColumn("rank", F.size(smaller.over(Window.partitionBy(*RI))) + 1)
+    g = g.withColumn("rank", F.size(smaller.over(Window.partitionBy(*GROUP))) + 1)
     distance = measure("distance", F.col("entity"), F.when(F.col("known"), F.abs(F.col("m") - F.col("fm"))))
     rank = measure("focus_rank", F.col("focus"), F.col("rank"))
     of_peers = g.select(*RI, F.inline(F.array_compact(F.array(
