@@ -4,6 +4,7 @@ import pytest
 
 from panelkit.operators import compare, panel, reports, requests
 from panelkit.plans import jobs
+from panelkit.sources import sinks
 from tests import small_panel
 from tests.conftest import data_dir
 
@@ -42,3 +43,15 @@ def test_peers_of_a_request_stay_where_their_area_is(spark, no_broadcasts, card)
 def test_gaps_deal_out_facts_by_entity_and_by_cross_section_only(spark, no_broadcasts):
     v, e, i = small_panel.frames(spark)
     assert plan_of(compare.gap_to_peer_mean(panel.panel(v, i), e)).count("Exchange hashpartitioning(") <= 5
+
+
+def test_a_large_indicator_is_written_by_several_tasks(spark, tmp_path):
+    # Made-up facts of one indicator.
+    facts = spark.range(200000).selectExpr("concat('E', id) AS entity", "2020 AS period", "'GHG_PC' AS indicator",
+                                           "cast(id % 9973 AS decimal(12,3)) AS value")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    try:
+        assert sinks.write_facts(facts, str(tmp_path / "facts"), replace_all=True).count() == 200000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len(list(tmp_path.glob("facts/indicator=GHG_PC/*.parquet"))) > 1
