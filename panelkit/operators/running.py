@@ -42,11 +42,6 @@ def entity_rows(pnl: DataFrame) -> DataFrame:
                       F.lit(1).cast("bigint").alias("n_rows"))
 
 
-def entity_totals(pnl: DataFrame) -> DataFrame:
-    """Running totals of every entity and indicator."""
-    return running_totals(entity_rows(pnl), ["entity", "indicator"])
-
-
 def area_rows(pnl: DataFrame, entities: DataFrame) -> DataFrame:
     """Yearly totals of the members of every area, as rows for ``summed_up``."""
     v = F.col("value")
