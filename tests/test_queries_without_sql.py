@@ -11,6 +11,7 @@ from panelkit.operators import neighbours, panel, prefix, ranking
 from panelkit.plans import jobs, views
 from panelkit.sources import wide_files
 from tests.conftest import data_dir
+from tests.small_panel import frames
 
 
 def _folder(scale):
@@ -251,3 +252,20 @@ def test_range_ranks_match_a_plain_window(spark):
         window = prefix.rank_in_groups(rows, ["g"], "k", dense=dense)
         by_range = prefix.competition_rank(rows, ["g"], "k", dense=dense).select(*window.columns)
         assert by_range.exceptAll(window).isEmpty() and by_range.count() == 20_000
+
+
+def test_members_are_dealt_out_to_their_rows(spark):
+    v, e, i = frames(spark)
+    plan = panel.member_rows(panel.panel(v, i), e)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan
+    assert "BroadcastHashJoin [entity" not in plan
+
+
+def test_chains_of_links_are_one_component_each(spark):
+    chain = [("a", f"n{i:03}", f"n{i + 1:03}") for i in range(150)] + [("b", "n001", "n000"), ("b", "n001", "n002")]
+    links = spark.createDataFrame(chain + [(g, y, x) for g, x, y in chain], "g string, src string, dst string")
+    nodes = links.select("g", F.col("src").alias("entity")).distinct().unionByName(
+        spark.createDataFrame([("b", "alone")], "g string, entity string"))
+    found = {(r.g, r.entity): r.label for r in neighbours.connected_components(nodes, links, ["g"]).collect()}
+    assert found == {**{("a", f"n{i:03}"): "n000" for i in range(151)},
+                     **{("b", f"n{i:03}"): "n000" for i in range(3)}, ("b", "alone"): "alone"}
