@@ -269,3 +269,8 @@ def test_chains_of_links_are_one_component_each(spark):
     found = {(r.g, r.entity): r.label for r in neighbours.connected_components(nodes, links, ["g"]).collect()}
     assert found == {**{("a", f"n{i:03}"): "n000" for i in range(151)},
                      **{("b", f"n{i:03}"): "n000" for i in range(3)}, ("b", "alone"): "alone"}
+
+
+def test_panel_keeps_the_sessions_partitions(spark):
+    v, _, i = frames(spark)
+    assert panel.panel(v, i).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
