@@ -32,6 +32,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,7 +138,14 @@ class WideFileUpserter:
 
     def _apply(self, spark: SparkSession, number: int) -> None:
         files = spark.read.schema(FILE_SCHEMA).parquet(self.path("passes", number))
-        lines = self._lines_of(spark, files)
+        # Kept for the pass: the lines of all other files are then skipped once, before any line is split.
+        lines = self._lines_of(spark, files).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._apply_lines(spark, number, files, lines)
+        finally:
+            lines.unpersist()
+
+    def _apply_lines(self, spark: SparkSession, number: int, files: DataFrame, lines: DataFrame) -> None:
         quarantine_wide_lines(files, lines, self.periods).write.mode("overwrite").parquet(self.path("quarantine", number))
 
         keyed = [*SERIES, "slice"]
@@ -171,9 +179,10 @@ class WideFileUpserter:
             F.struct(F.lit(1).alias("sign"), F.col("new.cells").alias("cells")),
             F.struct(F.lit(-1).alias("sign"), F.col("old.cells").alias("cells")))))
         cells = _explode_cells(sides, self.periods).select(
-            "area", "period", "indicator", "sign", F.col("parsed.value").alias("value")).where("value is not null")
+            "area", "period", "indicator", "sign", F.col("parsed.value").alias("value"))
         totals = cells.groupBy("area", "period", "indicator").agg(
-            F.sum(F.col("value") * F.col("sign")).cast("decimal(38,3)").alias("total"), F.sum("sign").alias("n"))
+            F.sum(F.col("value") * F.col("sign")).cast("decimal(38,3)").alias("total"),
+            F.sum(F.when(F.col("value").isNotNull(), F.col("sign"))).alias("n"))
         return totals.where("total != 0 or n != 0")
 
 

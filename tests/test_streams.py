@@ -148,3 +148,21 @@ def test_requests_are_answered_from_the_current_facts(spark, tmp_path):
     spark.createDataFrame([("PL", 2020, "REN_SHARE", Decimal(90))], VALUE_SCHEMA).write.mode("append").parquet(facts)
     after = ask(3, "PL")
     assert after[2] == before[2] and after[3] > after[2]
+
+
+def test_a_pass_reads_only_its_own_lines_and_once(spark, tmp_path, monkeypatch):
+    _, entities, indicators = frames(spark)
+    lines, seen = str(tmp_path / "lines"), []
+    spark.createDataFrame(_lines(1, "3") + _lines(2, "4") + _lines(3, "5"), LINE_SCHEMA).write.parquet(lines)
+
+    def watched(step):
+        def run(files, rows, *rest):
+            seen.append(({r.file_id for r in rows.collect()}, rows.storageLevel.useDisk))
+            return step(files, rows, *rest)
+        return run
+
+    for name in ("quarantine_wide_lines", "serving_lines"):
+        monkeypatch.setattr(file_stream, name, watched(getattr(file_stream, name)))
+    upsert = file_stream.WideFileUpserter(lines, entities, indicators, str(tmp_path / "store"))
+    upsert(spark.createDataFrame([_notice(1, 1), _notice(3, 3)], FILE_SCHEMA), 0)
+    assert seen == [({1, 3}, True)] * 2
