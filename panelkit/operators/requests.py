@@ -372,9 +372,12 @@ def dashboard_parity_figures(scope: RequestScope) -> DataFrame:
     g = scope.entity_grid(absent=True).select(*GROUP, "focus", "entity", "is_peer", zero("mean_exact").alias("m"),
                                    zero("focus_mean_exact").alias("fm"),
                                    F.coalesce("mean_exact", "focus_mean_exact").isNotNull().alias("known"))
-    # The focus's own row also carries its rank, so that one list of peers gives both.
-    smaller = F.collect_set(F.when(F.col("is_peer") & (F.col("m") < F.col("fm")), F.col("m")))
-    g = g.withColumn("rank", F.size(smaller.over(Window.partitionBy(*GROUP))) + 1)
+    # The focus's own row also carries its rank, so that one list of peers gives both. Of peers with the same
+    # mean one counts, and only that number is kept beside a row, never the list of means.
+    same_mean = Window.partitionBy(*GROUP, "m").orderBy(F.desc("is_peer"), "entity")
+    smaller = F.col("is_peer") & (F.col("m") < F.col("fm")) & (F.row_number().over(same_mean) == 1)
+    g = g.withColumn("smaller", smaller.cast("int")).withColumn(
+        "rank", F.sum("smaller").over(Window.partitionBy(*GROUP)) + 1)
     distance = measure("distance", F.col("entity"), F.when(F.col("known"), F.abs(F.col("m") - F.col("fm"))))
     rank = measure("focus_rank", F.col("focus"), F.col("rank"))
     of_peers = g.select(*RI, F.inline(F.array_compact(F.array(

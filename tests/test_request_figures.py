@@ -42,3 +42,9 @@ def test_dashboard_figures_read_missing_values_as_zero(asked):
     assert found["CZ", "REN_SHARE", "distance", "SE"] == 51.0
     assert found["CZ", "REN_SHARE", "distance", "CZ"] is None
     assert len(found) == len(wanted) * (3 + len(MEMBERS))
+
+
+def test_dashboard_ranks_keep_no_list_of_means_beside_every_peer(asked, capsys):
+    requests.dashboard_parity_figures(asked[1]).explain()
+    windows = [x for x in capsys.readouterr().out.split("\n") if "windowspecdefinition" in x]
+    assert windows and not any("collect_set" in x for x in windows)
