@@ -90,7 +90,7 @@ def refresh_report_tables(spark: SparkSession, root: str, out: str | None = None
     loaded = wide_files.load_wide_files(t.stat_files, t.stat_lines, t.geo_units,
                                         t.indicator_specs)
     old = sinks.clean_facts(t.indicator_values, t.geo_units, t.indicator_specs)
-    facts = sinks.write_facts(sinks.merge_facts(old, loaded),
+    facts = sinks.write_facts(sinks.merge_facts(old, loaded, t.geo_units),
                               output_path(spark, "refresh/facts", out), replace_all=True)
     entities = sinks.write_table(panel.entity_dimension(t.geo_units),
                                  output_path(spark, "refresh/entities", out),
