@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from panelkit.functions.columns import (
     DIFF_TYPE, as_double, mean_of, round_ratio, unscaled,
 )
-from panelkit.operators.panel import aggregates, member_rows, members, with_direction
+from panelkit.operators.panel import aggregates, deal_panel, member_rows, members, with_direction
 
 XS = ["area", "period", "indicator"]
 
@@ -44,12 +44,16 @@ def peer_mean(pnl: DataFrame, entities: DataFrame) -> DataFrame:
     )
 
 
-def member_gaps(pnl: DataFrame, entities: DataFrame) -> DataFrame:
-    """Member rows with their cross-section's peer mean and the exact gap."""
+def member_gaps(pnl: DataFrame, entities: DataFrame, together: list[str] = XS) -> DataFrame:
+    """Member rows with their cross-section's peer mean and the exact gap.
+
+    Rows are dealt out by the columns ``together``, part of a cross-section's
+    key: what is then grouped by them and others needs no further shuffle.
+    """
     peers = Window.partitionBy(*XS)
     mean = mean_of(F.sum("value").over(peers), F.count("value").over(peers))
     return (
-        member_rows(pnl, entities)
+        deal_panel(member_rows(pnl, entities), entities, *together)
         .withColumn("peer_mean_exact", mean)
         .where(F.col("peer_mean_exact").isNotNull())
         .withColumn("gap_exact", F.col("value") - F.col("peer_mean_exact"))
@@ -162,7 +166,7 @@ def better_than_peers_count(pnl: DataFrame, entities: DataFrame,
 def gap_closing_by_area(pnl: DataFrame, entities: DataFrame,
                         start: int = 2013, end: int = 2024) -> DataFrame:
     """Per area and indicator: members whose gap to the peer mean closed or widened."""
-    gaps = member_gaps(pnl, entities).where(
+    gaps = member_gaps(pnl, entities, ["area", "indicator"]).where(
         F.col("period").isin(start, end) & F.col("gap_exact").isNotNull())
     per_member = gaps.groupBy("entity", "area", "indicator").agg(
         F.max(F.when(F.col("period") == start, F.abs("gap_exact"))).alias("g0"),

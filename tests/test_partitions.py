@@ -1,10 +1,12 @@
 """Tasks keep their size when a table grows."""
 
+from decimal import Decimal
+
 import pytest
 
-from panelkit.operators import panel
+from panelkit.operators import compare, panel
 from panelkit.sources import sinks
-from tests.small_panel import ENTITIES, ENTITY_SCHEMA
+from tests.small_panel import ENTITIES, ENTITY_SCHEMA, VALUE_SCHEMA
 
 
 @pytest.fixture
@@ -27,6 +29,16 @@ def test_more_rows_are_dealt_to_more_tasks(spark, monkeypatch):
     assert panel.panel(rows.limit(10), indicators).rdd.getNumPartitions() == least
 
 
+def test_gaps_are_dealt_out_by_the_number_of_entities(spark, entities, monkeypatch):
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    monkeypatch.setattr(panel, "VALUES_PER_ENTITY", least + 1)
+    monkeypatch.setattr(panel, "ROWS_PER_TASK", 1)
+    # Made-up values.
+    values = spark.createDataFrame([(e[0], 2020 + i % 2, "GHG_PC", Decimal(i)) for i, e in enumerate(ENTITIES)], VALUE_SCHEMA)
+    gaps = compare.member_gaps(values, entities)
+    assert gaps.rdd.getNumPartitions() == entities.count() * (least + 1)
+
+
 def test_merged_facts_are_dealt_out_by_the_number_of_entities(spark, entities, monkeypatch):
     least = int(spark.conf.get("spark.sql.shuffle.partitions"))
     monkeypatch.setattr(panel, "VALUES_PER_ENTITY", least + 1)
