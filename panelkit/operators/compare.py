@@ -191,7 +191,7 @@ def gap_trend(pnl: DataFrame, entities: DataFrame, indicators: DataFrame,
     for slopes within ``flat`` of zero, the rounding noise of a floating-point
     regression over a flat series.
     """
-    gaps = member_gaps(pnl, entities).where(F.col("gap_exact").isNotNull())
+    gaps = member_gaps(pnl, entities, ["area", "indicator"]).where(F.col("gap_exact").isNotNull())
     per_series = gaps.groupBy("entity", "area", "indicator").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_years"),
         F.regr_slope(as_double(F.col("gap_exact")), F.col("period").cast("double"))
