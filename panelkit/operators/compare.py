@@ -150,7 +150,7 @@ def reporting_counts(pnl: DataFrame, entities: DataFrame) -> DataFrame:
 def better_than_peers_count(pnl: DataFrame, entities: DataFrame,
                             indicators: DataFrame) -> DataFrame:
     """Per member and year: indicators where it beats or trails its peer mean."""
-    gaps = with_direction(member_gaps(pnl, entities), indicators, require=True).where(
+    gaps = with_direction(member_gaps(pnl, entities, ["area", "period"]), indicators, require=True).where(
         F.col("gap_exact").isNotNull())
     g = F.col("gap_exact")
     hib = F.col("higher_is_better")
