@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from panelkit.functions.columns import (
     DIFF_TYPE, VALUE_TYPE, as_double, mean_of, round_ratio, selected_value, unscaled,
 )
-from panelkit.operators.panel import members
+from panelkit.operators.panel import deal_panel, members
 from panelkit.operators.running import TOTAL_TYPE
 
 REQ = ["request_id", "focus", "area", "start_period", "end_period", "top_k",
@@ -96,8 +96,8 @@ class RequestScope:
         v = F.when(F.col("is_peer"), F.col("value"))
         # An area's totals carry the values of the few entities that requests focus on.
         own = F.when(F.col("is_focus"), F.struct("entity", F.struct("value").alias("cell")))
-        totals = rows.select("area", "indicator", "period", v.alias("v"), "is_peer", own.alias("own")) \
-            .repartition("area", "indicator").groupBy("area", "indicator", "period").agg(
+        totals = deal_panel(rows.select("area", "indicator", "period", v.alias("v"), "is_peer", own.alias("own")),
+                            self.entities, "area", "indicator").groupBy("area", "indicator", "period").agg(
             F.sum("v").alias("peer_total"), F.count("v").alias("peer_n"), F.max("v").alias("peer_max"), F.min("v").alias("peer_min"),
             F.bool_or("is_peer").alias("has_peers"), F.map_from_entries(F.collect_set("own")).alias("focuses"))
         return self.selections().join(totals, ["area", "indicator"]).where(
