@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from panelkit.functions.columns import (
     DIFF_TYPE, VALUE_TYPE, as_double, mean_of, round_ratio, selected_value, unscaled,
 )
-from panelkit.operators.panel import deal_panel, members
+from panelkit.operators.panel import deal, deal_panel, members
 from panelkit.operators.running import TOTAL_TYPE
 
 REQ = ["request_id", "focus", "area", "start_period", "end_period", "top_k",
@@ -30,6 +30,8 @@ REQ = ["request_id", "focus", "area", "start_period", "end_period", "top_k",
 RI = ["request_id", "indicator"]
 #: A request's indicator, with the area by which its peers are dealt out.
 GROUP = ["area", *RI]
+#: Peers that a request lists, roughly: those of an area, for one indicator or all of them.
+PEERS_PER_REQUEST = 30_000
 
 
 def valid_requests(requests: DataFrame, entities: DataFrame, start: int = 2013,
@@ -151,7 +153,8 @@ class RequestScope:
         if absent:
             series = series.unionByName(self._without_series(places), allowMissingColumns=True)
         # Everything from here on happens inside an area's indicator, where its series are now.
-        grid = self.selections().join(series.repartition("area", "indicator"), ["area", "indicator"]) \
+        series = deal(series, PEERS_PER_REQUEST * self.requests.count(), "area", "indicator")
+        grid = self.selections().join(series, ["area", "indicator"]) \
             .withColumn("is_focus", F.col("entity") == F.col("focus")).where(F.col("is_peer") | F.col("is_focus"))
         inside = F.filter("amounts", lambda _, i: F.get("periods", i).between(F.col("start_period"), F.col("end_period")))
         total = F.aggregate("inside", F.lit(0).cast(TOTAL_TYPE), lambda s, v: (s + F.coalesce(v, F.lit(0))).cast(TOTAL_TYPE))
